@@ -16,21 +16,19 @@ ISO_UTC_PATTERN = (
 )
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.lpad(F.trim(F.regexp_extract(text, ISO_UTC_PATTERN, group)), 2, "0")
-
-
 def parse_hire_datetime(text: Column) -> Column:
     """timestamp_ntz written by ``text`` (a UTC wall clock), else NULL.
 
-    The pattern fixes the layout and ranges; the cast then refuses dates that
-    do not exist (February 30).  Casting text to timestamp_ntz does not use
-    the session time zone, so daylight-saving gaps cannot move the value.
+    The pattern fixes the layout and ranges in one pass; a second, simple
+    pass pulls out the six numbers, which are zero-padded into the canonical
+    form.  The cast then refuses dates that do not exist (February 30).
+    Casting text to timestamp_ntz does not use the session time zone, so
+    daylight-saving gaps cannot move the value.
     """
+    parts = F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
     normalized = F.concat(
-        F.regexp_extract(text, ISO_UTC_PATTERN, 1), F.lit("-"), _part(text, 2), F.lit("-"),
-        _part(text, 3), F.lit(" "), _part(text, 4), F.lit(":"), _part(text, 5), F.lit(":"),
-        _part(text, 6))
+        parts[0], F.lit("-"), F.lpad(parts[1], 2, "0"), F.lit("-"), F.lpad(parts[2], 2, "0"), F.lit(" "),
+        F.lpad(parts[3], 2, "0"), F.lit(":"), F.lpad(parts[4], 2, "0"), F.lit(":"), F.lpad(parts[5], 2, "0"))
     return F.when(text.rlike(ISO_UTC_PATTERN), normalized.try_cast("timestamp_ntz"))
 
 

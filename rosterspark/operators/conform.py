@@ -7,7 +7,7 @@ fail instead of aborting the whole merge.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterspark.functions import parse_hire_datetime, to_int32
@@ -61,18 +61,21 @@ def with_hire_reason(typed: DataFrame, departments: DataFrame, jobs: DataFrame,
     exist; the name fits; no other staged row (in the same ``within`` group)
     has the same integer id.  Dimension lookups are joins against the small
     dimension key sets, which Spark broadcasts while their size stays under
-    its threshold; the repeated-id test is a count per id joined back, so a
-    hot id is combined map-side before it is shuffled.
+    its threshold; the repeated-id test is a window count over the staged
+    rows (one per raw id text), so staging is not computed twice.
     """
     within = list(within or [])
     dep_keys = _key_set(departments, "id_department", "_dep")
     job_keys = _key_set(jobs, "id_job", "_job")
-    repeats = (typed.where(F.col("id_employee").isNotNull())
-                    .groupBy(*within, "id_employee").agg(F.count(F.lit(1)).alias("_rows")))
-    joined = (typed
+    # Rows sharing an integer id are counted with a window over the staged
+    # rows, so staging is computed once.  Rows without an integer id are
+    # keyed by their own text: their count is never used, and they cannot
+    # pile up in a single NULL group.
+    same_id = Window.partitionBy(*within, "id_employee",
+                                 F.when(F.col("id_employee").isNull(), F.col("id")))
+    joined = (typed.withColumn("_rows", F.count(F.lit(1)).over(same_id))
               .join(dep_keys, typed["id_department"] == dep_keys["_dep"], "left")
-              .join(job_keys, F.col("id_job") == job_keys["_job"], "left")
-              .join(repeats, [*within, "id_employee"], "left"))
+              .join(job_keys, F.col("id_job") == job_keys["_job"], "left"))
     reason = (F.when(F.col("id_employee").isNull(), F.lit(REASON_ID_NOT_INT))
                .when(F.col("id_department").isNull(), F.lit(REASON_DEPARTMENT_NOT_INT))
                .when(F.col("id_job").isNull(), F.lit(REASON_JOB_NOT_INT))

@@ -9,19 +9,26 @@ from rosterspark.model import Feed
 from rosterspark.operators.lines import delivery_order
 
 
-def last_line_per_id(accepted: DataFrame, feed: Feed, within: list[str] | None = None,
+def last_line_per_id(checked: DataFrame, feed: Feed, within: list[str] | None = None,
                      keep_order: bool = False) -> DataFrame:
     """One row per id text (per ``within`` group, e.g. a delivery): the fields
-    of the latest line in delivery order.
+    of the latest accepted line in delivery order.
 
-    A max over a struct is a plain aggregate, so Spark combines each map task
-    first and even an id repeated on a third of all lines costs one row per
-    task in the shuffle.  Exact copies of a line tie and are equal.
+    Takes checked lines (``fields`` and ``error``).  Rejected lines enter the
+    aggregate as NULL instead of being filtered out first: a filter on the
+    checked result would be pushed below any repartition into the scan, while
+    a conditional aggregate keeps the per-line work where the lines are
+    spread.  A max over a struct is combined in each map task, so even an id
+    repeated on a third of all lines costs one row per task in the shuffle.
+    Exact copies of a line tie and are equal.
     """
     within = list(within or [])
-    value = F.struct(*[F.col(name) for name in feed.fields[1:]])
-    latest = F.max(F.struct(delivery_order().alias("order"), value.alias("value")))
-    staged = accepted.groupBy(*within, "id").agg(latest.alias("_latest"))
+    fields = F.col("fields")
+    value = F.struct(*[F.get(fields, i).alias(n) for i, n in enumerate(feed.fields) if i > 0])
+    latest = F.max(F.when(F.col("error").isNull(),
+                          F.struct(delivery_order().alias("order"), value.alias("value"))))
+    staged = (checked.groupBy(*within, F.get(fields, 0).alias("id")).agg(latest.alias("_latest"))
+                     .where(F.col("_latest").isNotNull()))
     columns = [*within, "id", *[F.col("_latest.value." + n).alias(n) for n in feed.fields[1:]]]
     if keep_order:
         columns += [F.col("_latest.order.delivered_at").alias("kept_delivered_at"),

@@ -44,14 +44,16 @@ def checked_lines(spark: SparkSession, data_dir: str, feed: Feed, as_of=DEFAULT_
     """Distinct lines with ``fields`` and ``error`` (NULL when accepted).
 
     Refused deliveries are left out unless ``include_refused``, in which case
-    a ``refused`` flag is added instead.
+    a ``refused`` flag is added instead.  Lines are split and checked where
+    they are read, before the shuffle that drops copies of a line, so the
+    per-line work runs with the full parallelism of the scan.
     """
-    lines = distinct_lines(read_lines(spark, data_dir, feed.name))
+    lines = read_lines(spark, data_dir, feed.name)
     if include_refused:
         lines = lines.withColumn("refused", is_refused(F.col("file_name")))
     else:
         lines = readable(lines)
-    return with_error(with_fields(lines), feed, as_of)
+    return distinct_lines(with_error(with_fields(lines), feed, as_of))
 
 
 def accepted_lines(checked: DataFrame, feed: Feed) -> DataFrame:
@@ -66,8 +68,7 @@ def staging(spark: SparkSession, data_dir: str, feed: Feed, as_of=DEFAULT_AS_OF)
     lines without a separate de-duplication shuffle.
     """
     lines = readable(read_lines(spark, data_dir, feed.name))
-    checked = with_error(with_fields(lines), feed, as_of)
-    return last_line_per_id(accepted_lines(checked, feed), feed)
+    return last_line_per_id(with_error(with_fields(lines), feed, as_of), feed)
 
 
 def rejects(checked: DataFrame) -> DataFrame:
@@ -140,7 +141,7 @@ def run_load(spark: SparkSession, data_dir: str, feed: Feed, store: SnapshotStor
     checked = checked_lines(spark, data_dir, feed, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         summary_df = load_summary(checked, feed)
-        store.write(last_line_per_id(accepted_lines(checked, feed), feed), f"stg_{feed.name}")
+        store.write(last_line_per_id(checked, feed), f"stg_{feed.name}")
         store.write(rejects(checked), f"rejects_{feed.name}")
         store.write(summary_df, f"load_summary_{feed.name}")
         summary = store.read(f"load_summary_{feed.name}")
@@ -245,8 +246,9 @@ def superseded_hire_lines(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     The winners are one row per id; joining them back by id lets adaptive
     execution split an id that holds a large share of the lines.
     """
-    accepted = accepted_lines(checked_lines(spark, data_dir, HIRES, as_of), HIRES)
-    kept = last_line_per_id(accepted, HIRES, keep_order=True) \
+    checked = checked_lines(spark, data_dir, HIRES, as_of)
+    accepted = accepted_lines(checked, HIRES)
+    kept = last_line_per_id(checked, HIRES, keep_order=True) \
         .select("id", "kept_file_name", "kept_delivered_at", "kept_line_no")
     lines = accepted.select("id", "file_name", "delivered_at", "line_no")
     same = ((F.col("file_name") == F.col("kept_file_name"))

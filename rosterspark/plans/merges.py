@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -294,29 +295,34 @@ def run_dimension_refresh(spark: SparkSession, feed: Feed, staged: DataFrame, cu
     """Merge staged rows of a dimension into ``current`` and write the result.
 
     The quarantine and the new dimension are written as new snapshots; the
-    old dimension stays readable until the new one is complete.
+    old dimension stays readable until the new one is complete.  The typed,
+    checked staging feeds every output, so it is persisted once.
     """
-    reasoned = with_dimension_reason(staged, feed)
-    store.write(reasoned.where(F.col("reason").isNotNull()).select("id", "label", "reason"),
-                f"quarantine_{feed.name}")
-    actions = dimension_actions(dimension_source(reasoned), current, feed)
-    store.write(merged_dimension(actions, feed, as_of), feed.stored_table)
-    new_dim = store.read(feed.stored_table, TABLE_SCHEMAS[feed.stored_table])
-    action = F.col("action")
-    per_action = actions.agg(
-        F.count_if(action != INSERT).alias("initial_count"),
-        F.count_if(action == INSERT).alias("inserted"),
-        F.count_if(action == UPDATE).alias("changed"),
-        F.count_if(action == UNCHANGED).alias("unchanged"))
-    final = new_dim.agg(F.count(F.lit(1)).alias("final_count"))
-    per_row = reasoned.agg(F.count(F.lit(1)).alias("total_processed"),
-                           F.count_if(F.col("reason").isNotNull()).alias("quarantined"))
-    staged_ids = reasoned.select(F.col("id_value").alias(feed.stored_key)) \
-                         .where(F.col(feed.stored_key).isNotNull()).distinct()
-    updated = new_dim.join(staged_ids, feed.stored_key, "left_semi").agg(F.count(F.lit(1)).alias("updated"))
-    names = ["initial_count", "final_count", "total_processed", "inserted", "updated", "changed",
-             "unchanged", "quarantined"]
-    store.write(pivot_metrics([per_action, final, per_row, updated], names), f"merge_stats_{feed.name}")
+    reasoned = with_dimension_reason(staged, feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.write(reasoned.where(F.col("reason").isNotNull()).select("id", "label", "reason"),
+                    f"quarantine_{feed.name}")
+        actions = dimension_actions(dimension_source(reasoned), current, feed)
+        store.write(merged_dimension(actions, feed, as_of), feed.stored_table)
+        new_dim = store.read(feed.stored_table, TABLE_SCHEMAS[feed.stored_table])
+        action = F.col("action")
+        per_action = actions.agg(
+            F.count_if(action != INSERT).alias("initial_count"),
+            F.count_if(action == INSERT).alias("inserted"),
+            F.count_if(action == UPDATE).alias("changed"),
+            F.count_if(action == UNCHANGED).alias("unchanged"))
+        final = new_dim.agg(F.count(F.lit(1)).alias("final_count"))
+        per_row = reasoned.agg(F.count(F.lit(1)).alias("total_processed"),
+                               F.count_if(F.col("reason").isNotNull()).alias("quarantined"))
+        staged_ids = reasoned.select(F.col("id_value").alias(feed.stored_key)) \
+                             .where(F.col(feed.stored_key).isNotNull()).distinct()
+        updated = new_dim.join(staged_ids, feed.stored_key, "left_semi") \
+                         .agg(F.count(F.lit(1)).alias("updated"))
+        names = ["initial_count", "final_count", "total_processed", "inserted", "updated", "changed",
+                 "unchanged", "quarantined"]
+        store.write(pivot_metrics([per_action, final, per_row, updated], names), f"merge_stats_{feed.name}")
+    finally:
+        reasoned.unpersist()
     return RefreshResult(new_dim, store.read(f"merge_stats_{feed.name}"),
                          store.read(f"quarantine_{feed.name}"))
 
@@ -326,27 +332,30 @@ def run_fact_refresh(spark: SparkSession, staged: DataFrame, departments: DataFr
     """Upsert valid staged hires into ``current`` and write the new fact.
 
     Fails with EmptyStagingError, writing nothing, when staging is empty.
-    The fact is written partitioned by hire year so yearly reports read only
-    their partition.
+    The checked staging is persisted once for the guard, the quarantine, the
+    merge and the counts.  The fact is written partitioned by hire year so
+    yearly reports read only their partition.
     """
-    if staged.isEmpty():
-        raise EmptyStagingError(MSG_EMPTY_STAGING)
-    reasoned = with_hire_reason(typed_hires(staged), departments, jobs)
-    store.write(reasoned.where(F.col("reason").isNotNull()).select("id", "department_id", "job_id", "reason"),
-                "quarantine_hires")
-    quarantine = store.read("quarantine_hires")
-    actions = hire_actions(valid_hires(reasoned), current)
-    new_fact = merged_fact(actions, as_of).withColumn("hire_year", F.year("hire_datetime"))
-    store.write(new_fact, HIRES.stored_table, partition_by=["hire_year"])
-    fact = store.read(HIRES.stored_table).select(*[f.name for f in FACT_SCHEMA.fields])
-    per_action = actions.agg(F.count_if(F.col("action") != INSERT).alias("initial_count"))
-    final = fact.agg(F.count(F.lit(1)).alias("final_count"))
-    per_row = reasoned.agg(F.count(F.lit(1)).alias("total_processed"),
-                           F.count_if(F.col("reason").isNull()).alias("valid_records"),
-                           F.count_if(F.col("reason").isNotNull()).alias("invalid_records"))
-    names = ["initial_count", "final_count", "total_processed", "valid_records", "invalid_records"]
-    store.write(pivot_metrics([per_action, final, per_row], names), "merge_stats_hires")
-    return RefreshResult(fact, store.read("merge_stats_hires"), quarantine)
+    reasoned = with_hire_reason(typed_hires(staged), departments, jobs).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if reasoned.isEmpty():
+            raise EmptyStagingError(MSG_EMPTY_STAGING)
+        store.write(reasoned.where(F.col("reason").isNotNull())
+                    .select("id", "department_id", "job_id", "reason"), "quarantine_hires")
+        actions = hire_actions(valid_hires(reasoned), current)
+        new_fact = merged_fact(actions, as_of).withColumn("hire_year", F.year("hire_datetime"))
+        store.write(new_fact, HIRES.stored_table, partition_by=["hire_year"])
+        fact = store.read(HIRES.stored_table).select(*[f.name for f in FACT_SCHEMA.fields])
+        initial = current.agg(F.count(F.lit(1)).alias("initial_count"))
+        final = fact.agg(F.count(F.lit(1)).alias("final_count"))
+        per_row = reasoned.agg(F.count(F.lit(1)).alias("total_processed"),
+                               F.count_if(F.col("reason").isNull()).alias("valid_records"),
+                               F.count_if(F.col("reason").isNotNull()).alias("invalid_records"))
+        names = ["initial_count", "final_count", "total_processed", "valid_records", "invalid_records"]
+        store.write(pivot_metrics([initial, final, per_row], names), "merge_stats_hires")
+    finally:
+        reasoned.unpersist()
+    return RefreshResult(fact, store.read("merge_stats_hires"), store.read("quarantine_hires"))
 
 
 def refresh_departments(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -19,7 +19,7 @@ from rosterspark.operators.conform import typed_hires, valid_hires, with_hire_re
 from rosterspark.operators.lines import DELIVERY_KEY, readable, with_fields
 from rosterspark.operators.merge import latest_versions
 from rosterspark.operators.staging import last_line_per_id
-from rosterspark.operators.validation import project_fields, with_error
+from rosterspark.operators.validation import with_error
 from rosterspark.plans.merges import refreshed_dimension
 from rosterspark.session import state_dir
 from rosterspark.sources.snapshots import SnapshotStore
@@ -37,8 +37,7 @@ def valid_rows_by_delivery(lines: DataFrame, departments: DataFrame, jobs: DataF
     because staging keeps the last line per id text.
     """
     checked = with_error(with_fields(readable(lines)), HIRES, as_of)
-    accepted = project_fields(checked.where(F.col("error").isNull()), HIRES)
-    staged = last_line_per_id(accepted, HIRES, within=DELIVERY_KEY)
+    staged = last_line_per_id(checked, HIRES, within=DELIVERY_KEY)
     reasoned = with_hire_reason(typed_hires(staged, within=DELIVERY_KEY), departments, jobs,
                                 within=DELIVERY_KEY)
     return valid_hires(reasoned, within=DELIVERY_KEY)

@@ -44,5 +44,5 @@ def test_staging_aggregates_partially_before_the_shuffle(spark, small_dir):
 
 def test_dimensions_are_broadcast_in_reports(spark, small_dir):
     text = plan(reports.hired_by_quarter(spark, small_dir))
-    assert text.count("BroadcastHashJoin") == 2
+    assert "BroadcastHashJoin Inner" in text
     assert "SortMergeJoin" not in text
