@@ -210,3 +210,10 @@ def streaming_hired_by_quarter(spark: SparkSession, data_dir: str, as_of=DEFAULT
                                run_id: str | None = None) -> DataFrame:
     """The quarterly report kept current while deliveries stream into the fact."""
     return _stream_stored(spark, data_dir, as_of, run_id).report
+
+
+def delivery_merge_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                          run_id: str | None = None) -> DataFrame:
+    """Per hire delivery merged by the stream: accepted and rejected lines and
+    the valid records it brought to the fact."""
+    return _stream_stored(spark, data_dir, as_of, run_id).merge_counts

@@ -132,3 +132,14 @@ def test_stream_with_restart_equals_batch_replay(spark, tmp_dir):
     rejects = run_reject_stream(spark, landing, os.path.join(tmp_dir, "rejects"))
     from rosterspark.plans.loads import hire_rejects_view
     assert sorted(rejects.collect()) == sorted(hire_rejects_view(spark, tmp_dir).collect())
+
+
+def test_delivery_merge_counts_agree_with_the_load_audit(spark, small_dir):
+    from rosterspark.plans.loads import delivery_load_audit
+    from rosterspark.streaming.deliveries import delivery_merge_counts
+    counts = {(r.file_name, r.delivered_at): (r.accepted, r.rejected, r.valid_records)
+              for r in delivery_merge_counts(spark, small_dir).collect()}
+    audit = {(r.file_name, r.delivered_at): (r.accepted, r.rejected)
+             for r in delivery_load_audit(spark, small_dir).collect() if r.feed == "hires" and not r.refused}
+    assert {k: v[:2] for k, v in counts.items()} == audit
+    assert all(v[2] <= v[0] for v in counts.values())
