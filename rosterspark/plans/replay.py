@@ -37,6 +37,11 @@ def valid_rows_by_delivery(lines: DataFrame, departments: DataFrame, jobs: DataF
     because staging keeps the last line per id text.
     """
     checked = with_error(with_fields(readable(lines)), HIRES, as_of)
+    return valid_rows_of_checked(checked, departments, jobs)
+
+
+def valid_rows_of_checked(checked: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+    """As ``valid_rows_by_delivery``, from lines already split and checked."""
     staged = last_line_per_id(checked, HIRES, within=DELIVERY_KEY)
     reasoned = with_hire_reason(typed_hires(staged, within=DELIVERY_KEY), departments, jobs,
                                 within=DELIVERY_KEY)

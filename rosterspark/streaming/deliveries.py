@@ -31,7 +31,7 @@ from rosterspark.operators.merge import latest_versions
 from rosterspark.operators.validation import with_error
 from rosterspark.plans.loads import rejects
 from rosterspark.plans.reports import hired_by_quarter_of
-from rosterspark.plans.replay import valid_rows_by_delivery
+from rosterspark.plans.replay import valid_rows_of_checked
 from rosterspark.operators.aggregates import report_order
 from rosterspark.session import state_dir
 from rosterspark.sources.snapshots import SnapshotStore
@@ -142,14 +142,15 @@ def run_delivery_stream(spark: SparkSession, lines_path: str, folder: str, initi
     side = os.path.join(folder, "side")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        checked = with_error(with_fields(readable(batch)), HIRES, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+        valid = None
         try:
-            if batch.isEmpty():
+            if checked.isEmpty():
                 return
-            checked = with_error(with_fields(readable(distinct_lines(batch))), HIRES, as_of)
-            rejects(checked).write.mode("overwrite").parquet(f"{side}/rejects/batch_id={batch_id}")
-            valid = valid_rows_by_delivery(batch, departments, jobs, as_of)
-            counts = (checked.groupBy(*DELIVERY_KEY).agg(
+            lines = distinct_lines(checked)
+            rejects(lines).write.mode("overwrite").parquet(f"{side}/rejects/batch_id={batch_id}")
+            valid = valid_rows_of_checked(checked, departments, jobs).persist(StorageLevel.MEMORY_AND_DISK)
+            counts = (lines.groupBy(*DELIVERY_KEY).agg(
                           F.count_if(F.col("error").isNull()).alias("accepted"),
                           F.count_if(F.col("error").isNotNull()).alias("rejected"))
                       .join(valid.groupBy(*DELIVERY_KEY).agg(F.count(F.lit(1)).alias("valid_records")),
@@ -163,7 +164,9 @@ def run_delivery_stream(spark: SparkSession, lines_path: str, folder: str, initi
             delta = report_delta(state, new_state, departments, jobs, year)
             store.write(apply_report_delta(store.read(REPORT_TABLE), delta), REPORT_TABLE)
         finally:
-            batch.unpersist()
+            if valid is not None:
+                valid.unpersist()
+            checked.unpersist()
 
     writer = (line_stream(spark, lines_path, max_files_per_trigger).writeStream
               .foreachBatch(apply_batch)

@@ -50,3 +50,17 @@ def test_empty_year_mean(spark, tmp_dir):
     _world(spark, tmp_dir, [fact_row(1, "a", "2019-02-01 00:00:00", 1, 1)])
     mean = reports.mean_hires_per_department(spark, tmp_dir).first()
     assert (mean.departments, mean.total_hired, mean.mean_hired) == (0, 0, None)
+
+
+def test_above_mean_order_and_json(spark, tmp_dir):
+    fact = ([fact_row(i, "x", "2021-02-01 00:00:00", 2, 1) for i in range(6)]
+            + [fact_row(10 + i, "x", "2021-02-01 00:00:00", 1, 1) for i in range(6)]
+            + [fact_row(20 + i, "x", "2021-02-01 00:00:00", 3, 1) for i in range(9)]
+            + [fact_row(40, "x", "2021-02-01 00:00:00", 4, 1)])
+    _world(spark, tmp_dir, fact)
+    rows = [tuple(r) for r in reports.departments_above_mean(spark, tmp_dir).collect()]
+    assert rows == [(3, "analyst", 9), (1, "GPS Lead", 6), (2, "Gardener", 6)]
+    lines = [tuple(r) for r in exports.departments_above_mean_json(spark, tmp_dir).orderBy("line_no").collect()]
+    assert lines == [(1, '{"id":3,"department":"analyst","hired":9}'),
+                     (2, '{"id":1,"department":"GPS Lead","hired":6}'),
+                     (3, '{"id":2,"department":"Gardener","hired":6}')]
