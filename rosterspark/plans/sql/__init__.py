@@ -479,6 +479,17 @@ SELECT d.id_department AS id, d.department, year(f.hire_datetime)::INTEGER AS ye
 FROM fact_hired_employees f JOIN dim_departments d ON f.id_department = d.id_department
 GROUP BY d.id_department, d.department, year(f.hire_datetime)"""
 
+QUERIES["hired_by_quarter_json"] = f"""
+WITH r AS ({quarterly("fact_hired_employees", "dim_departments", "dim_jobs")})
+SELECT row_number() OVER (ORDER BY department COLLATE en_us, job COLLATE en_us, department, job)::BIGINT
+         AS line_no,
+       to_json({{'department': department, 'job': job, 'q1': q1, 'q2': q2, 'q3': q3, 'q4': q4}}) AS json
+FROM r"""
+QUERIES["departments_above_mean_json"] = "WITH " + DEPT_COUNTS_2021 + """
+SELECT row_number() OVER (ORDER BY hired DESC, id)::BIGINT AS line_no,
+       to_json({'id': id, 'department': department, 'hired': hired}) AS json
+FROM dept_counts WHERE hired > (SELECT avg(hired) FROM dept_counts)"""
+
 # -- replays
 QUERIES["fact_as_of_delivery"] = ("WITH " + replay(f"delivered_at < {CUTOFF_UTC}") +
                                   "\nSELECT * FROM replayed")
