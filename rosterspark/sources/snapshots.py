@@ -81,3 +81,21 @@ class SnapshotStore:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.path(table, version))
+
+
+def write_batch_output(df: DataFrame, path: str) -> None:
+    """Write one micro-batch's output folder exactly once.
+
+    A micro-batch re-run after a failure computes the same rows (its input
+    is fixed by the stream's offset log), so a folder that an earlier attempt
+    completed (``_SUCCESS`` present) is kept as it is; a partial one is
+    rewritten.  Never replacing finished files keeps readers that already
+    listed them valid.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(marker):
+        return
+    df.write.mode("overwrite").parquet(path)

@@ -3,16 +3,17 @@
 Deliveries land as files in the line-table layout (file_name, delivered_at,
 line_no, line), one file per delivery, as each delivery is one delivered
 file.  A file stream reads them; ``foreachBatch`` loads each delivery of the
-micro-batch on its own and merges its valid rows into a fact kept as
-versioned snapshots.
+micro-batch on its own and merges its valid rows into the fact state
+(``fact_state.FactState``: a base snapshot plus per-batch changes, so a batch
+reads and writes only the employees it touches).
 
 The fact state remembers, per employee, which delivery its values came from.
 A micro-batch replaces a row only with a version from a later delivery, so
 applying a batch twice, or receiving deliveries out of order, ends in the
 same fact as applying every delivery once in order.  Together with the
 stream checkpoint this makes restarts neither lose nor repeat a delivery.
-Side outputs (rejects, per-delivery merge counts) are written per batch id
-with overwrite, so a re-run batch replaces its own output.
+Side outputs (rejects, per-delivery merge counts, report deltas) are written
+once per batch id; a re-run batch finds them complete and keeps them.
 """
 
 from __future__ import annotations
@@ -34,11 +35,12 @@ from rosterspark.plans.reports import hired_by_quarter_of
 from rosterspark.plans.replay import valid_rows_of_checked
 from rosterspark.operators.aggregates import report_order
 from rosterspark.session import state_dir
-from rosterspark.sources.snapshots import SnapshotStore
+from rosterspark.streaming.fact_state import FactState
+from rosterspark.sources.snapshots import SnapshotStore, write_batch_output
 from rosterspark.sources.tables import read_table, table_path
 
-STATE_TABLE = "fact_state"
 REPORT_TABLE = "report_hired_by_quarter"
+INITIAL_REPORT_TABLE = "report_hired_by_quarter_initial"
 _APPLIED = ["applied_delivered_at", "applied_file_name"]
 
 
@@ -88,7 +90,8 @@ def merge_versions(state: DataFrame, latest: DataFrame, as_of=DEFAULT_AS_OF) ->
 def report_delta(state: DataFrame, merged: DataFrame, departments: DataFrame, jobs: DataFrame,
                  year: int) -> DataFrame:
     """Quarter counts to add to the report for the rows a batch changed:
-    -1 for each replaced row's old place, +1 for its new place."""
+    -1 for each replaced row's old place, +1 for its new place.  ``state``
+    and ``merged`` are the old and new rows of the touched employees."""
     changed = merged.join(state.select("id_employee", *[F.col(c).alias("old_" + c) for c in FACT_COLUMNS[1:5]]),
                           "id_employee", "left")
     moved = ~(F.col("old_hire_datetime").eqNullSafe(F.col("hire_datetime"))
@@ -125,7 +128,7 @@ class StreamResult:
 def run_delivery_stream(spark: SparkSession, lines_path: str, folder: str, initial_fact: DataFrame,
                         departments: DataFrame, jobs: DataFrame, as_of=DEFAULT_AS_OF,
                         year: int = DEFAULT_YEAR, max_files_per_trigger: int | None = None,
-                        available_now: bool = True) -> StreamResult:
+                        available_now: bool = True, compact_every: int = 16) -> StreamResult:
     """Run (or resume) the delivery stream under ``folder`` until the landed
     files are processed; returns the fact, the live report and side outputs.
 
@@ -133,22 +136,28 @@ def run_delivery_stream(spark: SparkSession, lines_path: str, folder: str, initi
     again with the same folder resumes where the checkpoint stopped.
     """
     store = SnapshotStore(spark, os.path.join(folder, "tables"))
-    if store.latest(STATE_TABLE) is None:
-        start = initial_fact.select(*FACT_COLUMNS, *[F.lit(None).cast(t).alias(c) for c, t in
-                                                     zip(_APPLIED, ["timestamp", "string"])])
-        store.write(start, STATE_TABLE)
-    if store.latest(REPORT_TABLE) is None:
-        store.write(hired_by_quarter_of(store.read(STATE_TABLE), departments, jobs, year), REPORT_TABLE)
+    state = FactState(spark, folder, compact_every)
+    state.initialise(initial_fact)
+    if store.latest(INITIAL_REPORT_TABLE) is None:
+        store.write(hired_by_quarter_of(state.current(), departments, jobs, year), INITIAL_REPORT_TABLE)
     side = os.path.join(folder, "side")
+    deltas_dir = f"{side}/report_deltas"
+
+    def publish_report(batch_id: int) -> None:
+        """Initial report plus the deltas of every batch so far; each batch's
+        delta is written once, so the sum stays exact under re-runs."""
+        deltas = spark.read.parquet(deltas_dir).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        store.write(apply_report_delta(store.read(INITIAL_REPORT_TABLE), deltas), REPORT_TABLE)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        state.maybe_compact(batch_id)
         checked = with_error(with_fields(readable(batch)), HIRES, as_of).persist(StorageLevel.MEMORY_AND_DISK)
         valid = None
         try:
             if checked.isEmpty():
                 return
             lines = distinct_lines(checked)
-            rejects(lines).write.mode("overwrite").parquet(f"{side}/rejects/batch_id={batch_id}")
+            write_batch_output(rejects(lines), f"{side}/rejects/batch_id={batch_id}")
             valid = valid_rows_of_checked(checked, departments, jobs).persist(StorageLevel.MEMORY_AND_DISK)
             counts = (lines.groupBy(*DELIVERY_KEY).agg(
                           F.count_if(F.col("error").isNull()).alias("accepted"),
@@ -156,13 +165,17 @@ def run_delivery_stream(spark: SparkSession, lines_path: str, folder: str, initi
                       .join(valid.groupBy(*DELIVERY_KEY).agg(F.count(F.lit(1)).alias("valid_records")),
                             DELIVERY_KEY, "left")
                       .fillna(0, ["valid_records"]))
-            counts.write.mode("overwrite").parquet(f"{side}/merge_counts/batch_id={batch_id}")
-            state = store.read(STATE_TABLE)
-            merged = merge_versions(state, latest_versions(valid), as_of)
-            store.write(merged, STATE_TABLE)
-            new_state = store.read(STATE_TABLE)
-            delta = report_delta(state, new_state, departments, jobs, year)
-            store.write(apply_report_delta(store.read(REPORT_TABLE), delta), REPORT_TABLE)
+            write_batch_output(counts, f"{side}/merge_counts/batch_id={batch_id}")
+            versions = latest_versions(valid)
+            old = state.rows_for(versions, before=batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                new = merge_versions(old, versions, as_of)
+                state.write_changes(new, batch_id)
+                write_batch_output(report_delta(old, new, departments, jobs, year),
+                                   f"{deltas_dir}/batch_id={batch_id}")
+            finally:
+                old.unpersist()
+            publish_report(batch_id)
         finally:
             if valid is not None:
                 valid.unpersist()
@@ -174,7 +187,7 @@ def run_delivery_stream(spark: SparkSession, lines_path: str, folder: str, initi
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     query.awaitTermination()
-    return _result(spark, store, side)
+    return _result(spark, store, state, side)
 
 
 def _read_side(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -184,9 +197,10 @@ def _read_side(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _result(spark: SparkSession, store: SnapshotStore, side: str) -> StreamResult:
-    fact = store.read(STATE_TABLE).select(*FACT_COLUMNS)
-    report = store.read(REPORT_TABLE).orderBy(*report_order("department", "job"))
+def _result(spark: SparkSession, store: SnapshotStore, state: FactState, side: str) -> StreamResult:
+    fact = state.current().select(*FACT_COLUMNS)
+    table = REPORT_TABLE if store.latest(REPORT_TABLE) is not None else INITIAL_REPORT_TABLE
+    report = store.read(table).orderBy(*report_order("department", "job"))
     rej = _read_side(spark, f"{side}/rejects",
                      "file_name string, delivered_at timestamp, line_no bigint, data array<string>, error string")
     counts = _read_side(spark, f"{side}/merge_counts",

@@ -1,9 +1,9 @@
 """Continuous quarantine of rejected hire lines.
 
 A file stream reads delivered lines; each micro-batch splits, checks and
-writes its rejected lines to the quarantine table under its batch id, with
-overwrite.  The stream checkpoint records which files were processed, and a
-batch that is re-run after a failure replaces its own output, so the
+writes its rejected lines to the quarantine table under its batch id.  The
+stream checkpoint records which files were processed, and a batch that is
+re-run after a failure keeps the output its first attempt completed, so the
 quarantine holds every rejected line exactly once.  Copies of a line belong
 to the same delivery, hence to the same landed file and micro-batch, where
 they are de-duplicated.
@@ -21,6 +21,7 @@ from rosterspark.operators.validation import with_error
 from rosterspark.plans.loads import rejects
 from rosterspark.session import state_dir
 from rosterspark.sources.tables import table_path
+from rosterspark.sources.snapshots import write_batch_output
 from rosterspark.streaming.deliveries import line_stream
 
 REJECTS_SCHEMA = "file_name string, delivered_at timestamp, line_no bigint, data array<string>, error string"
@@ -33,7 +34,7 @@ def run_reject_stream(spark: SparkSession, lines_path: str, folder: str, as_of=D
 
     def write_rejects(batch: DataFrame, batch_id: int) -> None:
         checked = with_error(with_fields(readable(distinct_lines(batch))), HIRES, as_of)
-        rejects(checked).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        write_batch_output(rejects(checked), f"{quarantine}/batch_id={batch_id}")
 
     query = (line_stream(spark, lines_path, max_files_per_trigger).writeStream
              .foreachBatch(write_rejects)

@@ -6,6 +6,8 @@ import io
 import os
 import random
 
+import pytest
+
 from rosterspark.model import FACT_COLUMNS
 from rosterspark.plans import replay
 from rosterspark.sources.tables import read_table
@@ -100,7 +102,8 @@ def test_replay_equals_applying_deliveries_one_by_one(spark, tmp_dir):
     assert got_cut == brute_force(stored, early, {1, 2}, {1, 2})
 
 
-def test_stream_with_restart_equals_batch_replay(spark, tmp_dir):
+@pytest.mark.parametrize("compact_every", [16, 2])
+def test_stream_with_restart_equals_batch_replay(spark, tmp_dir, compact_every):
     deliveries = make_deliveries(seed=11)
     stored = _world(spark, tmp_dir, deliveries)
     landing = os.path.join(tmp_dir, "landing")
@@ -120,11 +123,22 @@ def test_stream_with_restart_equals_batch_replay(spark, tmp_dir):
             src = os.path.join(landing, f"delivery_{k}.tmp")
             part = [f for f in os.listdir(src) if f.endswith(".parquet")][0]
             os.rename(os.path.join(src, part), os.path.join(landing, f"delivery_{k}.parquet"))
-        result = run_delivery_stream(spark, landing, state, fact, deps, jobs, max_files_per_trigger=1)
+        result = run_delivery_stream(spark, landing, state, fact, deps, jobs, max_files_per_trigger=1,
+                                     compact_every=compact_every)
     got = sorted(tuple(r) for r in result.fact.collect())
     assert got == brute_force(stored, deliveries, {1, 2}, {1, 2})
-    again = run_delivery_stream(spark, landing, state, fact, deps, jobs)
+    again = run_delivery_stream(spark, landing, state, fact, deps, jobs, compact_every=compact_every)
     assert sorted(tuple(r) for r in again.fact.collect()) == got
+    # A stop after a batch wrote its outputs but before the checkpoint
+    # recorded it: the restart runs that batch again.
+    commits = os.path.join(state, "checkpoint", "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    rerun = run_delivery_stream(spark, landing, state, fact, deps, jobs, compact_every=compact_every)
+    assert sorted(tuple(r) for r in rerun.fact.collect()) == got
+    assert [tuple(r) for r in rerun.report.collect()] == [tuple(r) for r in result.report.collect()]
     report = [tuple(r) for r in result.report.collect()]
     from rosterspark.plans.reports import hired_by_quarter_of
     batch_report = [tuple(r) for r in hired_by_quarter_of(result.fact, deps, jobs).collect()]
