@@ -25,12 +25,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rosterspark.model import FACT_COLUMNS
+from rosterspark.model import FACT_COLUMNS, FACT_SCHEMA
 from rosterspark.sources.snapshots import SnapshotStore, write_batch_output
 
 APPLIED = ["applied_delivered_at", "applied_file_name"]
 STATE_COLUMNS = FACT_COLUMNS + APPLIED
+# Rows as stored: the fact, its source delivery, and the hash bucket that
+# partitions the base (an empty base has no files to infer this from).
+STATE_SCHEMA = T.StructType(FACT_SCHEMA.fields + [
+    T.StructField("applied_delivered_at", T.TimestampType()),
+    T.StructField("applied_file_name", T.StringType()),
+    T.StructField("bucket", T.IntegerType()),
+])
 BASE_TABLE = "fact_base"
 MARKER_TABLE = "fact_compacted_through"
 BUCKETS = 64
@@ -82,7 +90,7 @@ class FactState:
         return changes.where(keep).select("bucket", *STATE_COLUMNS)
 
     def _rows(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        base = self.store.read(BASE_TABLE).select("bucket", *STATE_COLUMNS)
+        base = self.store.read(BASE_TABLE, STATE_SCHEMA).select("bucket", *STATE_COLUMNS)
         changes = self._changes(self._compacted_through(), before)
         rows = base if changes is None else base.unionByName(changes)
         if keys is not None:
