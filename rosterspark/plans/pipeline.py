@@ -57,3 +57,54 @@ def full_refresh_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, ye
                      run_id: str | None = None) -> DataFrame:
     """Delivered files to report rows; pass ``run_id`` to resume a stopped run."""
     return run_full_refresh(spark, data_dir, state_dir(spark, "full_refresh", run_id), as_of, year)
+
+
+# Where a hire load followed by the fact refresh can stop, and which snapshot
+# of staging and of the fact a reader sees at that point.
+STOP_POINTS = [
+    ("load stopped before its staging snapshot completed", "previous", "previous"),
+    ("merge stopped before its fact snapshot completed", "new", "previous"),
+    ("run completed", "new", "new"),
+]
+
+
+def interrupted_load_state(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What staging and the fact hold when a hire load or the fact merge
+    stops midway, before any restart.
+
+    Every write is a new snapshot that only becomes visible once complete, so
+    a stop leaves the previous snapshot of the table being written: staging
+    keeps its earlier rows (none, for a first load) and the fact keeps the
+    stored rows; nothing is half-written.  One row per stop point and table:
+    stop_point, table_name, snapshot ('previous' or 'new'), rows and ids
+    (distinct raw id texts for staging, distinct id_employee for the fact).
+    """
+    from rosterspark.operators.conform import typed_hires, valid_hires, with_hire_reason
+    from rosterspark.operators.merge import hire_actions, merged_fact
+    from rosterspark.plans.loads import staging
+
+    staged = staging(spark, data_dir, HIRES, as_of)
+    stored = read_table(spark, data_dir, HIRES.stored_table)
+    deps = read_table(spark, data_dir, DEPARTMENTS.stored_table)
+    jobs = read_table(spark, data_dir, JOBS.stored_table)
+    merged = merged_fact(hire_actions(valid_hires(with_hire_reason(typed_hires(staged), deps, jobs)), stored),
+                         as_of)
+    counts = {
+        ("stg_hired_employees", "previous"): staged.limit(0).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids")),
+        ("stg_hired_employees", "new"): staged.agg(F.count(F.lit(1)).alias("rows"),
+                                                   F.count_distinct("id").alias("ids")),
+        ("fact_hired_employees", "previous"): stored.agg(F.count(F.lit(1)).alias("rows"),
+                                                         F.count_distinct("id_employee").alias("ids")),
+        ("fact_hired_employees", "new"): merged.agg(F.count(F.lit(1)).alias("rows"),
+                                                    F.count_distinct("id_employee").alias("ids")),
+    }
+    out = None
+    for stop, staging_snapshot, fact_snapshot in STOP_POINTS:
+        for table, snapshot in (("stg_hired_employees", staging_snapshot),
+                                ("fact_hired_employees", fact_snapshot)):
+            part = counts[(table, snapshot)].select(
+                F.lit(stop).alias("stop_point"), F.lit(table).alias("table_name"),
+                F.lit(snapshot).alias("snapshot"), "rows", "ids")
+            out = part if out is None else out.unionByName(part)
+    return out

@@ -48,6 +48,12 @@ def bucket(id_col) -> F.Column:
     return F.pmod(F.xxhash64(id_col), F.lit(BUCKETS)).cast("int")
 
 
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    """Rows with their bucket, clustered so each bucket is written as one file."""
+    with_bucket = rows.withColumn("bucket", bucket(F.col("id_employee")))
+    return with_bucket.repartition(BUCKETS, "bucket")
+
+
 def latest_rows(rows: DataFrame) -> DataFrame:
     """One row per employee: the one from the latest delivery (rows of the
     starting fact rank first).  Copies of one row tie and are equal."""
@@ -72,8 +78,7 @@ class FactState:
             return
         base = initial_fact.select(*FACT_COLUMNS, F.lit(None).cast("timestamp").alias(APPLIED[0]),
                                    F.lit(None).cast("string").alias(APPLIED[1]))
-        self.store.write(base.withColumn("bucket", bucket(F.col("id_employee"))), BASE_TABLE,
-                         partition_by=["bucket"])
+        self.store.write(_by_bucket(base), BASE_TABLE, partition_by=["bucket"])
         self.store.write(self.spark.createDataFrame([(-1,)], "compacted_through bigint"), MARKER_TABLE)
 
     def _compacted_through(self) -> int:
@@ -120,6 +125,5 @@ class FactState:
         through = batch_id - 1
         if through < 0 or (through + 1) % self.compact_every or through <= self._compacted_through():
             return
-        base = self.current(before=batch_id).withColumn("bucket", bucket(F.col("id_employee")))
-        self.store.write(base, BASE_TABLE, partition_by=["bucket"])
+        self.store.write(_by_bucket(self.current(before=batch_id)), BASE_TABLE, partition_by=["bucket"])
         self.store.write(self.spark.createDataFrame([(through,)], "compacted_through bigint"), MARKER_TABLE)

@@ -128,3 +128,23 @@ def test_snapshot_store_keeps_old_version_until_new_is_complete(spark, tmp_dir):
 @pytest.mark.parametrize("name", ["load_departments", "load_jobs", "load_hires"])
 def test_registered_loads_run(spark, small_dir, name):
     assert getattr(loads, name)(spark, small_dir).count() > 0
+
+
+def test_stopped_write_leaves_previous_staging_visible(spark, tmp_dir):
+    import os
+    from rosterspark.plans.pipeline import interrupted_load_state
+    write_tables(spark, tmp_dir, hire_lines=delivery("h.csv", [hire_line(1), hire_line(2)]))
+    store = SnapshotStore(spark, tmp_dir + "/state")
+    loads.run_load(spark, tmp_dir, HIRES, store)
+    before = sorted(store.read("stg_hires").collect())
+    # A second load stopped before its commit: the new version has data files but no _SUCCESS.
+    stopped = store.path("stg_hires", 2)
+    spark.createDataFrame([("9", "x", "y", "1", "1")], "id string, name string, datetime string, "
+                          "department_id string, job_id string").write.parquet(stopped)
+    os.remove(os.path.join(stopped, "_SUCCESS"))
+    assert sorted(store.read("stg_hires").collect()) == before
+    state = {(r.stop_point.split()[0], r.table_name): (r.snapshot, r.rows)
+             for r in interrupted_load_state(spark, tmp_dir).collect()}
+    assert state[("load", "stg_hired_employees")] == ("previous", 0)
+    assert state[("merge", "stg_hired_employees")] == ("new", 2)
+    assert state[("merge", "fact_hired_employees")] == ("previous", 0)
