@@ -134,10 +134,11 @@ def dim_actions(name: str, table: str, key: str, label: str) -> str:
     return f""",
 {name}_actions AS (
   SELECT coalesce(d.{key}, s.id) AS id,
-         CASE WHEN d.{key} IS NULL THEN 'insert' WHEN s.id IS NULL THEN 'retain'
+         CASE WHEN d._stored IS NULL THEN 'insert' WHEN s._staged IS NULL THEN 'retain'
               WHEN d.{label} IS NOT DISTINCT FROM s.label THEN 'unchanged' ELSE 'update' END AS action,
          d.{label} AS old_label, s.label AS new_label, d.created_timestamp, d.updated_timestamp
-  FROM {table} d FULL OUTER JOIN {name}_source s ON d.{key} = s.id),
+  FROM (SELECT *, true AS _stored FROM {table}) d
+  FULL OUTER JOIN (SELECT *, true AS _staged FROM {name}_source) s ON d.{key} = s.id),
 {name}_refreshed AS (
   SELECT id AS {key},
          CASE WHEN action IN ('insert', 'update') THEN new_label ELSE old_label END AS {label},
@@ -153,9 +154,9 @@ def hire_actions(deps: str = "dim_departments", jobs: str = "dim_jobs") -> str:
     return hire_reasoned(deps, jobs) + """,
 hire_actions AS (
   SELECT coalesce(f.id_employee, v.id_employee) AS id_employee,
-         CASE WHEN f.id_employee IS NULL THEN 'insert' WHEN v.id_employee IS NULL THEN 'retain'
+         CASE WHEN f._stored IS NULL THEN 'insert' WHEN v._staged IS NULL THEN 'retain'
               ELSE 'update' END AS action,
-         CASE WHEN f.id_employee IS NOT NULL AND v.id_employee IS NOT NULL THEN NOT (
+         CASE WHEN f._stored AND v._staged THEN NOT (
               f.name IS NOT DISTINCT FROM v.name AND f.hire_datetime IS NOT DISTINCT FROM v.hire_datetime
               AND f.id_department IS NOT DISTINCT FROM v.id_department
               AND f.id_job IS NOT DISTINCT FROM v.id_job) END AS changed,
@@ -163,7 +164,8 @@ hire_actions AS (
          v.hire_datetime AS new_hire_datetime, f.id_department AS old_id_department,
          v.id_department AS new_id_department, f.id_job AS old_id_job, v.id_job AS new_id_job,
          f.created_timestamp, f.updated_timestamp
-  FROM fact_hired_employees f FULL OUTER JOIN hire_valid v ON f.id_employee = v.id_employee),
+  FROM (SELECT *, true AS _stored FROM fact_hired_employees) f
+  FULL OUTER JOIN (SELECT *, true AS _staged FROM hire_valid) v ON f.id_employee = v.id_employee),
 hire_refreshed AS (
   SELECT id_employee,
          CASE WHEN action = 'retain' THEN old_name ELSE new_name END AS name,
@@ -208,9 +210,9 @@ replayed AS (
          CASE WHEN l.id_employee IS NULL THEN f.hire_datetime ELSE l.hire_datetime END AS hire_datetime,
          CASE WHEN l.id_employee IS NULL THEN f.id_department ELSE l.id_department END AS id_department,
          CASE WHEN l.id_employee IS NULL THEN f.id_job ELSE l.id_job END AS id_job,
-         CASE WHEN f.id_employee IS NULL THEN {AS_OF} ELSE f.created_timestamp END AS created_timestamp,
-         CASE WHEN f.id_employee IS NULL THEN NULL ELSE f.updated_timestamp END AS updated_timestamp
-  FROM {start} f FULL OUTER JOIN d_latest l ON f.id_employee = l.id_employee)"""
+         CASE WHEN f._stored IS NULL THEN {AS_OF} ELSE f.created_timestamp END AS created_timestamp,
+         CASE WHEN f._stored IS NULL THEN NULL ELSE f.updated_timestamp END AS updated_timestamp
+  FROM (SELECT *, true AS _stored FROM {start}) f FULL OUTER JOIN d_latest l ON f.id_employee = l.id_employee)"""
 
 
 def quarterly(fact: str, deps: str, jobs: str) -> str:
