@@ -7,6 +7,8 @@ restarted after a stop finishes from where it stopped with the same results.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,34 +24,58 @@ from rosterspark.sources.snapshots import SnapshotStore
 from rosterspark.sources.tables import read_table
 
 
+def _in_parallel(tasks) -> list:
+    """Run independent steps as concurrent Spark jobs (they share the
+    executors; small jobs overlap instead of queueing) and re-raise the
+    first failure."""
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
 def run_full_refresh(spark: SparkSession, data_dir: str, folder: str, as_of=DEFAULT_AS_OF,
                      year: int = DEFAULT_YEAR) -> DataFrame:
-    """Run every step into ``folder``; returns the quarterly report rows."""
+    """Run every step into ``folder``; returns the quarterly report rows.
+
+    The three loads are independent, and so are the two dimension
+    refreshes, so each group runs concurrently; the fact refresh waits for
+    both dimensions, and the reports for the fact.
+    """
     store = SnapshotStore(spark, folder + "/tables")
-    for feed in (DEPARTMENTS, JOBS, HIRES):
-        if store.latest(f"load_progress_{feed.name}") is None:
-            run_load(spark, data_dir, feed, store, as_of)
-    dims = {}
-    for feed in (DEPARTMENTS, JOBS):
-        if store.latest(f"merge_stats_{feed.name}") is None:
-            run_dimension_refresh(spark, feed, store.read(f"stg_{feed.name}"),
-                                  read_table(spark, data_dir, feed.stored_table), store, as_of)
-        dims[feed.name] = store.read(feed.stored_table, TABLE_SCHEMAS[feed.stored_table])
+
+    def load(feed):
+        return lambda: (store.latest(f"load_progress_{feed.name}") is None
+                        and run_load(spark, data_dir, feed, store, as_of))
+
+    _in_parallel([load(feed) for feed in (DEPARTMENTS, JOBS, HIRES)])
+
+    def refresh(feed):
+        return lambda: (store.latest(f"merge_stats_{feed.name}") is None
+                        and run_dimension_refresh(spark, feed, store.read(f"stg_{feed.name}"),
+                                                  read_table(spark, data_dir, feed.stored_table), store, as_of))
+
+    _in_parallel([refresh(feed) for feed in (DEPARTMENTS, JOBS)])
+    dims = {feed.name: store.read(feed.stored_table, TABLE_SCHEMAS[feed.stored_table])
+            for feed in (DEPARTMENTS, JOBS)}
     if store.latest("merge_stats_hires") is None:
         run_fact_refresh(spark, store.read(f"stg_{HIRES.name}"), dims["departments"], dims["jobs"],
                          read_table(spark, data_dir, HIRES.stored_table), store, as_of)
     fact = store.read(HIRES.stored_table).drop("hire_year")
     quarterly = hired_by_quarter_of(fact, dims["departments"], dims["jobs"], year)
     above = departments_above_mean_of(fact, dims["departments"], year)
-    if store.latest("report_hired_by_quarter") is None:
-        store.write(quarterly, "report_hired_by_quarter")
-    if store.latest("report_departments_above_mean") is None:
-        store.write(above, "report_departments_above_mean")
+
+    def report(df, table):
+        return lambda: store.latest(table) is None and store.write(df, table)
+
+    _in_parallel([report(quarterly, "report_hired_by_quarter"), report(above, "report_departments_above_mean")])
     q = store.read("report_hired_by_quarter")
-    write_json_lines(json_records(q, report_order("department", "job") + [F.col("department"), F.col("job")]),
-                     folder + "/exports/hired_by_quarter")
     a = store.read("report_departments_above_mean")
-    write_json_lines(json_records(a, [F.desc("hired"), F.asc("id")]), folder + "/exports/departments_above_mean")
+    _in_parallel([
+        lambda: write_json_lines(json_records(q, report_order("department", "job")
+                                              + [F.col("department"), F.col("job")]),
+                                 folder + "/exports/hired_by_quarter"),
+        lambda: write_json_lines(json_records(a, [F.desc("hired"), F.asc("id")]),
+                                 folder + "/exports/departments_above_mean")])
     return q.orderBy(*report_order("department", "job"))
 
 
