@@ -98,17 +98,28 @@ def load_summary(checked: DataFrame, feed: Feed, batch_size: int = BATCH_SIZE) -
         "staged", outcome.alias("outcome"))
 
 
+BATCHES_PER_BLOCK = 4096
+
+
 def batch_progress(accepted_count: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Progress report of accepted lines cut into consecutive batches.
 
     Takes a one-row frame with ``total_processed``.  Batches are fixed by the
     count alone (only the last may be short), so no line needs a global
-    ordinal and no window runs over the lines themselves.
+    ordinal and no window runs over the lines themselves.  Batch numbers are
+    generated in two levels, blocks first and batches within each block after
+    a repartition, so even billions of lines do not make one task emit every
+    batch.
     """
     n = F.col("total_processed")
-    batches = accepted_count.where(n > 0).select(
-        n, F.explode(F.sequence(F.lit(1).cast("bigint"),
-                                F.ceil(n / F.lit(batch_size)).cast("bigint"))).alias("batch"))
+    batches_total = F.ceil(n / F.lit(batch_size)).cast("bigint")
+    blocks = accepted_count.where(n > 0).select(
+        n, batches_total.alias("_batches"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"),
+                             F.floor((batches_total - 1) / F.lit(BATCHES_PER_BLOCK)).cast("bigint"))).alias("_block"))
+    first = F.col("_block") * BATCHES_PER_BLOCK + 1
+    last = F.least(first + BATCHES_PER_BLOCK - 1, F.col("_batches"))
+    batches = blocks.repartition("_block").select(n, F.explode(F.sequence(first, last)).alias("batch"))
     processed = F.least(F.col("batch") * batch_size, n)
     rows = processed - (F.col("batch") - 1) * batch_size
     suffix = F.when(rows < batch_size, F.lit(" (final batch)")).otherwise(F.lit(""))

@@ -148,3 +148,12 @@ def test_stopped_write_leaves_previous_staging_visible(spark, tmp_dir):
     assert state[("load", "stg_hired_employees")] == ("previous", 0)
     assert state[("merge", "stg_hired_employees")] == ("new", 2)
     assert state[("merge", "fact_hired_employees")] == ("previous", 0)
+
+
+def test_progress_batches_span_several_blocks(spark):
+    n = 4096 * 1000 * 2 + 1500
+    progress = loads.batch_progress(spark.createDataFrame([(n,)], "total_processed bigint"))
+    stats = progress.agg({"batch": "max", "rows_in_batch": "sum", "processed": "max"}).first()
+    assert (stats["max(batch)"], stats["sum(rows_in_batch)"], stats["max(processed)"]) == (8194, n, n)
+    assert progress.where("batch = 8194").first().message == f"Processed {n} rows (final batch)"
+    assert progress.where("batch = 4097").first().rows_in_batch == 1000
