@@ -60,7 +60,9 @@ def run_full_refresh(spark: SparkSession, data_dir: str, folder: str, as_of=DEFA
     if store.latest("merge_stats_hires") is None:
         run_fact_refresh(spark, store.read(f"stg_{HIRES.name}"), dims["departments"], dims["jobs"],
                          read_table(spark, data_dir, HIRES.stored_table), store, as_of)
-    fact = store.read(HIRES.stored_table).drop("hire_year")
+    # The refreshed fact is partitioned by hire year: filtering on the
+    # partition column makes the reports read only the reported year.
+    fact = store.read(HIRES.stored_table).where(F.col("hire_year") == year).drop("hire_year")
     quarterly = hired_by_quarter_of(fact, dims["departments"], dims["jobs"], year)
     above = departments_above_mean_of(fact, dims["departments"], year)
 

@@ -10,7 +10,6 @@ version with the same rows.  One writer per table is assumed.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
