@@ -1,5 +1,7 @@
 """The full run resumes after a stop; replays are idempotent."""
 
+import uuid
+
 from rosterspark.model import DEPARTMENTS, FEEDS, JOBS
 from rosterspark.plans import merges, pipeline, replay
 from rosterspark.plans.loads import run_load
@@ -10,7 +12,7 @@ from rosterspark.sources.tables import read_lines, read_table
 
 def test_full_run_resumes_after_a_stop(spark, small_dir):
     expected = [tuple(r) for r in pipeline.full_refresh_run(spark, small_dir).collect()]
-    run_id = "resume-test"
+    run_id = "resume-" + uuid.uuid4().hex[:8]
     folder = state_dir(spark, "full_refresh", run_id)
     store = SnapshotStore(spark, folder + "/tables")
     # A first attempt that stopped after the loads and one dimension refresh.
