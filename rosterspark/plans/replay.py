@@ -91,7 +91,8 @@ def rebuild_fact_from_deliveries(spark: SparkSession, data_dir: str, as_of=DEFAU
 
     The replay runs as the delivery stream over the hire lines, so its
     checkpoint lets a stopped rebuild resume after the last applied
-    micro-batch; pass the same ``run_id`` to resume.
+    micro-batch; pass the same ``run_id`` to resume.  The rebuilt fact is
+    then written as a new snapshot, partitioned by hire year.
     """
     from rosterspark.streaming.deliveries import run_delivery_stream
 
@@ -103,4 +104,6 @@ def rebuild_fact_from_deliveries(spark: SparkSession, data_dir: str, as_of=DEFAU
     empty = spark.createDataFrame([], FACT_SCHEMA)
     result = run_delivery_stream(spark, table_path(data_dir, HIRES.lines_table), folder, empty,
                                  store.read(DEPARTMENTS.stored_table), store.read(JOBS.stored_table), as_of)
-    return result.fact
+    store.write(result.fact.withColumn("hire_year", F.year("hire_datetime")), HIRES.stored_table,
+                partition_by=["hire_year"])
+    return store.read(HIRES.stored_table).select(*FACT_COLUMNS)
