@@ -13,7 +13,7 @@ from rosterspark.operators.constraints import (
     referencing_counts,
 )
 from rosterspark.operators.conform import dimension_source
-from rosterspark.plans.merges import _reasoned_dimension
+from rosterspark.plans.merges import reasoned_dimension
 from rosterspark.sources.tables import read_table
 
 
@@ -58,7 +58,7 @@ def restricted_delete_violations(spark: SparkSession, data_dir: str, as_of=DEFAU
     for feed in DIMENSION_FEEDS:
         dim = read_table(spark, data_dir, feed.stored_table) \
             .select(F.col(feed.stored_key).alias("id"), F.col(feed.stored_label).alias("label"))
-        proposed = dimension_source(_reasoned_dimension(spark, data_dir, feed, as_of)).select("id")
+        proposed = dimension_source(reasoned_dimension(spark, data_dir, feed, as_of)).select("id")
         removed = dim.join(proposed, "id", "left_anti")
         fk = "id_department" if feed.name == "departments" else "id_job"
         parts.append(removed.join(referencing_counts(fact, fk), "id")

@@ -59,6 +59,7 @@ class EmptyStagingError(RuntimeError):
 
 
 def stored(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """The stored table a feed merges into."""
     return read_table(spark, data_dir, feed.stored_table)
 
 
@@ -68,7 +69,8 @@ def _reasoned_hires(spark, data_dir, as_of, departments=None, jobs=None) -> Data
     return with_hire_reason(typed_hires(staging(spark, data_dir, HIRES, as_of)), departments, jobs)
 
 
-def _reasoned_dimension(spark, data_dir, feed: Feed, as_of=DEFAULT_AS_OF) -> DataFrame:
+def reasoned_dimension(spark, data_dir, feed: Feed, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Staged rows of a dimension feed with their quarantine reason (or NULL)."""
     return with_dimension_reason(staging(spark, data_dir, feed, as_of), feed)
 
 
@@ -135,13 +137,13 @@ def staged_id_collisions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
 
 def dimension_quarantine(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Staged department and job rows the merges skip, with the reason."""
-    return _by_feed(lambda f: _reasoned_dimension(spark, data_dir, f, as_of)
+    return _by_feed(lambda f: reasoned_dimension(spark, data_dir, f, as_of)
                     .where(F.col("reason").isNotNull()).select("id", "label", "reason"))
 
 
 def dimension_merge_source(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Distinct typed (id, label) rows entering each dimension merge."""
-    return _by_feed(lambda f: dimension_source(_reasoned_dimension(spark, data_dir, f, as_of)))
+    return _by_feed(lambda f: dimension_source(reasoned_dimension(spark, data_dir, f, as_of)))
 
 
 def empty_staging_guard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -157,7 +159,7 @@ def empty_staging_guard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def _dimension_actions(spark, data_dir, feed: Feed, as_of=DEFAULT_AS_OF) -> DataFrame:
-    source = dimension_source(_reasoned_dimension(spark, data_dir, feed, as_of))
+    source = dimension_source(reasoned_dimension(spark, data_dir, feed, as_of))
     return dimension_actions(source, stored(spark, data_dir, feed), feed)
 
 
@@ -207,7 +209,7 @@ def dimension_stats(spark: SparkSession, data_dir: str, feed: Feed, as_of=DEFAUL
         F.count_if(action == INSERT).alias("inserted"),
         F.count_if(action == UPDATE).alias("changed"),
         F.count_if(action == UNCHANGED).alias("unchanged"))
-    reasoned = _reasoned_dimension(spark, data_dir, feed, as_of)
+    reasoned = reasoned_dimension(spark, data_dir, feed, as_of)
     per_row = reasoned.agg(F.count(F.lit(1)).alias("total_processed"),
                            F.count_if(F.col("reason").isNotNull()).alias("quarantined"))
     staged_ids = reasoned.select(F.col("id_value").alias("id")).where(F.col("id").isNotNull()).distinct()
