@@ -27,21 +27,20 @@ from pyspark.sql import functions as F
 
 from rosterspark.functions import ntz_literal
 from rosterspark.model import DEFAULT_AS_OF, DEFAULT_YEAR, DEPARTMENTS, FACT_COLUMNS, HIRES, JOBS, LINE_SCHEMA
+from rosterspark.operators.aggregates import report_order
 from rosterspark.operators.lines import DELIVERY_KEY, distinct_lines, readable, with_fields
 from rosterspark.operators.merge import latest_versions
 from rosterspark.operators.validation import with_error
 from rosterspark.plans.loads import rejects
-from rosterspark.plans.reports import hired_by_quarter_of
 from rosterspark.plans.replay import valid_rows_of_checked
-from rosterspark.operators.aggregates import report_order
+from rosterspark.plans.reports import hired_by_quarter_of
 from rosterspark.session import state_dir
-from rosterspark.streaming.fact_state import FactState
 from rosterspark.sources.snapshots import SnapshotStore, write_batch_output
 from rosterspark.sources.tables import read_table, table_path
+from rosterspark.streaming.fact_state import APPLIED, FactState
 
 REPORT_TABLE = "report_hired_by_quarter"
 INITIAL_REPORT_TABLE = "report_hired_by_quarter_initial"
-_APPLIED = ["applied_delivered_at", "applied_file_name"]
 
 
 def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -66,9 +65,9 @@ def merge_versions(state: DataFrame, latest: DataFrame, as_of=DEFAULT_AS_OF) ->
     """New fact state: a version replaces a row only when it comes from a
     later delivery (rows of the starting fact have no delivery and always
     yield); new employees are inserted at ``as_of``."""
-    old = state.select(*FACT_COLUMNS, *_APPLIED, F.lit(True).alias("_old"))
+    old = state.select(*FACT_COLUMNS, *APPLIED, F.lit(True).alias("_old"))
     new = latest.select("id_employee", *[F.col(c).alias("new_" + c) for c in FACT_COLUMNS[1:5]],
-                        *[F.col(c).alias("new_" + c) for c in _APPLIED])
+                        *[F.col(c).alias("new_" + c) for c in APPLIED])
     joined = old.join(new, "id_employee", "full_outer")
     old_order = F.struct(F.col("applied_delivered_at"), F.col("applied_file_name"))
     new_order = F.struct(F.col("new_applied_delivered_at"), F.col("new_applied_file_name"))
@@ -84,7 +83,7 @@ def merge_versions(state: DataFrame, latest: DataFrame, as_of=DEFAULT_AS_OF) ->
         F.when(inserted, ntz_literal(as_of)).otherwise(F.col("created_timestamp")).alias("created_timestamp"),
         F.when(inserted, F.lit(None).cast("timestamp_ntz")).otherwise(F.col("updated_timestamp"))
          .alias("updated_timestamp"),
-        *[pick(c) for c in _APPLIED])
+        *[pick(c) for c in APPLIED])
 
 
 def report_delta(state: DataFrame, merged: DataFrame, departments: DataFrame, jobs: DataFrame,
