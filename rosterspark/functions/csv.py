@@ -31,6 +31,12 @@ def _unquote(token: Column) -> Column:
 
 
 def split_csv_line(line: Column) -> Column:
-    """array<string> of the line's fields; [] for an empty line."""
+    """array<string> of the line's fields; [] for an empty line.
+
+    Most lines hold no double quote; for them a plain split on commas gives
+    the same fields, so only quoted lines pay for the pattern and unquoting.
+    """
     tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
-    return F.when(line == "", F.array().cast("array<string>")).otherwise(F.transform(tokens, _unquote))
+    return (F.when(line == "", F.array().cast("array<string>"))
+             .when(F.instr(line, '"') == 0, F.split(line, ",", -1))
+             .otherwise(F.transform(tokens, _unquote)))
