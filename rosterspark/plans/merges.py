@@ -400,3 +400,14 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+
+def quarantine_reason_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Staged rows the merges skip, counted per feed and reason: a data-quality
+    measure to follow from load to load.  Counts are aggregated map-side."""
+    hires = (_reasoned_hires(spark, data_dir, as_of).where(F.col("reason").isNotNull())
+             .groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(HIRES.name).alias("feed"), "reason", "rows"))
+    dims = _by_feed(lambda f: reasoned_dimension(spark, data_dir, f, as_of).where(F.col("reason").isNotNull())
+                    .groupBy("reason").agg(F.count(F.lit(1)).alias("rows")))
+    return dims.unionByName(hires)

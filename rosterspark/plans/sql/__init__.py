@@ -407,6 +407,12 @@ QUERIES["table_row_counts"] = "\nUNION ALL\n".join(
     f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))::BIGINT AS distinct_rows"
     for t in ("department_lines", "job_lines", "hire_lines", "dim_departments", "dim_jobs", "fact_hired_employees"))
 
+QUERIES["quarantine_reason_counts"] = (
+    "WITH " + HIRE_REASONED + "," + DEP_REASONED + "," + JOB_REASONED + """
+SELECT 'departments' AS feed, reason, count(*)::BIGINT AS rows FROM dep_reasoned WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL SELECT 'jobs', reason, count(*)::BIGINT FROM job_reasoned WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL SELECT 'hires', reason, count(*)::BIGINT FROM hire_reasoned WHERE reason IS NOT NULL GROUP BY reason""")
+
 # -- stored-table checks
 QUERIES["primary_key_violations"] = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, {k} AS key_value, count(*)::BIGINT AS rows FROM {t} GROUP BY {k} "

@@ -105,3 +105,11 @@ def test_dimension_stats_laws(spark, small_dir):
         assert row.updated >= row.inserted
     acts = merges.department_merge_actions(spark, small_dir).groupBy("action").count().collect()
     assert {r.action for r in acts} <= {"insert", "update", "unchanged", "retain"}
+
+
+def test_quarantine_reason_counts_add_up(spark, small_dir):
+    counts = {(r.feed, r.reason): r.rows for r in merges.quarantine_reason_counts(spark, small_dir).collect()}
+    hires = sum(v for (feed, _), v in counts.items() if feed == "hires")
+    assert hires == merges.hire_quarantine(spark, small_dir).count()
+    dims = sum(v for (feed, _), v in counts.items() if feed != "hires")
+    assert dims == merges.dimension_quarantine(spark, small_dir).count()
