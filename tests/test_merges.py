@@ -113,3 +113,12 @@ def test_quarantine_reason_counts_add_up(spark, small_dir):
     assert hires == merges.hire_quarantine(spark, small_dir).count()
     dims = sum(v for (feed, _), v in counts.items() if feed != "hires")
     assert dims == merges.dimension_quarantine(spark, small_dir).count()
+
+
+def test_empty_dimension_staging_changes_nothing(spark, tmp_dir):
+    stored_rows = [dim_row(1, "Sales"), dim_row(2, "Ops", updated="2021-01-01 00:00:00")]
+    write_tables(spark, tmp_dir, department_lines=delivery("d.txt", ["3,Refused"]), dim_departments=stored_rows)
+    refreshed = sorted(tuple(r) for r in merges.refresh_departments(spark, tmp_dir).collect())
+    assert refreshed == sorted(stored_rows)
+    stats = merges.dimension_merge_stats(spark, tmp_dir).where("feed = 'departments'").first()
+    assert (stats.initial_count, stats.final_count, stats.total_processed, stats.inserted, stats.updated) == (2, 2, 0, 0, 0)
