@@ -98,3 +98,18 @@ def write_batch_output(df: DataFrame, path: str) -> None:
     if fs.exists(marker):
         return
     df.write.mode("overwrite").parquet(path)
+
+
+def completed_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids whose ``batch_id=N`` output folder under ``folder`` is complete."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    found = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)

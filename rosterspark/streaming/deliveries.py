@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rosterspark.functions import ntz_literal
 from rosterspark.model import DEFAULT_AS_OF, DEFAULT_YEAR, DEPARTMENTS, FACT_COLUMNS, HIRES, JOBS, LINE_SCHEMA
@@ -35,12 +36,14 @@ from rosterspark.plans.loads import rejects
 from rosterspark.plans.replay import valid_rows_of_checked
 from rosterspark.plans.reports import hired_by_quarter_of
 from rosterspark.session import state_dir
-from rosterspark.sources.snapshots import SnapshotStore, write_batch_output
+from rosterspark.sources.snapshots import SnapshotStore, completed_batches, write_batch_output
 from rosterspark.sources.tables import read_table, table_path
 from rosterspark.streaming.fact_state import APPLIED, FactState
 
 REPORT_TABLE = "report_hired_by_quarter"
 INITIAL_REPORT_TABLE = "report_hired_by_quarter_initial"
+REPORT_SCHEMA = T.StructType([T.StructField("department", T.StringType()), T.StructField("job", T.StringType())]
+                             + [T.StructField(f"q{q}", T.LongType()) for q in range(1, 5)])
 
 
 def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -141,12 +144,22 @@ def run_delivery_stream(spark: SparkSession, lines_path: str, folder: str, initi
         store.write(hired_by_quarter_of(state.current(), departments, jobs, year), INITIAL_REPORT_TABLE)
     side = os.path.join(folder, "side")
     deltas_dir = f"{side}/report_deltas"
+    reports_dir = f"{side}/reports"
 
     def publish_report(batch_id: int) -> None:
-        """Initial report plus the deltas of every batch so far; each batch's
-        delta is written once, so the sum stays exact under re-runs."""
-        deltas = spark.read.parquet(deltas_dir).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        store.write(apply_report_delta(store.read(INITIAL_REPORT_TABLE), deltas), REPORT_TABLE)
+        """Publish the report after this batch: the last report published
+        before it plus the deltas since, so the work per batch does not grow
+        with the number of batches.  Reports and deltas are written once per
+        batch id, so a re-run batch publishes the same report."""
+        earlier = [b for b in completed_batches(spark, reports_dir) if b < batch_id]
+        start = earlier[-1] if earlier else -1
+        report = (spark.read.schema(REPORT_SCHEMA).parquet(f"{reports_dir}/batch_id={start}") if earlier
+                  else store.read(INITIAL_REPORT_TABLE, REPORT_SCHEMA))
+        deltas = [f"{deltas_dir}/batch_id={b}" for b in completed_batches(spark, deltas_dir) if start < b <= batch_id]
+        if deltas:
+            report = apply_report_delta(report, spark.read.schema(REPORT_SCHEMA).parquet(*deltas))
+        write_batch_output(report, f"{reports_dir}/batch_id={batch_id}")
+        store.write(spark.read.schema(REPORT_SCHEMA).parquet(f"{reports_dir}/batch_id={batch_id}"), REPORT_TABLE)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         state.maybe_compact(batch_id)
@@ -199,7 +212,7 @@ def _read_side(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def _result(spark: SparkSession, store: SnapshotStore, state: FactState, side: str) -> StreamResult:
     fact = state.current().select(*FACT_COLUMNS)
     table = REPORT_TABLE if store.latest(REPORT_TABLE) is not None else INITIAL_REPORT_TABLE
-    report = store.read(table).orderBy(*report_order("department", "job"))
+    report = store.read(table, REPORT_SCHEMA).orderBy(*report_order("department", "job"))
     rej = _read_side(spark, f"{side}/rejects",
                      "file_name string, delivered_at timestamp, line_no bigint, data array<string>, error string")
     counts = _read_side(spark, f"{side}/merge_counts",
