@@ -100,16 +100,29 @@ def write_batch_output(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def completed_batches(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids whose ``batch_id=N`` output folder under ``folder`` is complete."""
+def completed_batches(spark: SparkSession, folder: str, after: int | None = None,
+                      before: int | None = None, latest_only: bool = False) -> list[int]:
+    """Batch ids in (``after``, ``before``) whose ``batch_id=N`` folder under
+    ``folder`` is complete.  Only ids in range are checked for their marker
+    (newest first with ``latest_only``, stopping at the first complete one),
+    so the cost follows the range, not the age of the stream."""
     jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(folder)
+    path = jvm.org.apache.hadoop.fs.Path
+    base = path(folder)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(base):
         return []
-    found = []
+    ids = []
     for status in fs.listStatus(base):
         name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
+        if name.startswith("batch_id="):
+            b = int(name.split("=", 1)[1])
+            if (after is None or b > after) and (before is None or b < before):
+                ids.append(b)
+    found = []
+    for b in sorted(ids, reverse=latest_only):
+        if fs.exists(path(f"{folder}/batch_id={b}/_SUCCESS")):
+            found.append(b)
+            if latest_only:
+                break
     return sorted(found)

@@ -151,11 +151,12 @@ def run_delivery_stream(spark: SparkSession, lines_path: str, folder: str, initi
         before it plus the deltas since, so the work per batch does not grow
         with the number of batches.  Reports and deltas are written once per
         batch id, so a re-run batch publishes the same report."""
-        earlier = [b for b in completed_batches(spark, reports_dir) if b < batch_id]
+        earlier = completed_batches(spark, reports_dir, before=batch_id, latest_only=True)
         start = earlier[-1] if earlier else -1
         report = (spark.read.schema(REPORT_SCHEMA).parquet(f"{reports_dir}/batch_id={start}") if earlier
                   else store.read(INITIAL_REPORT_TABLE, REPORT_SCHEMA))
-        deltas = [f"{deltas_dir}/batch_id={b}" for b in completed_batches(spark, deltas_dir) if start < b <= batch_id]
+        deltas = [f"{deltas_dir}/batch_id={b}"
+                  for b in completed_batches(spark, deltas_dir, after=start, before=batch_id + 1)]
         if deltas:
             report = apply_report_delta(report, spark.read.schema(REPORT_SCHEMA).parquet(*deltas))
         write_batch_output(report, f"{reports_dir}/batch_id={batch_id}")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterspark.model import FACT_COLUMNS, FACT_SCHEMA
-from rosterspark.sources.snapshots import SnapshotStore, write_batch_output
+from rosterspark.sources.snapshots import SnapshotStore, completed_batches, write_batch_output
 
 APPLIED = ["applied_delivered_at", "applied_file_name"]
 STATE_COLUMNS = FACT_COLUMNS + APPLIED
@@ -85,14 +85,13 @@ class FactState:
         return self.store.read(MARKER_TABLE).first().compacted_through
 
     def _changes(self, after: int, before: int | None) -> DataFrame | None:
-        try:
-            changes = self.spark.read.parquet(self.changes_dir)
-        except Exception:  # no batch has written a change yet
+        """Change rows of the complete batches in (after, before), read by
+        explicit folder so older, compacted batches are never listed."""
+        batches = completed_batches(self.spark, self.changes_dir, after=after, before=before)
+        if not batches:
             return None
-        keep = F.col("batch_id") > after
-        if before is not None:
-            keep = keep & (F.col("batch_id") < before)
-        return changes.where(keep).select("bucket", *STATE_COLUMNS)
+        paths = [f"{self.changes_dir}/batch_id={b}" for b in batches]
+        return self.spark.read.schema(STATE_SCHEMA).parquet(*paths).select("bucket", *STATE_COLUMNS)
 
     def _rows(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
         base = self.store.read(BASE_TABLE, STATE_SCHEMA).select("bucket", *STATE_COLUMNS)
