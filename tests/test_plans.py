@@ -46,3 +46,19 @@ def test_dimensions_are_broadcast_in_reports(spark, small_dir):
     text = plan(reports.hired_by_quarter(spark, small_dir))
     assert "BroadcastHashJoin Inner" in text
     assert "SortMergeJoin" not in text
+
+
+def test_line_checks_stay_above_the_spreading_repartition(spark, small_dir):
+    from rosterspark.model import HIRES
+    text = plan(loads.staging(spark, small_dir, HIRES))
+    scan = [line for line in text.splitlines() if line.startswith("DataFilters") or "DataFilters:" in line]
+    assert "RoundRobinPartitioning" in text
+    assert all("regexp" not in line and "size(" not in line for line in scan)
+
+
+def test_spread_adds_no_shuffle_to_large_scans(spark, tmp_dir):
+    from rosterspark.sources.tables import spread
+    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
+    assert spread(many).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism * 2
+    one = spark.range(0, 1000, numPartitions=1)
+    assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
