@@ -77,8 +77,10 @@ def fact_as_of_delivery(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOF
                         as_of=DEFAULT_AS_OF) -> DataFrame:
     """The stored fact after the hire deliveries received before ``cutoff``
     (UTC), applied in order against the stored dimensions."""
+    # An instant built from epoch microseconds is zone-independent and folds
+    # to a constant, so the comparison reaches the Parquet scan.
     lines = read_lines(spark, data_dir, HIRES.name) \
-        .where(F.unix_micros("delivered_at") < F.lit(utc_micros(cutoff)))
+        .where(F.col("delivered_at") < F.timestamp_micros(F.lit(utc_micros(cutoff))))
     return replay(lines, read_table(spark, data_dir, HIRES.stored_table),
                   read_table(spark, data_dir, DEPARTMENTS.stored_table),
                   read_table(spark, data_dir, JOBS.stored_table), as_of)
