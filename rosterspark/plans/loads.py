@@ -145,13 +145,18 @@ def run_load(spark: SparkSession, data_dir: str, feed: Feed, store: SnapshotStor
              as_of=DEFAULT_AS_OF) -> LoadResult:
     """Load one feed: write staging, rejects, summary and progress snapshots.
 
+    The summary snapshot also records ``rows_replaced``, the row count of the
+    staging snapshot this load replaces.
+
     The checked lines feed four writes, so they are persisted once.  Each
     write is a new snapshot version, so a stop midway leaves the previous
     staging visible and a re-run writes the same rows again.
     """
+    table = f"stg_{feed.name}"
+    replaced = store.read(table).count() if store.latest(table) is not None else 0
     checked = checked_lines(spark, data_dir, feed, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        summary_df = load_summary(checked, feed)
+        summary_df = load_summary(checked, feed).withColumn("rows_replaced", F.lit(replaced).cast("bigint"))
         store.write(last_line_per_id(checked, feed), f"stg_{feed.name}")
         store.write(rejects(checked), f"rejects_{feed.name}")
         store.write(summary_df, f"load_summary_{feed.name}")

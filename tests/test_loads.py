@@ -112,6 +112,7 @@ def test_run_load_writes_snapshots_and_rerun_is_identical(spark, tmp_dir):
     assert store.versions("stg_hires") == [1, 2]
     assert second.rejects.count() == 1
     assert second.summary.first().total_processed == 2
+    assert second.summary.first().rows_replaced == len(first)
 
 
 def test_snapshot_store_keeps_old_version_until_new_is_complete(spark, tmp_dir):
