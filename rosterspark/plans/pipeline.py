@@ -118,7 +118,8 @@ def interrupted_load_state(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
     merged = merged_fact(hire_actions(valid_hires(with_hire_reason(typed_hires(staged), deps, jobs)), stored),
                          as_of)
     counts = {
-        ("stg_hired_employees", "previous"): staged.limit(0).agg(
+        # A first load has no earlier staging snapshot: it is empty.
+        ("stg_hired_employees", "previous"): staged.where(F.lit(False)).agg(
             F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids")),
         ("stg_hired_employees", "new"): staged.agg(F.count(F.lit(1)).alias("rows"),
                                                    F.count_distinct("id").alias("ids")),
