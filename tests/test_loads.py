@@ -158,3 +158,16 @@ def test_progress_batches_span_several_blocks(spark):
     assert (stats["max(batch)"], stats["sum(rows_in_batch)"], stats["max(processed)"]) == (8194, n, n)
     assert progress.where("batch = 8194").first().message == f"Processed {n} rows (final batch)"
     assert progress.where("batch = 4097").first().rows_in_batch == 1000
+
+
+def test_corrections_and_superseded_lines(spark, tmp_dir):
+    from rosterspark.plans import audits
+    later = T0 + dt.timedelta(days=30)
+    rows = (delivery("a.csv", [hire_line(1, "Ann"), hire_line("001", "Ann"), hire_line(2, "Bo")])
+            + delivery("b.csv", [hire_line(1, "Ann B"), hire_line("001", "Ann"), hire_line(2, "Bo")], at=later))
+    write_tables(spark, tmp_dir, hire_lines=rows)
+    corrections = {r.id: (r.deliveries, r.versions) for r in audits.hire_corrections(spark, tmp_dir).collect()}
+    # '1' changed its name later; '001' and '2' were sent again unchanged.
+    assert corrections == {"1": (2, 2)}
+    superseded = {(r.id, r.file_name, r.kept_file_name) for r in loads.superseded_hire_lines(spark, tmp_dir).collect()}
+    assert superseded == {("1", "a.csv", "b.csv"), ("001", "a.csv", "b.csv"), ("2", "a.csv", "b.csv")}
