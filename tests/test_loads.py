@@ -171,3 +171,17 @@ def test_corrections_and_superseded_lines(spark, tmp_dir):
     assert corrections == {"1": (2, 2)}
     superseded = {(r.id, r.file_name, r.kept_file_name) for r in loads.superseded_hire_lines(spark, tmp_dir).collect()}
     assert superseded == {("1", "a.csv", "b.csv"), ("001", "a.csv", "b.csv"), ("2", "a.csv", "b.csv")}
+
+
+def test_delivery_audit_and_reject_counts(spark, tmp_dir):
+    rows = (delivery("ok.csv", [hire_line(1), hire_line(1), "bad", "2,Bo,soon,1,1"])
+            + delivery("no.txt", [hire_line(3), "x"]))
+    rows.append(rows[0])  # a line captured twice
+    write_tables(spark, tmp_dir, hire_lines=rows)
+    audit = {r.file_name: (r.refused, r.lines, r.accepted, r.rejected, r.ids)
+             for r in loads.delivery_load_audit(spark, tmp_dir).collect() if r.feed == "hires"}
+    assert audit == {"ok.csv": (False, 4, 2, 2, 1), "no.txt": (True, 2, 0, 0, 0)}
+    counts = {(r.file_name, r.error): r.rejected for r in loads.reject_reason_counts(spark, tmp_dir).collect()
+              if r.feed == "hires"}
+    assert counts == {("ok.csv", "Invalid number of columns"): 1, ("ok.csv", "Invalid datetime format"): 1}
+    assert sum(counts.values()) == summary(spark, tmp_dir, HIRES)["total_rejected"]
