@@ -142,3 +142,11 @@ def approx_distinct_names_by_department(spark: SparkSession, data_dir: str, rsd:
         F.count(F.lit(1)).alias("hires"))
     return counts.join(_dep_labels(deps), "id_department") \
                  .select(F.col("id_department").alias("id"), "department", "distinct_names", "hires")
+
+
+def hires_per_job_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hires per job and calendar year over all years (known jobs only), the
+    job-side counterpart of hires_per_department_year."""
+    fact, _, jobs = _tables(spark, data_dir)
+    counts = fact.groupBy("id_job", F.year("hire_datetime").alias("year")).agg(F.count(F.lit(1)).alias("hired"))
+    return counts.join(_job_labels(jobs), "id_job").select(F.col("id_job").alias("id"), "job", "year", "hired")

@@ -498,6 +498,11 @@ SELECT row_number() OVER (ORDER BY hired DESC, id)::BIGINT AS line_no,
        to_json({'id': id, 'department': department, 'hired': hired}) AS json
 FROM dept_counts WHERE hired > (SELECT avg(hired) FROM dept_counts)"""
 
+QUERIES["hires_per_job_year"] = """
+SELECT j.id_job AS id, j.job, year(f.hire_datetime)::INTEGER AS year, count(*)::BIGINT AS hired
+FROM fact_hired_employees f JOIN dim_jobs j ON f.id_job = j.id_job
+GROUP BY j.id_job, j.job, year(f.hire_datetime)"""
+
 # -- replays
 QUERIES["fact_as_of_delivery"] = ("WITH " + replay(f"delivered_at < {CUTOFF_UTC}") +
                                   "\nSELECT * FROM replayed")
