@@ -141,7 +141,7 @@ def run_delivery_stream(spark: SparkSession, lines_path: str, folder: str, initi
     state = FactState(spark, folder, compact_every)
     state.initialise(initial_fact)
     if store.latest(INITIAL_REPORT_TABLE) is None:
-        store.write(hired_by_quarter_of(state.current(), departments, jobs, year), INITIAL_REPORT_TABLE)
+        store.write(hired_by_quarter_of(initial_fact, departments, jobs, year), INITIAL_REPORT_TABLE)
     side = os.path.join(folder, "side")
     deltas_dir = f"{side}/report_deltas"
     reports_dir = f"{side}/reports"
@@ -163,6 +163,7 @@ def run_delivery_stream(spark: SparkSession, lines_path: str, folder: str, initi
         store.write(spark.read.schema(REPORT_SCHEMA).parquet(f"{reports_dir}/batch_id={batch_id}"), REPORT_TABLE)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        state.refresh_marker()
         state.maybe_compact(batch_id)
         checked = with_error(with_fields(readable(batch)), HIRES, as_of).persist(StorageLevel.MEMORY_AND_DISK)
         valid = None

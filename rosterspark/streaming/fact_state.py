@@ -72,6 +72,7 @@ class FactState:
         self.store = SnapshotStore(spark, os.path.join(folder, "tables"))
         self.changes_dir = os.path.join(folder, "fact_changes")
         self.compact_every = compact_every
+        self._marker: int | None = None
 
     def initialise(self, initial_fact: DataFrame) -> None:
         if self.store.latest(BASE_TABLE) is not None:
@@ -80,9 +81,16 @@ class FactState:
                                    F.lit(None).cast("string").alias(APPLIED[1]))
         self.store.write(_by_bucket(base), BASE_TABLE, partition_by=["bucket"])
         self.store.write(self.spark.createDataFrame([(-1,)], "compacted_through bigint"), MARKER_TABLE)
+        self._marker = -1
+
+    def refresh_marker(self) -> None:
+        """Forget the cached compaction marker (call at the start of a batch)."""
+        self._marker = None
 
     def _compacted_through(self) -> int:
-        return self.store.read(MARKER_TABLE).first().compacted_through
+        if self._marker is None:
+            self._marker = self.store.read(MARKER_TABLE).first().compacted_through
+        return self._marker
 
     def _changes(self, after: int, before: int | None) -> DataFrame | None:
         """Change rows of the complete batches in (after, before), read by
@@ -126,3 +134,4 @@ class FactState:
             return
         self.store.write(_by_bucket(self.current(before=batch_id)), BASE_TABLE, partition_by=["bucket"])
         self.store.write(self.spark.createDataFrame([(through,)], "compacted_through bigint"), MARKER_TABLE)
+        self._marker = through
