@@ -198,25 +198,34 @@ def matched_dimension_keys(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
     return _by_feed(lambda f: _matched_keys(spark, data_dir, f, as_of))
 
 
-def dimension_stats(spark: SparkSession, data_dir: str, feed: Feed, as_of=DEFAULT_AS_OF,
-                    actions: DataFrame | None = None) -> DataFrame:
-    """One row of counts for one dimension refresh."""
-    actions = actions if actions is not None else _dimension_actions(spark, data_dir, feed, as_of)
+DIMENSION_STAT_NAMES = ["initial_count", "final_count", "total_processed", "inserted", "updated", "changed",
+                        "unchanged", "quarantined"]
+
+
+def dimension_counts(actions: DataFrame, reasoned: DataFrame, new_dim: DataFrame, feed: Feed) -> DataFrame:
+    """One row of counts for a dimension refresh, from its merge actions, its
+    checked staging and the dimension after the merge.  ``updated`` counts
+    the merged rows whose id was staged (inserted and unchanged ones too)."""
     action = F.col("action")
     per_action = actions.agg(
         F.count_if(action != INSERT).alias("initial_count"),
-        F.count(F.lit(1)).alias("final_count"),
         F.count_if(action == INSERT).alias("inserted"),
         F.count_if(action == UPDATE).alias("changed"),
         F.count_if(action == UNCHANGED).alias("unchanged"))
-    reasoned = reasoned_dimension(spark, data_dir, feed, as_of)
+    final = new_dim.agg(F.count(F.lit(1)).alias("final_count"))
     per_row = reasoned.agg(F.count(F.lit(1)).alias("total_processed"),
                            F.count_if(F.col("reason").isNotNull()).alias("quarantined"))
-    staged_ids = reasoned.select(F.col("id_value").alias("id")).where(F.col("id").isNotNull()).distinct()
-    updated = actions.join(staged_ids, "id", "left_semi").agg(F.count(F.lit(1)).alias("updated"))
-    names = ["initial_count", "final_count", "total_processed", "inserted", "updated", "changed",
-             "unchanged", "quarantined"]
-    return pivot_metrics([per_action, per_row, updated], names)
+    staged_ids = reasoned.select(F.col("id_value").alias(feed.stored_key)) \
+                         .where(F.col(feed.stored_key).isNotNull()).distinct()
+    updated = new_dim.join(staged_ids, feed.stored_key, "left_semi").agg(F.count(F.lit(1)).alias("updated"))
+    return pivot_metrics([per_action, final, per_row, updated], DIMENSION_STAT_NAMES)
+
+
+def dimension_stats(spark: SparkSession, data_dir: str, feed: Feed, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One row of counts for one dimension refresh (lazy, nothing written)."""
+    reasoned = reasoned_dimension(spark, data_dir, feed, as_of)
+    actions = dimension_actions(dimension_source(reasoned), stored(spark, data_dir, feed), feed)
+    return dimension_counts(actions, reasoned, merged_dimension(actions, feed, as_of), feed)
 
 
 def dimension_merge_stats(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -307,22 +316,7 @@ def run_dimension_refresh(spark: SparkSession, feed: Feed, staged: DataFrame, cu
         actions = dimension_actions(dimension_source(reasoned), current, feed)
         store.write(merged_dimension(actions, feed, as_of), feed.stored_table)
         new_dim = store.read(feed.stored_table, TABLE_SCHEMAS[feed.stored_table])
-        action = F.col("action")
-        per_action = actions.agg(
-            F.count_if(action != INSERT).alias("initial_count"),
-            F.count_if(action == INSERT).alias("inserted"),
-            F.count_if(action == UPDATE).alias("changed"),
-            F.count_if(action == UNCHANGED).alias("unchanged"))
-        final = new_dim.agg(F.count(F.lit(1)).alias("final_count"))
-        per_row = reasoned.agg(F.count(F.lit(1)).alias("total_processed"),
-                               F.count_if(F.col("reason").isNotNull()).alias("quarantined"))
-        staged_ids = reasoned.select(F.col("id_value").alias(feed.stored_key)) \
-                             .where(F.col(feed.stored_key).isNotNull()).distinct()
-        updated = new_dim.join(staged_ids, feed.stored_key, "left_semi") \
-                         .agg(F.count(F.lit(1)).alias("updated"))
-        names = ["initial_count", "final_count", "total_processed", "inserted", "updated", "changed",
-                 "unchanged", "quarantined"]
-        store.write(pivot_metrics([per_action, final, per_row, updated], names), f"merge_stats_{feed.name}")
+        store.write(dimension_counts(actions, reasoned, new_dim, feed), f"merge_stats_{feed.name}")
     finally:
         reasoned.unpersist()
     return RefreshResult(new_dim, store.read(f"merge_stats_{feed.name}"),
