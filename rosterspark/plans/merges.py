@@ -271,23 +271,25 @@ def stale_fact_rows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
     return fact.join(bad, "id_employee").select("id_employee", "reason", "id_department", "id_job")
 
 
-def fact_stats(actions: DataFrame, reasoned: DataFrame) -> DataFrame:
-    """One row of counts for the fact refresh."""
-    action = F.col("action")
-    per_action = actions.agg(F.count_if(action != INSERT).alias("initial_count"),
-                             F.count(F.lit(1)).alias("final_count"))
+FACT_STAT_NAMES = ["initial_count", "final_count", "total_processed", "valid_records", "invalid_records"]
+
+
+def fact_counts(current: DataFrame, new_fact: DataFrame, reasoned: DataFrame) -> DataFrame:
+    """One row of counts for the fact refresh, from the fact before and after
+    and the checked staging."""
+    initial = current.agg(F.count(F.lit(1)).alias("initial_count"))
+    final = new_fact.agg(F.count(F.lit(1)).alias("final_count"))
     per_row = reasoned.agg(F.count(F.lit(1)).alias("total_processed"),
                            F.count_if(F.col("reason").isNull()).alias("valid_records"),
                            F.count_if(F.col("reason").isNotNull()).alias("invalid_records"))
-    names = ["initial_count", "final_count", "total_processed", "valid_records", "invalid_records"]
-    return pivot_metrics([per_action, per_row], names)
+    return pivot_metrics([initial, final, per_row], FACT_STAT_NAMES)
 
 
 def fact_merge_stats(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Counts of the fact refresh against the stored tables."""
     reasoned = _reasoned_hires(spark, data_dir, as_of)
-    actions = hire_actions(valid_hires(reasoned), stored(spark, data_dir, HIRES))
-    return fact_stats(actions, reasoned)
+    fact = stored(spark, data_dir, HIRES)
+    return fact_counts(fact, merged_fact(hire_actions(valid_hires(reasoned), fact), as_of), reasoned)
 
 
 # ---------------------------------------------------------------------------
@@ -342,13 +344,7 @@ def run_fact_refresh(spark: SparkSession, staged: DataFrame, departments: DataFr
         new_fact = merged_fact(actions, as_of).withColumn("hire_year", F.year("hire_datetime"))
         store.write(new_fact, HIRES.stored_table, partition_by=["hire_year"])
         fact = store.read(HIRES.stored_table).select(*[f.name for f in FACT_SCHEMA.fields])
-        initial = current.agg(F.count(F.lit(1)).alias("initial_count"))
-        final = fact.agg(F.count(F.lit(1)).alias("final_count"))
-        per_row = reasoned.agg(F.count(F.lit(1)).alias("total_processed"),
-                               F.count_if(F.col("reason").isNull()).alias("valid_records"),
-                               F.count_if(F.col("reason").isNotNull()).alias("invalid_records"))
-        names = ["initial_count", "final_count", "total_processed", "valid_records", "invalid_records"]
-        store.write(pivot_metrics([initial, final, per_row], names), "merge_stats_hires")
+        store.write(fact_counts(current, fact, reasoned), "merge_stats_hires")
     finally:
         reasoned.unpersist()
     return RefreshResult(fact, store.read("merge_stats_hires"), store.read("quarantine_hires"))
