@@ -98,6 +98,7 @@ def load_summary(checked: DataFrame, feed: Feed, batch_size: int = BATCH_SIZE) -
         "staged", outcome.alias("outcome"))
 
 
+# Progress batches generated per block before the blocks are spread over tasks.
 BATCHES_PER_BLOCK = 4096
 
 
