@@ -154,7 +154,7 @@ def identify_language(df: DataFrame, model: LanguageFilter, keep: list[str], tex
     repeated rows agree and an empty table gives an empty result.
     """
     return map_batches(
-        df.select(*{*keep, text}), keep, "lang_pred string, score double", lambda b: model.predict(b.column(text)))
+        df.select(*dict.fromkeys([*keep, text])), keep, "lang_pred string, score double", lambda b: model.predict(b.column(text)))
 
 
 def training_rows(df: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -154,7 +154,7 @@ def judge_lines(
     empty table gives an empty result.
     """
     results = RESULTS + ", clean_text string" * with_text
-    return map_batches(df.select(*{*keep, text}), keep, results, lambda batch: measure(batch.column(text), rules))
+    return map_batches(df.select(*dict.fromkeys([*keep, text])), keep, results, lambda batch: measure(batch.column(text), rules))
 
 
 def document_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
