@@ -111,6 +111,23 @@ def mix_sources(
         F.least(rounds * F.col("size") + part, repeats * F.col("size")).cast("long").alias("taken"))
 
 
+def mixed_documents(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
+    """The rows of the mix, with the columns of ``df``.
+
+    A document taken more than once is repeated; where the mix takes only part
+    of it, its last copy ends with that part. Documents without words, or of
+    which nothing is taken, are left out. Keys must be unique and not null.
+    """
+    taken = mix_sources(df, key, text, source, **options).where("taken > 0").select(
+        F.col(key).alias("_key"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    copies = df.join(taken, df[key] == F.col("_key")).withColumn(
+        "_before", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_taken") - 1, F.col("_size"))))
+    left = F.col("_taken") - F.col("_before")
+    words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    part = F.array_join(F.slice(words, F.lit(1), left.cast("int")), "")
+    return copies.withColumn(text, F.when(left >= F.col("_size"), F.col(text)).otherwise(part)).select(*df.columns)
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the mix takes from every document."""
     return mix_sources(read(spark, data_dir, "documents"))
