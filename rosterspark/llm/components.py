@@ -27,7 +27,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             root[max(a, b)] = min(a, b)
     stars = [(x, find(x)) for x in root]
     nodes, centres = zip(*[s for s in stars if s[0] != s[1]], strict=True) if any(a != b for a, b in stars) else ((), ())
-    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.binary()), pa.array(centres, pa.binary())], names=["a", "b"])
+    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(centres, pa.int64())], names=["a", "b"])
 
 
 def _lowest(links: DataFrame, towards: str) -> DataFrame:
@@ -45,14 +45,14 @@ def _lowest(links: DataFrame, towards: str) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Lowest node ``b`` reachable from each linked node ``a``, for links between binary ids.
+    """Lowest node ``b`` reachable from each linked node ``a``, for links between numbers.
 
     A component's lowest node itself has no row. Links are contracted within
     their partitions first, then stars are merged across them until nothing
     changes.
     """
     stars = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    stars = written(stars.mapInArrow(_contract, "a binary, b binary"), "components")
+    stars = written(stars.mapInArrow(_contract, "a long, b long"), "components")
     mark = [F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))]
     before = stars.agg(*mark).first()
     while before[0]:

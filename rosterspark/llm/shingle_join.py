@@ -62,8 +62,8 @@ def common_shingles(df: DataFrame, text: str, limit: int) -> tuple[np.ndarray, n
     """Hashes and counts of frequent shingles, at most ``limit``, in order of hash.
 
     They only set the order in which shingles are tried; which pairs are found
-    doesn't depend on them. Each task leaves out what it has seen less than
-    three times among some million shingles.
+    doesn't depend on them. Each task leaves out what it has seen only once
+    among some million shingles.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +73,7 @@ def common_shingles(df: DataFrame, text: str, limit: int) -> tuple[np.ndarray, n
             keys = np.sort(np.concatenate(held))
             first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             n = np.diff(np.append(first, len(keys)))
-            keys, n = keys[first][n > 2], n[n > 2]
+            keys, n = keys[first][n > 1], n[n > 1]
             return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
         for batch in batches:
@@ -172,17 +172,17 @@ def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def verify(pairs: DataFrame, sets: DataFrame, df: DataFrame, text: str) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` that really link."""
-    about = sets.select("id", "size", "sketch")
-    one, two = (about.select(F.col("id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("size", "sketch"))) for x in "ab")
+    """Those of the pairs ``a``, ``b`` of set numbers that really link."""
+    one, two = (sets.select(F.col("number").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("size", "sketch"))) for x in "ab")
     # Sets that link differ in at most (100 - PERCENT) / (100 + PERCENT) of their summed sizes.
     most = (100 - PERCENT) * (F.col("size_a") + F.col("size_b")) / (100 + PERCENT)
     likely = written(
         pairs.join(one, "a").join(two, "b").where(_least_difference("sketch_a", "sketch_b") <= most).select("a", "b"),
         "likely_pairs")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("id"))
-    found = written(_collect_sets(df, text, wanted), "shingle_sets")
-    one, two = (found.select(F.col("id").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab")
+    wanted = written(likely.select(F.explode(F.array("a", "b")).alias("number")).distinct().join(
+        sets.select("number", "id"), "number"), "wanted_sets")
+    found = written(_collect_sets(df, text, wanted).join(wanted, "id").select("number", "set"), "shingle_sets")
+    one, two = (found.select(F.col("number").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab")
     return likely.join(one, "a").join(two, "b").where(_linked("set_a", "set_b")).select("a", "b")
 
 
@@ -190,20 +190,23 @@ def _compatible(small: str, large: str):
     return F.col(small) * 100 >= F.col(large) * PERCENT
 
 
-def _neighbours(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs next to each other among the groups with a shingle, and among the members of a group."""
-    by_token = Window.partitionBy("token").orderBy("size", "group")
-    near = shared.select(
-        F.lag("group").over(by_token).alias("a"), F.col("group").alias("b"), F.lag("size").over(by_token).alias("less"), "size")
-    within = groups.select(F.lag("id").over(Window.partitionBy("group").orderBy("id")).alias("a"), F.col("id").alias("b"))
-    return near.where(_compatible("less", "size")).select("a", "b").union(within.where("a IS NOT NULL")).distinct()
+def _nearest(shared: DataFrame, members: DataFrame) -> DataFrame:
+    """A few pairs that connect most copies: each group with the lowest that shares a shingle, each member with its group's lowest."""
+    lowest = members.groupBy("group").agg(F.min("number").alias("head"))
+    first = F.min(F.struct("group", "size")).over(Window.partitionBy("token"))
+    near = shared.withColumn("first", first).where("first.group != group").select(
+        F.col("first.group").alias("one"), F.col("first.size").alias("one_size"), F.col("group").alias("two"), "size")
+    near = near.where(_compatible("one_size", "size") & _compatible("size", "one_size")).select("one", "two").distinct()
+    heads = near.join(lowest.select(F.col("group").alias("one"), F.col("head").alias("a")), "one").join(
+        lowest.select(F.col("group").alias("two"), F.col("head").alias("b")), "two")
+    within = members.join(lowest, "group").where("head != number").select(F.col("head").alias("a"), F.col("number").alias("b"))
+    return heads.select("a", "b").union(within)
 
 
-def _unconnected(shared: DataFrame, groups: DataFrame, stars: DataFrame) -> DataFrame:
+def _unconnected(shared: DataFrame, members: DataFrame, stars: DataFrame) -> DataFrame:
     """Candidate pairs whose members no verified link connects yet."""
-    members = groups.join(stars.select(F.col("a").alias("id"), F.col("b").alias("centre")), "id", "left").select(
-        "group", "id", F.coalesce("centre", "id").alias("centre"))
-    members = written(members, "group_members")
+    members = written(members.join(stars.select(F.col("a").alias("number"), F.col("b").alias("centre")), "number", "left").select(
+        "group", "number", F.coalesce("centre", "number").alias("centre")), "group_members")
     spans = members.groupBy("group").agg(F.min("centre").alias("low"), F.max("centre").alias("high"))
     known = written(shared.join(spans, "group"), "shared_shingles")
     one, two = (known.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("group", "size", "place", "low", "high"))) for x in "ab")
@@ -215,12 +218,12 @@ def _unconnected(shared: DataFrame, groups: DataFrame, stars: DataFrame) -> Data
         & ~((F.col("low_a") == F.col("high_b")) & (F.col("high_a") == F.col("low_b"))))
     pairs = joined.select("group_a", "group_b").distinct()
     mixed = spans.where("low != high").select(F.col("group").alias("group_a"), F.col("group").alias("group_b"))
-    one, two = (members.select(F.col("group").alias(f"group_{x}"), F.col("id").alias(x), F.col("centre").alias(f"centre_{x}")) for x in "ab")
-    expanded = pairs.union(mixed).join(one, "group_a").join(two, "group_b")
-    return expanded.where((F.col("centre_a") != F.col("centre_b")) & ((F.col("group_a") != F.col("group_b")) | (F.col("a") < F.col("b")))).select("a", "b")
+    one, two = (members.select(F.col("group").alias(f"group_{x}"), F.col("number").alias(x), F.col("centre").alias(f"centre_{x}")) for x in "ab")
+    return pairs.union(mixed).join(one, "group_a").join(two, "group_b").where(
+        (F.col("centre_a") != F.col("centre_b")) & ((F.col("group_a") != F.col("group_b")) | (F.col("a") < F.col("b")))).select("a", "b")
 
 
-def join_documents(df: DataFrame, key: str = "doc_id", text: str = "text", frequent_shingles: int = 500_000) -> DataFrame:
+def join_documents(df: DataFrame, key: str = "doc_id", text: str = "text", frequent_shingles: int = 1_000_000) -> DataFrame:
     """Per row its key, ``n_shingles`` and ``component_id``, the lowest key reachable by links.
 
     A null text or one without words has an empty set, links with nothing and
@@ -228,24 +231,23 @@ def join_documents(df: DataFrame, key: str = "doc_id", text: str = "text", frequ
     link. Other columns play no part and an empty table gives an empty result.
     """
     rows = written(describe(df, key, text, *common_shingles(df, text, frequent_shingles)), "shingled")
-    filled = rows.where("size > 0")
+    # Groups that happen to share a number only bring more candidates.
+    filled = rows.where("size > 0").withColumn("group", F.xxhash64("size", "first_id"))
     sets = written(filled.groupBy("id").agg(
-        F.min("key").alias("lowest"), *(F.first(c).alias(c) for c in ("size", "first_id", "sketch"))), "distinct_sets")
-    heads = sets.groupBy("size", "first_id").agg(F.min("id").alias("group"))
-    groups = written(sets.join(heads, ["size", "first_id"]).select("group", "id"), "set_groups")
-    head_rows = filled.join(heads.select(F.col("group").alias("id")), "id", "left_semi").groupBy("id").agg(
-        F.first("size").alias("size"), F.first("first").alias("first"))
-    postings = head_rows.select(F.col("id").alias("group"), "size", F.posexplode("first").alias("place", "token"))
+        F.min("key").alias("lowest"), *(F.first(c).alias(c) for c in ("size", "group", "sketch"))).withColumn(
+        "number", F.monotonically_increasing_id()), "distinct_sets")
+    members = sets.select("group", "number")
+    heads = filled.groupBy("group", "size", "first_id").agg(F.first("first").alias("first"))
+    postings = heads.select("group", F.col("size").cast("int").alias("size"), F.posexplode("first").alias("place", "token"))
     uses = F.count("*").over(Window.partitionBy("token"))
     shared = written(postings.withColumn("uses", uses).where("uses > 1").drop("uses"), "shared_shingles")
 
-    links = written(verify(_neighbours(shared, groups), sets, df, text), "links")
-    stars = connected_components(links)
-    more = verify(_unconnected(shared, groups, stars), sets, df, text)
+    stars = connected_components(verify(_nearest(shared, members), sets, df, text))
+    more = verify(_unconnected(shared, members, stars), sets, df, text)
     stars = connected_components(stars.union(more))
 
-    labelled = sets.select("id", "lowest").join(stars.withColumnRenamed("a", "id"), "id", "left").select(
-        "id", "lowest", F.coalesce("b", "id").alias("centre"))
+    labelled = sets.select("id", "lowest", "number").join(stars.withColumnRenamed("a", "number"), "number", "left").select(
+        "id", "lowest", F.coalesce("b", "number").alias("centre"))
     lowest = labelled.groupBy("centre").agg(F.min("lowest").alias("component_id"))
     named = written(labelled.join(lowest, "centre").select("id", "component_id"), "named_components")
     return rows.select("key", "size", "id").join(named, "id", "left").select(
