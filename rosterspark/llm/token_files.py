@@ -14,6 +14,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ WIDTHS = [0, *(60 // n for n in COUNTS[1:])]
 MAGIC, MARK = b"S8B1", b"S8B\n"
 _HEAD = struct.Struct("<4sIIII")
 
-BLOCK_CHARS = 1 << 20
-BLOCKS_PER_FILE = 32
+BLOCK_CHARS = 1 << 21
+BLOCKS_PER_FILE = 16
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -56,8 +57,8 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             break
         selector[open_] = s
     steps = np.maximum(np.array(COUNTS)[selector], 1).tolist()
-    starts, at = [], 0
-    while at < len(steps):
+    starts, at, end = [], 0, len(steps)
+    while at < end:
         starts.append(at)
         at += steps[at]
     first = np.array(starts, np.int64)
@@ -130,12 +131,30 @@ class _Numbers(dict):
         return number
 
 
+class _Runs:
+    """Runs of ids one after another, fetched by number."""
+
+    def __init__(self):
+        self.flat, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.flat = np.concatenate([self.flat, ids])
+        self.ends = np.concatenate([self.ends, np.cumsum(sizes) + self.ends[-1]])
+
+    def fetch(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the runs, and how many each has."""
+        sizes = self.ends[numbers + 1] - self.ends[numbers]
+        shift = self.ends[numbers] - (np.cumsum(sizes) - sizes)
+        return self.flat[np.repeat(shift, sizes) + np.arange(sizes.sum())], sizes
+
+
 class PieceEncoder:
     """Encodes texts by pieces between spaces, each distinct piece once.
 
     The tokenizer never joins characters across a space that comes before
-    another kind of character, so a text's ids are those of its pieces. The
-    ids of at most ``limit`` pieces are remembered.
+    another kind of character, so a text's ids are those of its pieces. Plain
+    pieces are made of words and marks in turn, which many of them share. The
+    ids of about ``limit`` pieces are remembered.
     """
 
     _RUN_OF_SPACE = re.compile(r" (?!\S)")
@@ -144,53 +163,46 @@ class PieceEncoder:
     _PLAIN = re.compile(r" ?[A-Za-zß-öø-ÿ]+[.,!?]*(?:\n[A-Za-zß-öø-ÿ]+[.,!?]*)*")
     _PART = re.compile(r" ?[A-Za-zß-öø-ÿ]+|[.,!?]+|\n")
 
-    def __init__(self, tokenizer_file: str, limit: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, limit: int = 1_500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_file), limit
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers, self.parts = _Numbers(), {}
-        self.flat, self.ends = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+        self.pieces, self.parts = _Numbers(), _Numbers()
+        self.piece_ids, self.part_ids = _Runs(), _Runs()
 
     def _learn(self) -> None:
         """Encode the pieces seen for the first time."""
-        new = [piece[0] if isinstance(piece, tuple) else f" {piece}" for piece in self.numbers.new]
-        self.numbers.new.clear()
-        split = [self._PART.findall(x) if self._PLAIN.fullmatch(x) else [x] for x in new]
-        unseen = list({part for parts in split for part in parts if part not in self.parts})
-        for part, made in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False), strict=True):
-            self.parts[part] = made.ids
-        ids = [[i for part in parts for i in self.parts[part]] for parts in split]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.flat.append(np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum())))
-        self.ends.append(np.cumsum(sizes) + self.ends[-1][-1])
+        new = [piece[0] if isinstance(piece, tuple) else f" {piece}" for piece in self.pieces.new]
+        self.pieces.new.clear()
+        plain, split = self._PLAIN.fullmatch, self._PART.findall
+        parts = [split(x) if plain(x) else [x] for x in new]
+        used = np.fromiter(map(self.parts.__getitem__, chain.from_iterable(parts)), np.int64)
+        if self.parts.new:
+            made = [x.ids for x in self.tokenizer.encode_batch_fast(self.parts.new, add_special_tokens=False)]
+            self.parts.new.clear()
+            self.part_ids.add(np.fromiter(chain.from_iterable(made), np.uint32), np.fromiter(map(len, made), np.int64))
+        ids, sizes = self.part_ids.fetch(used)
+        count = np.fromiter(map(len, parts), np.int64, len(parts))
+        self.piece_ids.add(ids, np.add.reduceat(sizes, np.cumsum(count) - count))
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text and all ids, ``end_id`` after each text."""
-        if len(self.numbers) > self.limit:
+        if len(self.pieces) > self.limit:
             self._forget()
-        end = self.numbers[("",)]
-        number, used, sizes = self.numbers.__getitem__, [], []
+        number, used, sizes = self.pieces.__getitem__, [], []
         for text in texts:
             first, *rest = text.split(" ") if not self._RUN_OF_SPACE.search(text) else self._PIECE.split(text)
             used.append(number((first,)))
             used.extend(map(number, rest))
-            used.append(end)
-            sizes.append(len(rest) + 2)
-        if self.numbers.new:
+            sizes.append(len(rest) + 1)
+        if self.pieces.new:
             self._learn()
-            self.flat, self.ends = [np.concatenate(self.flat)], [np.concatenate(self.ends)]
-        flat, ends = self.flat[0], self.ends[0]
-        at = np.array(used, np.int64)
-        counts, final = ends[at + 1] - ends[at], np.cumsum(sizes) - 1
-        counts[final] = 1
-        offsets = np.cumsum(counts) - counts
-        ids = flat[np.minimum(np.repeat(ends[at] - offsets, counts) + np.arange(counts.sum()), max(len(flat) - 1, 0))] \
-            if len(flat) else np.zeros(int(counts.sum()), np.uint32)
-        ids[offsets[final]] = end_id
-        return np.diff(offsets[final], prepend=-1), ids
+        ids, of_piece = self.piece_ids.fetch(np.array(used, np.int64))
+        lengths = np.add.reduceat(of_piece, np.cumsum(sizes) - sizes)
+        return lengths + 1, np.insert(ids, np.cumsum(lengths), end_id)
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
