@@ -103,6 +103,9 @@ FACT_SCHEMA = T.StructType([
     *_AUDIT,
 ])
 
+# A written fact snapshot is partitioned by the year of hire.
+FACT_SNAPSHOT_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField("hire_year", T.IntegerType())])
+
 TABLE_SCHEMAS = {
     "department_lines": LINE_SCHEMA,
     "job_lines": LINE_SCHEMA,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterspark.functions import epoch_micros_ntz, ntz_literal, parse_hire_datetime
 from rosterspark.model import DEFAULT_AS_OF, HIRES
-from rosterspark.operators.lines import DELIVERY_KEY, distinct_lines, with_fields
+from rosterspark.operators.lines import DELIVERY_KEY, LINE_KEY, with_fields
 from rosterspark.plans.loads import accepted_lines, checked_lines
 from rosterspark.sources.tables import read_lines
 
@@ -18,10 +18,10 @@ MICROS_PER_HOUR = 3_600_000_000
 def hire_datetime_parse(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each distinct raw hire datetime text (from well-formed five-field lines
     of every file) with its parsed wall clock, a future flag and line count."""
-    fields = with_fields(distinct_lines(read_lines(spark, data_dir, HIRES.name)))
-    texts = (fields.where((F.size("fields") == 5) & (F.get(F.col("fields"), 2) != ""))
-                   .groupBy(F.get(F.col("fields"), 2).alias("text"))
-                   .agg(F.count(F.lit(1)).alias("lines")))
+    fields = with_fields(read_lines(spark, data_dir, HIRES.name))
+    text = F.when(F.size("fields") == 5, F.get(F.col("fields"), 2))
+    lines = fields.select(*LINE_KEY, text.alias("text")).distinct()
+    texts = lines.where(F.col("text") != "").groupBy("text").agg(F.count(F.lit(1)).alias("lines"))
     parsed = parse_hire_datetime(F.col("text"))
     return texts.select("text", parsed.alias("parsed"), (parsed > ntz_literal(as_of)).alias("future"),
                         "lines")
@@ -47,7 +47,8 @@ def hire_corrections(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 
 def _accepted_with_times(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
     accepted = accepted_lines(checked_lines(spark, data_dir, HIRES, as_of), HIRES)
-    return accepted.withColumn("hired_at", parse_hire_datetime(F.col("datetime")))
+    lines = accepted.select(*LINE_KEY, "department_id", "datetime").distinct()
+    return lines.withColumn("hired_at", parse_hire_datetime(F.col("datetime")))
 
 
 def delivery_lag_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -27,6 +27,7 @@ from rosterspark.model import (
 )
 from rosterspark.operators.lines import (
     DELIVERY_KEY,
+    LINE_KEY,
     distinct_lines,
     is_refused,
     readable,
@@ -41,19 +42,26 @@ from rosterspark.sources.tables import read_lines
 
 def checked_lines(spark: SparkSession, data_dir: str, feed: Feed, as_of=DEFAULT_AS_OF,
                   include_refused: bool = False) -> DataFrame:
-    """Distinct lines with ``fields`` and ``error`` (NULL when accepted).
+    """Lines with ``fields`` and ``error`` (NULL when accepted).
 
     Refused deliveries are left out unless ``include_refused``, in which case
-    a ``refused`` flag is added instead.  Lines are split and checked where
-    they are read, before the shuffle that drops copies of a line, so the
-    per-line work runs with the full parallelism of the scan.
+    a ``refused`` flag is added instead.  Copies of a line are still in: each
+    reader drops them after choosing the few rows or columns it needs, so no
+    shuffle carries all fields of all lines.
     """
     lines = read_lines(spark, data_dir, feed.name)
     if include_refused:
         lines = lines.withColumn("refused", is_refused(F.col("file_name")))
     else:
         lines = readable(lines)
-    return distinct_lines(with_error(with_fields(lines), feed, as_of))
+    return with_error(with_fields(lines), feed, as_of).drop("line")
+
+
+def line_marks(checked: DataFrame, *more: str) -> DataFrame:
+    """One row per line with its key, whether it is ``accepted``, and then its id text."""
+    accepted = F.col("error").isNull()
+    return checked.select(*LINE_KEY, *more, accepted.alias("accepted"),
+                          F.when(accepted, F.get(F.col("fields"), 0)).alias("id")).distinct()
 
 
 def accepted_lines(checked: DataFrame, feed: Feed) -> DataFrame:
@@ -73,8 +81,8 @@ def staging(spark: SparkSession, data_dir: str, feed: Feed, as_of=DEFAULT_AS_OF)
 
 def rejects(checked: DataFrame) -> DataFrame:
     """One record per rejected line: where it was, its fields and why."""
-    return checked.where(F.col("error").isNotNull()).select(
-        "file_name", "delivered_at", "line_no", F.col("fields").alias("data"), "error")
+    return distinct_lines(checked.where(F.col("error").isNotNull()).select(
+        "file_name", "delivered_at", "line_no", F.col("fields").alias("data"), "error"))
 
 
 def load_summary(checked: DataFrame, feed: Feed, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -83,12 +91,11 @@ def load_summary(checked: DataFrame, feed: Feed, batch_size: int = BATCH_SIZE) -
     total_processed counts accepted lines before one line per id is kept;
     staged counts distinct id texts among them.
     """
-    accepted = F.col("error").isNull()
-    counts = checked.agg(
+    counts = line_marks(checked).agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(accepted).alias("total_processed"),
-        F.count_if(~accepted).alias("total_rejected"),
-        F.count_distinct(F.when(accepted, F.get(F.col("fields"), 0))).alias("staged"))
+        F.count_if(F.col("accepted")).alias("total_processed"),
+        F.count_if(~F.col("accepted")).alias("total_rejected"),
+        F.count_distinct("id").alias("staged"))
     outcome = (F.when(F.col("records") == 0, F.lit("empty"))
                 .when(F.col("total_processed") == 0, F.lit("all_invalid"))
                 .otherwise(F.lit("loaded")))
@@ -253,7 +260,7 @@ def dimension_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def hire_batch_progress(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Batches of 1,000 accepted hire lines with running totals."""
     checked = checked_lines(spark, data_dir, HIRES, as_of)
-    return batch_progress(checked.agg(F.count_if(F.col("error").isNull()).alias("total_processed")))
+    return batch_progress(line_marks(checked).agg(F.count_if(F.col("accepted")).alias("total_processed")))
 
 
 def superseded_hire_lines(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -267,7 +274,7 @@ def superseded_hire_lines(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     accepted = accepted_lines(checked, HIRES)
     kept = last_line_per_id(checked, HIRES, keep_order=True) \
         .select("id", "kept_file_name", "kept_delivered_at", "kept_line_no")
-    lines = accepted.select("id", "file_name", "delivered_at", "line_no")
+    lines = accepted.select("id", "file_name", "delivered_at", "line_no").distinct()
     same = ((F.col("file_name") == F.col("kept_file_name"))
             & (F.col("delivered_at") == F.col("kept_delivered_at"))
             & (F.col("line_no") == F.col("kept_line_no")))
@@ -292,15 +299,15 @@ def delivery_load_audit(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     """
     parts = []
     for feed in FEEDS:
-        checked = checked_lines(spark, data_dir, feed, as_of, include_refused=True)
-        ok = ~F.col("refused") & F.col("error").isNull()
-        bad = ~F.col("refused") & F.col("error").isNotNull()
-        parts.append(checked.groupBy(*DELIVERY_KEY).agg(
+        marks = line_marks(checked_lines(spark, data_dir, feed, as_of, include_refused=True), "refused")
+        ok = ~F.col("refused") & F.col("accepted")
+        bad = ~F.col("refused") & ~F.col("accepted")
+        parts.append(marks.groupBy(*DELIVERY_KEY).agg(
             F.first("refused").alias("refused"),
             F.count(F.lit(1)).alias("lines"),
             F.count_if(ok).alias("accepted"),
             F.count_if(bad).alias("rejected"),
-            F.count_distinct(F.when(ok, F.get(F.col("fields"), 0))).alias("ids"))
+            F.count_distinct(F.when(ok, F.col("id"))).alias("ids"))
             .select(F.lit(feed.name).alias("feed"), *DELIVERY_KEY, "refused", "lines", "accepted",
                     "rejected", "ids"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

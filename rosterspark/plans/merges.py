@@ -20,6 +20,7 @@ from rosterspark.model import (
     DEPARTMENTS,
     DIMENSION_FEEDS,
     FACT_SCHEMA,
+    FACT_SNAPSHOT_SCHEMA,
     FEEDS,
     HIRES,
     JOBS,
@@ -343,7 +344,7 @@ def run_fact_refresh(spark: SparkSession, staged: DataFrame, departments: DataFr
         actions = hire_actions(valid_hires(reasoned), current)
         new_fact = merged_fact(actions, as_of).withColumn("hire_year", F.year("hire_datetime"))
         store.write(new_fact, HIRES.stored_table, partition_by=["hire_year"])
-        fact = store.read(HIRES.stored_table).select(*[f.name for f in FACT_SCHEMA.fields])
+        fact = store.read(HIRES.stored_table, FACT_SNAPSHOT_SCHEMA).select(*[f.name for f in FACT_SCHEMA.fields])
         store.write(fact_counts(current, fact, reasoned), "merge_stats_hires")
     finally:
         reasoned.unpersist()

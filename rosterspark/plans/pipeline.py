@@ -12,7 +12,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterspark.model import DEFAULT_AS_OF, DEFAULT_YEAR, DEPARTMENTS, HIRES, JOBS, TABLE_SCHEMAS
+from rosterspark.model import (
+    DEFAULT_AS_OF,
+    DEFAULT_YEAR,
+    DEPARTMENTS,
+    FACT_SNAPSHOT_SCHEMA,
+    HIRES,
+    JOBS,
+    TABLE_SCHEMAS,
+)
 from rosterspark.operators.aggregates import report_order
 from rosterspark.plans.exports import json_records
 from rosterspark.plans.loads import run_load
@@ -62,7 +70,7 @@ def run_full_refresh(spark: SparkSession, data_dir: str, folder: str, as_of=DEFA
                          read_table(spark, data_dir, HIRES.stored_table), store, as_of)
     # The refreshed fact is partitioned by hire year: filtering on the
     # partition column makes the reports read only the reported year.
-    fact = store.read(HIRES.stored_table).where(F.col("hire_year") == year).drop("hire_year")
+    fact = store.read(HIRES.stored_table, FACT_SNAPSHOT_SCHEMA).where(F.col("hire_year") == year).drop("hire_year")
     quarterly = hired_by_quarter_of(fact, dims["departments"], dims["jobs"], year)
     above = departments_above_mean_of(fact, dims["departments"], year)
 

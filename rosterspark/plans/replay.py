@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterspark.functions import ntz_literal, utc_micros
-from rosterspark.model import DEFAULT_AS_OF, DEPARTMENTS, FACT_COLUMNS, FACT_SCHEMA, HIRES, JOBS
+from rosterspark.model import DEFAULT_AS_OF, DEPARTMENTS, FACT_COLUMNS, FACT_SCHEMA, FACT_SNAPSHOT_SCHEMA, HIRES, JOBS
 from rosterspark.operators.conform import typed_hires, valid_hires, with_hire_reason
 from rosterspark.operators.lines import DELIVERY_KEY, readable, with_fields
 from rosterspark.operators.merge import latest_versions
@@ -108,4 +108,4 @@ def rebuild_fact_from_deliveries(spark: SparkSession, data_dir: str, as_of=DEFAU
                                  store.read(DEPARTMENTS.stored_table), store.read(JOBS.stored_table), as_of)
     store.write(result.fact.withColumn("hire_year", F.year("hire_datetime")), HIRES.stored_table,
                 partition_by=["hire_year"])
-    return store.read(HIRES.stored_table).select(*FACT_COLUMNS)
+    return store.read(HIRES.stored_table, FACT_SNAPSHOT_SCHEMA).select(*FACT_COLUMNS)

@@ -22,18 +22,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+def read_lines(spark: SparkSession, data_dir: str, feed: str, partitions: int | None = None) -> DataFrame:
+    """Raw delivered lines of one feed: file_name, delivered_at, line_no, line.
 
-    Splitting and checking lines is CPU work done per line; a delivery table
-    stored as one large row group would otherwise be checked by one task.  A
-    large table already scans as many partitions and is left as it is, so no
-    shuffle is added at scale.
+    ``partitions`` deals the lines out anew before they are split and checked,
+    for tables stored in fewer row groups than the work should have tasks.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def read_lines(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """Raw delivered lines of one feed: file_name, delivered_at, line_no, line."""
-    return spread(read_table(spark, data_dir, FEEDS_BY_NAME[feed].lines_table))
+    lines = read_table(spark, data_dir, FEEDS_BY_NAME[feed].lines_table)
+    return lines.repartition(partitions) if partitions else lines

@@ -205,10 +205,9 @@ def run_delivery_stream(spark: SparkSession, lines_path: str, folder: str, initi
 
 
 def _read_side(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:  # nothing written yet
+    if not completed_batches(spark, path, latest_only=True):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).drop("batch_id")
 
 
 def _result(spark: SparkSession, store: SnapshotStore, state: FactState, side: str) -> StreamResult:

@@ -4,9 +4,9 @@ A file stream reads delivered lines; each micro-batch splits, checks and
 writes its rejected lines to the quarantine table under its batch id.  The
 stream checkpoint records which files were processed, and a batch that is
 re-run after a failure keeps the output its first attempt completed, so the
-quarantine holds every rejected line exactly once.  Copies of a line belong
-to the same delivery, hence to the same landed file and micro-batch, where
-they are de-duplicated.
+quarantine keeps every rejected line.  Copies of a line are dropped within a
+batch, and again where the quarantine is read, as a delivery may land in
+several files and batches.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from rosterspark.operators.validation import with_error
 from rosterspark.plans.loads import rejects
 from rosterspark.session import state_dir
 from rosterspark.sources.tables import table_path
-from rosterspark.sources.snapshots import write_batch_output
+from rosterspark.sources.snapshots import completed_batches, write_batch_output
 from rosterspark.streaming.deliveries import line_stream
 
 REJECTS_SCHEMA = "file_name string, delivered_at timestamp, line_no bigint, data array<string>, error string"
@@ -33,7 +33,7 @@ def run_reject_stream(spark: SparkSession, lines_path: str, folder: str, as_of=D
     quarantine = os.path.join(folder, "quarantine")
 
     def write_rejects(batch: DataFrame, batch_id: int) -> None:
-        checked = with_error(with_fields(readable(distinct_lines(batch))), HIRES, as_of)
+        checked = with_error(with_fields(readable(batch)), HIRES, as_of)
         write_batch_output(rejects(checked), f"{quarantine}/batch_id={batch_id}")
 
     query = (line_stream(spark, lines_path, max_files_per_trigger).writeStream
@@ -41,10 +41,10 @@ def run_reject_stream(spark: SparkSession, lines_path: str, folder: str, as_of=D
              .option("checkpointLocation", os.path.join(folder, "checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    try:
-        return spark.read.parquet(quarantine).select("file_name", "delivered_at", "line_no", "data", "error")
-    except Exception:  # no batch has run
+    if not completed_batches(spark, quarantine, latest_only=True):
         return spark.createDataFrame([], REJECTS_SCHEMA)
+    found = spark.read.parquet(quarantine).select("file_name", "delivered_at", "line_no", "data", "error")
+    return distinct_lines(found)
 
 
 def streaming_rejects(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,

@@ -122,3 +122,12 @@ def test_empty_dimension_staging_changes_nothing(spark, tmp_dir):
     assert refreshed == sorted(stored_rows)
     stats = merges.dimension_merge_stats(spark, tmp_dir).where("feed = 'departments'").first()
     assert (stats.initial_count, stats.final_count, stats.total_processed, stats.inserted, stats.updated) == (2, 2, 0, 0, 0)
+
+
+def test_an_empty_fact_stays_readable_without_valid_hires(spark, tmp_dir):
+    from rosterspark.plans import pipeline, replay
+    write_tables(spark, tmp_dir, hire_lines=delivery("h.csv", ["20,Ins,2021-07-01T00:00:00Z,77,2"]),
+                 department_lines=delivery("d.csv", ["1,Sales"]), job_lines=delivery("j.csv", ["2,Clerk"]),
+                 dim_departments=[dim_row(1, "Sales")], dim_jobs=[dim_row(2, "Clerk")], fact_hired_employees=[])
+    for job in (merges.refresh_hires, replay.rebuild_fact_from_deliveries, pipeline.full_refresh_run):
+        assert job(spark, tmp_dir).count() == 0

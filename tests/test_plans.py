@@ -48,17 +48,24 @@ def test_dimensions_are_broadcast_in_reports(spark, small_dir):
     assert "SortMergeJoin" not in text
 
 
-def test_line_checks_stay_above_the_spreading_repartition(spark, small_dir):
-    from rosterspark.model import HIRES
-    text = plan(loads.staging(spark, small_dir, HIRES))
-    scan = [line for line in text.splitlines() if line.startswith("DataFilters") or "DataFilters:" in line]
-    assert "RoundRobinPartitioning" in text
-    assert all("regexp" not in line and "size(" not in line for line in scan)
+def shuffled(text):
+    """What goes through each exchange of a plan."""
+    blocks = [b for b in text.split("\n\n") if ") Exchange" in b.split("\n")[0]]
+    return [line for b in blocks for line in b.splitlines() if line.startswith("Input")]
+
+
+def test_only_rejected_lines_are_shuffled(spark, small_dir):
+    text = plan(loads.hire_rejects_view(spark, small_dir))
+    assert text.index(") Filter") < text.index(") Exchange")
+    assert len(shuffled(text)) == 1
+
+
+def test_load_summary_shuffles_no_fields(spark, small_dir):
+    inputs = shuffled(plan(loads.hire_load_summary(spark, small_dir)))
+    assert inputs and all("fields" not in line and "line#" not in line for line in inputs)
 
 
-def test_spread_adds_no_shuffle_to_large_scans(spark, tmp_dir):
-    from rosterspark.sources.tables import spread
-    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread(many).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism * 2
-    one = spark.range(0, 1000, numPartitions=1)
-    assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+def test_lines_are_dealt_out_only_on_request(spark, small_dir):
+    from rosterspark.sources.tables import read_lines
+    assert "Exchange" not in plan(read_lines(spark, small_dir, "hires"))
+    assert read_lines(spark, small_dir, "hires", partitions=5).rdd.getNumPartitions() == 5
