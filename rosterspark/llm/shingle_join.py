@@ -80,7 +80,7 @@ def common_shingles(df: DataFrame, text: str, limit: int) -> tuple[np.ndarray, n
             for part in slices(batch.column(0)):
                 held.append(windows(find_words(part, lower=True), WIDTH)[1])
                 size += len(held[-1])
-                if size > 4_000_000:
+                if size > 2_000_000:
                     yield frequent()
                     held, size = [], 0
         if size:

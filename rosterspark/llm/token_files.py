@@ -31,8 +31,8 @@ WIDTHS = [0, *(60 // n for n in COUNTS[1:])]
 MAGIC, MARK = b"S8B1", b"S8B\n"
 _HEAD = struct.Struct("<4sIIII")
 
-BLOCK_CHARS = 1 << 21
-BLOCKS_PER_FILE = 16
+BLOCK_CHARS = 1 << 20
+BLOCKS_PER_FILE = 32
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -121,8 +121,8 @@ def read_blocks(content: bytes) -> Iterator[tuple[list[int | None], np.ndarray,
 class _Numbers(dict):
     """Gives each new key the next number and remembers it as new."""
 
-    def __init__(self):
-        super().__init__()
+    def __init__(self, keys: list = ()):
+        super().__init__(zip(keys, range(len(keys)), strict=True))
         self.new: list = []
 
     def __missing__(self, key):
@@ -131,30 +131,48 @@ class _Numbers(dict):
         return number
 
 
-class _Runs:
-    """Runs of ids one after another, fetched by number."""
+class _Known:
+    """Ids of strings seen before, fetched by number; strings seen once go first when there are many."""
 
     def __init__(self):
-        self.flat, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.numbers = _Numbers()
+        self.flat, self.ends, self.uses = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int32)
 
     def add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Ids of the new strings, in order."""
+        self.numbers.new.clear()
         self.flat = np.concatenate([self.flat, ids])
         self.ends = np.concatenate([self.ends, np.cumsum(sizes) + self.ends[-1]])
+        self.uses = np.concatenate([self.uses, np.zeros(len(sizes), np.int32)])
 
     def fetch(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the runs, and how many each has."""
+        """All ids of the strings, and how many each has."""
+        self.uses += np.bincount(numbers, minlength=len(self.uses)).astype(np.int32)
+        return self._ids(numbers)
+
+    def _ids(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sizes = self.ends[numbers + 1] - self.ends[numbers]
         shift = self.ends[numbers] - (np.cumsum(sizes) - sizes)
         return self.flat[np.repeat(shift, sizes) + np.arange(sizes.sum())], sizes
 
+    def shrink(self, limit: int) -> None:
+        """Keep at most half of ``limit`` strings, those used most, if there are more than ``limit``."""
+        if len(self.numbers) > limit:
+            often = np.flatnonzero(self.uses > 1)
+            often = np.sort(often[np.argsort(-self.uses[often], kind="stable")[: limit // 2]])
+            held, uses = set(often.tolist()), self.uses[often]
+            ids, sizes = self._ids(often)
+            self.numbers = _Numbers([key for key, number in self.numbers.items() if number in held])
+            self.flat, self.ends, self.uses = ids, np.concatenate([[0], np.cumsum(sizes)]), uses // 2
+
 
 class PieceEncoder:
     """Encodes texts by pieces between spaces, each distinct piece once.
 
     The tokenizer never joins characters across a space that comes before
     another kind of character, so a text's ids are those of its pieces. Plain
-    pieces are made of words and marks in turn, which many of them share. The
-    ids of about ``limit`` pieces are remembered.
+    pieces are made of words and marks in turn, which many of them share. About
+    ``limit`` pieces and parts are remembered.
     """
 
     _RUN_OF_SPACE = re.compile(r" (?!\S)")
@@ -163,44 +181,38 @@ class PieceEncoder:
     _PLAIN = re.compile(r" ?[A-Za-zß-öø-ÿ]+[.,!?]*(?:\n[A-Za-zß-öø-ÿ]+[.,!?]*)*")
     _PART = re.compile(r" ?[A-Za-zß-öø-ÿ]+|[.,!?]+|\n")
 
-    def __init__(self, tokenizer_file: str, limit: int = 1_500_000):
+    def __init__(self, tokenizer_file: str, limit: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_file), limit
-        self._forget()
-
-    def _forget(self) -> None:
-        self.pieces, self.parts = _Numbers(), _Numbers()
-        self.piece_ids, self.part_ids = _Runs(), _Runs()
+        self.pieces, self.parts = _Known(), _Known()
 
     def _learn(self) -> None:
         """Encode the pieces seen for the first time."""
-        new = [piece[0] if isinstance(piece, tuple) else f" {piece}" for piece in self.pieces.new]
-        self.pieces.new.clear()
+        new = [piece[0] if isinstance(piece, tuple) else f" {piece}" for piece in self.pieces.numbers.new]
         plain, split = self._PLAIN.fullmatch, self._PART.findall
         parts = [split(x) if plain(x) else [x] for x in new]
-        used = np.fromiter(map(self.parts.__getitem__, chain.from_iterable(parts)), np.int64)
-        if self.parts.new:
-            made = [x.ids for x in self.tokenizer.encode_batch_fast(self.parts.new, add_special_tokens=False)]
-            self.parts.new.clear()
-            self.part_ids.add(np.fromiter(chain.from_iterable(made), np.uint32), np.fromiter(map(len, made), np.int64))
-        ids, sizes = self.part_ids.fetch(used)
+        used = np.fromiter(map(self.parts.numbers.__getitem__, chain.from_iterable(parts)), np.int64)
+        if self.parts.numbers.new:
+            made = [x.ids for x in self.tokenizer.encode_batch_fast(self.parts.numbers.new, add_special_tokens=False)]
+            self.parts.add(np.fromiter(chain.from_iterable(made), np.uint32), np.fromiter(map(len, made), np.int64))
+        ids, sizes = self.parts.fetch(used)
         count = np.fromiter(map(len, parts), np.int64, len(parts))
-        self.piece_ids.add(ids, np.add.reduceat(sizes, np.cumsum(count) - count))
+        self.pieces.add(ids, np.add.reduceat(sizes, np.cumsum(count) - count))
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text and all ids, ``end_id`` after each text."""
-        if len(self.pieces) > self.limit:
-            self._forget()
-        number, used, sizes = self.pieces.__getitem__, [], []
+        self.pieces.shrink(self.limit)
+        self.parts.shrink(self.limit)
+        number, used, sizes = self.pieces.numbers.__getitem__, [], []
         for text in texts:
             first, *rest = text.split(" ") if not self._RUN_OF_SPACE.search(text) else self._PIECE.split(text)
             used.append(number((first,)))
             used.extend(map(number, rest))
             sizes.append(len(rest) + 1)
-        if self.pieces.new:
+        if self.pieces.numbers.new:
             self._learn()
-        ids, of_piece = self.piece_ids.fetch(np.array(used, np.int64))
+        ids, of_piece = self.pieces.fetch(np.array(used, np.int64))
         lengths = np.add.reduceat(of_piece, np.cumsum(sizes) - sizes)
         return lengths + 1, np.insert(ids, np.cumsum(lengths), end_id)
 
