@@ -33,6 +33,8 @@ PERCENT = 80
 #: Bits of the parity sketch that refutes most unlike pairs.
 SKETCH_BITS = 2048
 _SIEVE_BITS = 22
+#: 64-bit words of the sketch's short form, which refutes pairs of short texts within a join.
+_SHORT = 4
 
 
 def shingle_sets(part: Slice) -> list[np.ndarray]:
@@ -109,7 +111,7 @@ def describe(df: DataFrame, key: str, text: str, common: np.ndarray, counts: np.
     """Per row its set's size, id, first shingles with their id, and parity sketch."""
 
     def run(batch: pa.RecordBatch) -> dict[str, object]:
-        sizes, ids, firsts, first_ids, sketches = [], [], [], [], []
+        sizes, ids, firsts, first_ids, sketches, short = [], [], [], [], [], []
         for part in slices(batch.column("_text")):
             for shingles in shingle_sets(part):
                 first = _first_shingles(shingles, common, counts) if len(shingles) else shingles
@@ -118,11 +120,15 @@ def describe(df: DataFrame, key: str, text: str, common: np.ndarray, counts: np.
                 ids.append(set_id(shingles))
                 firsts.append(first.view(np.int64))
                 first_ids.append(set_id(first))
-                sketches.append(np.packbits(parity.astype(np.uint8)).tobytes())
-        return {"size": sizes, "id": ids, "first": pa.array(firsts, pa.list_(pa.int64())), "first_id": first_ids, "sketch": sketches}
+                bits = np.packbits(parity.astype(np.uint8))
+                sketches.append(bits.tobytes())
+                short.append(np.bitwise_xor.reduce(bits.view(np.int64).reshape(-1, _SHORT), axis=0))
+        lists = pa.list_(pa.int64())
+        return {"size": sizes, "id": ids, "first": pa.array(firsts, lists), "first_id": first_ids, "sketch": sketches,
+                "short": pa.array(short, lists)}
 
     rows = df.select(F.col(key).alias("key"), F.col(text).alias("_text"))
-    return map_batches(rows, ["key"], "size long, id binary, first array<long>, first_id binary, sketch binary", run)
+    return map_batches(rows, ["key"], "size long, id binary, first array<long>, first_id binary, sketch binary, short array<long>", run)
 
 
 def _collect_sets(df: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
@@ -206,15 +212,19 @@ def _nearest(shared: DataFrame, members: DataFrame) -> DataFrame:
 def _unconnected(shared: DataFrame, members: DataFrame, stars: DataFrame) -> DataFrame:
     """Candidate pairs whose members no verified link connects yet."""
     members = written(members.join(stars.select(F.col("a").alias("number"), F.col("b").alias("centre")), "number", "left").select(
-        "group", "number", F.coalesce("centre", "number").alias("centre")), "group_members")
-    spans = members.groupBy("group").agg(F.min("centre").alias("low"), F.max("centre").alias("high"))
+        "group", "number", "short", F.coalesce("centre", "number").alias("centre")), "group_members")
+    # A sketch speaks for a group only if the group has one member.
+    alone = F.when(F.count("*") == 1, F.first("short"))
+    spans = members.groupBy("group").agg(F.min("centre").alias("low"), F.max("centre").alias("high"), alone.alias("short"))
     known = written(shared.join(spans, "group"), "shared_shingles")
-    one, two = (known.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("group", "size", "place", "low", "high"))) for x in "ab")
+    one, two = (known.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("group", "size", "place", "low", "high", "short"))) for x in "ab")
+    differ = sum(F.bit_count(F.get("short_a", F.lit(i)).bitwiseXOR(F.get("short_b", F.lit(i)))) for i in range(_SHORT))
     rest = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
     joined = one.join(two, "token").where(
         (F.col("group_a") < F.col("group_b")) & _compatible("size_a", "size_b") & _compatible("size_b", "size_a")
         # At their first common shingle, linked sets have enough shingles left to reach the overlap.
         & (rest * (100 + PERCENT) >= PERCENT * (F.col("size_a") + F.col("size_b")))
+        & F.coalesce(differ * (100 + PERCENT) <= (100 - PERCENT) * (F.col("size_a") + F.col("size_b")), F.lit(True))
         & ~((F.col("low_a") == F.col("high_b")) & (F.col("high_a") == F.col("low_b"))))
     pairs = joined.select("group_a", "group_b").distinct()
     mixed = spans.where("low != high").select(F.col("group").alias("group_a"), F.col("group").alias("group_b"))
@@ -234,9 +244,9 @@ def join_documents(df: DataFrame, key: str = "doc_id", text: str = "text", frequ
     # Groups that happen to share a number only bring more candidates.
     filled = rows.where("size > 0").withColumn("group", F.xxhash64("size", "first_id"))
     sets = written(filled.groupBy("id").agg(
-        F.min("key").alias("lowest"), *(F.first(c).alias(c) for c in ("size", "group", "sketch"))).withColumn(
+        F.min("key").alias("lowest"), *(F.first(c).alias(c) for c in ("size", "group", "sketch", "short"))).withColumn(
         "number", F.monotonically_increasing_id()), "distinct_sets")
-    members = sets.select("group", "number")
+    members = sets.select("group", "number", "short")
     heads = filled.groupBy("group", "size", "first_id").agg(F.first("first").alias("first"))
     postings = heads.select("group", F.col("size").cast("int").alias("size"), F.posexplode("first").alias("place", "token"))
     uses = F.count("*").over(Window.partitionBy("token"))
