@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -131,6 +132,18 @@ def describe(df: DataFrame, key: str, text: str, common: np.ndarray, counts: np.
     return map_batches(rows, ["key"], "size long, id binary, first array<long>, first_id binary, sketch binary, short array<long>", run)
 
 
+@contextmanager
+def _small_batches(spark: SparkSession, rows: int = 500):
+    """Hand rows to Python a few at a time, as some hold the sets of very long texts."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _collect_sets(df: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
     """The shingle sets of the ids in ``wanted``, made again from the texts.
 
@@ -187,9 +200,11 @@ def verify(pairs: DataFrame, sets: DataFrame, df: DataFrame, text: str) -> DataF
         "likely_pairs")
     wanted = written(likely.select(F.explode(F.array("a", "b")).alias("number")).distinct().join(
         sets.select("number", "id"), "number"), "wanted_sets")
-    found = written(_collect_sets(df, text, wanted).join(wanted, "id").select("number", "set"), "shingle_sets")
+    with _small_batches(df.sparkSession):
+        found = written(_collect_sets(df, text, wanted).join(wanted, "id").select("number", "set"), "shingle_sets")
     one, two = (found.select(F.col("number").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab")
-    return likely.join(one, "a").join(two, "b").where(_linked("set_a", "set_b")).select("a", "b")
+    with _small_batches(df.sparkSession):
+        return written(likely.join(one, "a").join(two, "b").where(_linked("set_a", "set_b")).select("a", "b"), "links")
 
 
 def _compatible(small: str, large: str):
@@ -240,7 +255,9 @@ def join_documents(df: DataFrame, key: str = "doc_id", text: str = "text", frequ
     stands for itself. Rows that repeat a key share a component if their texts
     link. Other columns play no part and an empty table gives an empty result.
     """
-    rows = written(describe(df, key, text, *common_shingles(df, text, frequent_shingles)), "shingled")
+    common = common_shingles(df, text, frequent_shingles)
+    with _small_batches(df.sparkSession):
+        rows = written(describe(df, key, text, *common), "shingled")
     # Groups that happen to share a number only bring more candidates.
     filled = rows.where("size > 0").withColumn("group", F.xxhash64("size", "first_id"))
     sets = written(filled.groupBy("id").agg(
