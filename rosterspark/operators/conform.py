@@ -96,25 +96,26 @@ def valid_hires(reasoned: DataFrame, within: list[str] | None = None) -> DataFra
     return reasoned.where(F.col("reason").isNull()).select(*within, *VALID_HIRE_COLUMNS)
 
 
-def with_dimension_reason(staging: DataFrame, feed: Feed) -> DataFrame:
-    """Staged dimension rows as (id, label, id_value, reason).
+def with_dimension_reason(staging: DataFrame, feed: Feed, within: list[str] | None = None) -> DataFrame:
+    """Staged dimension rows as (id, label, id_value, reason), per ``within`` group.
 
     Rules in order: the id is an integer; the label fits; no staged row with
     the same integer id carries a different label (all such rows fail).
     Empty labels are allowed.
     """
-    typed = staging.select("id", F.col(feed.label_field).alias("label"),
+    within = list(within or [])
+    typed = staging.select(*within, "id", F.col(feed.label_field).alias("label"),
                            to_int32(F.col("id")).alias("id_value"))
-    labels = (typed.where(F.col("id_value").isNotNull()).groupBy("id_value")
+    labels = (typed.where(F.col("id_value").isNotNull()).groupBy(*within, "id_value")
                    .agg((F.count_distinct("label") > 1).alias("_conflict")))
-    joined = typed.join(labels, "id_value", "left")
+    joined = typed.join(labels, [*within, "id_value"], "left")
     reason = (F.when(F.col("id_value").isNull(), F.lit(REASON_ID_NOT_INT))
                .when(too_long(F.col("label")), F.lit(REASON_LABEL_TOO_LONG))
                .when(F.col("_conflict"), F.lit(REASON_CONFLICTING_LABELS)))
-    return joined.select("id", "label", "id_value", reason.alias("reason"))
+    return joined.select(*within, "id", "label", "id_value", reason.alias("reason"))
 
 
-def dimension_source(reasoned: DataFrame) -> DataFrame:
+def dimension_source(reasoned: DataFrame, within: list[str] | None = None) -> DataFrame:
     """Distinct (id, label) rows that enter a dimension merge."""
     return (reasoned.where(F.col("reason").isNull())
-                    .select(F.col("id_value").alias("id"), "label").distinct())
+                    .select(*(within or []), F.col("id_value").alias("id"), "label").distinct())

@@ -9,8 +9,7 @@ from rosterspark.model import Feed
 from rosterspark.operators.lines import delivery_order
 
 
-def last_line_per_id(checked: DataFrame, feed: Feed, within: list[str] | None = None,
-                     keep_order: bool = False) -> DataFrame:
+def last_line_per_id(checked: DataFrame, feed: Feed, within: list[str] | None = None) -> DataFrame:
     """One row per id text (per ``within`` group, e.g. a delivery): the fields
     of the latest accepted line in delivery order.
 
@@ -29,9 +28,4 @@ def last_line_per_id(checked: DataFrame, feed: Feed, within: list[str] | None =
                           F.struct(delivery_order().alias("order"), value.alias("value"))))
     staged = (checked.groupBy(*within, F.get(fields, 0).alias("id")).agg(latest.alias("_latest"))
                      .where(F.col("_latest").isNotNull()))
-    columns = [*within, "id", *[F.col("_latest.value." + n).alias(n) for n in feed.fields[1:]]]
-    if keep_order:
-        columns += [F.col("_latest.order.delivered_at").alias("kept_delivered_at"),
-                    F.col("_latest.order.file_name").alias("kept_file_name"),
-                    F.col("_latest.order.line_no").alias("kept_line_no")]
-    return staged.select(*columns)
+    return staged.select(*within, "id", *[F.col("_latest.value." + n).alias(n) for n in feed.fields[1:]])

@@ -28,6 +28,7 @@ from rosterspark.model import (
 from rosterspark.operators.lines import (
     DELIVERY_KEY,
     LINE_KEY,
+    delivery_order,
     distinct_lines,
     is_refused,
     readable,
@@ -263,22 +264,25 @@ def hire_batch_progress(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     return batch_progress(line_marks(checked).agg(F.count_if(F.col("accepted")).alias("total_processed")))
 
 
+# Keys over which the lines of one id are dealt when they join the line kept.
+SALTS = 16
+
+
 def superseded_hire_lines(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Accepted hire lines that a later accepted line with the same id text
     replaces, each with the line that is kept.
 
-    The winners are one row per id; joining them back by id lets adaptive
-    execution split an id that holds a large share of the lines.
+    Only ids with several lines join, and each id's lines are dealt over
+    ``SALTS`` keys, so an id that holds a large share of them isn't one task's.
     """
-    checked = checked_lines(spark, data_dir, HIRES, as_of)
-    accepted = accepted_lines(checked, HIRES)
-    kept = last_line_per_id(checked, HIRES, keep_order=True) \
-        .select("id", "kept_file_name", "kept_delivered_at", "kept_line_no")
-    lines = accepted.select("id", "file_name", "delivered_at", "line_no").distinct()
-    same = ((F.col("file_name") == F.col("kept_file_name"))
-            & (F.col("delivered_at") == F.col("kept_delivered_at"))
-            & (F.col("line_no") == F.col("kept_line_no")))
-    return lines.join(kept, "id").where(~same)
+    accepted = accepted_lines(checked_lines(spark, data_dir, HIRES, as_of), HIRES)
+    lines = accepted.select("id", *LINE_KEY).distinct()
+    kept = (lines.groupBy("id").agg(F.max(delivery_order()).alias("kept"), F.count("*").alias("n")).where("n > 1")
+            .select("id", *[F.col(f"kept.{c}").alias(f"kept_{c}") for c in LINE_KEY],
+                    F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    salted = lines.withColumn("salt", F.pmod(F.xxhash64(*LINE_KEY), F.lit(SALTS)).cast("int"))
+    same = F.struct(*LINE_KEY) == F.struct(*[F.col(f"kept_{c}").alias(c) for c in LINE_KEY])
+    return salted.join(kept, ["id", "salt"]).where(~same).drop("salt")
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

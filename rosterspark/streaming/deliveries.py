@@ -1,19 +1,17 @@
 """Continuous ingestion of hire deliveries with Structured Streaming.
 
 Deliveries land as files in the line-table layout (file_name, delivered_at,
-line_no, line), one file per delivery, as each delivery is one delivered
-file.  A file stream reads them; ``foreachBatch`` loads each delivery of the
-micro-batch on its own and merges its valid rows into the fact state
-(``fact_state.FactState``: a base snapshot plus per-batch changes, so a batch
-reads and writes only the employees it touches).
-
-The fact state remembers, per employee, which delivery its values came from.
-A micro-batch replaces a row only with a version from a later delivery, so
-applying a batch twice, or receiving deliveries out of order, ends in the
-same fact as applying every delivery once in order.  Together with the
-stream checkpoint this makes restarts neither lose nor repeat a delivery.
-Side outputs (rejects, per-delivery merge counts, report deltas) are written
-once per batch id; a re-run batch finds them complete and keeps them.
+line_no, line).  A file may hold several deliveries, and a delivery may span
+several files.  ``foreachBatch`` keeps the checked lines of each micro-batch
+and decides every delivery it has lines of as a load of its own, from all
+lines that have arrived so far.  What a delivery does to each employee goes to
+the fact state (``fact_state.FactState``), where a later decision on the same
+delivery replaces the earlier one.
+
+So batches of any size, in any order, end in the same fact as applying every
+delivery once in order.  Together with the stream checkpoint this makes
+restarts neither lose nor repeat a delivery.  Each output is written once per
+batch id; a batch that runs again finds them complete and keeps them.
 """
 
 from __future__ import annotations
@@ -22,23 +20,21 @@ import os
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterspark.functions import ntz_literal
 from rosterspark.model import DEFAULT_AS_OF, DEFAULT_YEAR, DEPARTMENTS, FACT_COLUMNS, HIRES, JOBS, LINE_SCHEMA
-from rosterspark.operators.aggregates import report_order
-from rosterspark.operators.lines import DELIVERY_KEY, distinct_lines, readable, with_fields
-from rosterspark.operators.merge import latest_versions
+from rosterspark.operators.aggregates import in_year, report_order
+from rosterspark.operators.lines import DELIVERY_KEY, readable, with_fields
 from rosterspark.operators.validation import with_error
-from rosterspark.plans.loads import rejects
+from rosterspark.plans.loads import line_marks, rejects
 from rosterspark.plans.replay import valid_rows_of_checked
 from rosterspark.plans.reports import hired_by_quarter_of
 from rosterspark.session import state_dir
 from rosterspark.sources.snapshots import SnapshotStore, completed_batches, write_batch_output
 from rosterspark.sources.tables import read_table, table_path
-from rosterspark.streaming.fact_state import APPLIED, FactState
+from rosterspark.streaming.fact_state import APPLIED, FactState, current_rows, last_decisions
 
 REPORT_TABLE = "report_hired_by_quarter"
 INITIAL_REPORT_TABLE = "report_hired_by_quarter_initial"
@@ -64,53 +60,38 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def merge_versions(state: DataFrame, latest: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """New fact state: a version replaces a row only when it comes from a
-    later delivery (rows of the starting fact have no delivery and always
-    yield); new employees are inserted at ``as_of``."""
-    old = state.select(*FACT_COLUMNS, *APPLIED, F.lit(True).alias("_old"))
-    new = latest.select("id_employee", *[F.col(c).alias("new_" + c) for c in FACT_COLUMNS[1:5]],
-                        *[F.col(c).alias("new_" + c) for c in APPLIED])
-    joined = old.join(new, "id_employee", "full_outer")
-    old_order = F.struct(F.col("applied_delivered_at"), F.col("applied_file_name"))
-    new_order = F.struct(F.col("new_applied_delivered_at"), F.col("new_applied_file_name"))
-    take_new = F.col("new_applied_delivered_at").isNotNull() & (
-        F.col("_old").isNull() | F.col("applied_delivered_at").isNull() | (new_order > old_order))
-    inserted = F.col("_old").isNull()
-
-    def pick(c: str):
-        return F.when(take_new, F.col("new_" + c)).otherwise(F.col(c)).alias(c)
-
-    return joined.select(
-        "id_employee", *[pick(c) for c in FACT_COLUMNS[1:5]],
-        F.when(inserted, ntz_literal(as_of)).otherwise(F.col("created_timestamp")).alias("created_timestamp"),
-        F.when(inserted, F.lit(None).cast("timestamp_ntz")).otherwise(F.col("updated_timestamp"))
-         .alias("updated_timestamp"),
-        *[pick(c) for c in APPLIED])
-
-
-def report_delta(state: DataFrame, merged: DataFrame, departments: DataFrame, jobs: DataFrame,
-                 year: int) -> DataFrame:
-    """Quarter counts to add to the report for the rows a batch changed:
-    -1 for each replaced row's old place, +1 for its new place.  ``state``
-    and ``merged`` are the old and new rows of the touched employees."""
-    changed = merged.join(state.select("id_employee", *[F.col(c).alias("old_" + c) for c in FACT_COLUMNS[1:5]]),
-                          "id_employee", "left")
-    moved = ~(F.col("old_hire_datetime").eqNullSafe(F.col("hire_datetime"))
-              & F.col("old_id_department").eqNullSafe(F.col("id_department"))
-              & F.col("old_id_job").eqNullSafe(F.col("id_job")))
-    changed = changed.where(moved)
-    minus = changed.select(F.col("old_hire_datetime").alias("hire_datetime"),
-                           F.col("old_id_department").alias("id_department"),
-                           F.col("old_id_job").alias("id_job"), F.lit(-1).alias("sign"))
-    plus = changed.select("hire_datetime", "id_department", "id_job", F.lit(1).alias("sign"))
-    rows = minus.unionByName(plus).where(F.year("hire_datetime") == year)
-    labelled = (rows.join(departments.select("id_department", "department"), "id_department")
-                    .join(jobs.select("id_job", "job"), "id_job"))
+def decide(lines: DataFrame, earlier: DataFrame | None, departments: DataFrame, jobs: DataFrame,
+           batch_id: int) -> DataFrame:
+    """What the deliveries in ``lines`` do to each employee, as rows of the fact state.
+
+    ``earlier`` holds the lines of these deliveries from earlier batches.  More
+    lines can take a version back, as when an id turns out to be repeated; such
+    employees get a row that isn't valid.
+    """
+    key = ["id_employee", *DELIVERY_KEY]
+    valid = valid_rows_of_checked(lines if earlier is None else lines.unionByName(earlier), departments, jobs)
+    decided = valid.withColumn("valid", F.lit(True))
+    if earlier is not None:
+        before = valid_rows_of_checked(earlier, departments, jobs)
+        decided = decided.unionByName(before.join(valid, key, "left_anti").withColumn("valid", F.lit(False)))
+    return decided.select(
+        *FACT_COLUMNS[:5], *[F.lit(None).cast("timestamp_ntz").alias(c) for c in FACT_COLUMNS[5:]],
+        F.col("delivered_at").alias(APPLIED[0]), F.col("file_name").alias(APPLIED[1]),
+        F.lit(batch_id).cast("long").alias("decided_in"), "valid")
+
+
+def report_delta(old: DataFrame, new: DataFrame, departments: DataFrame, jobs: DataFrame, year: int) -> DataFrame:
+    """Quarter counts to add to the report: -1 for each old row of the touched
+    employees, +1 for each new one."""
+    place = ["hire_datetime", "id_department", "id_job"]
+    rows = old.select(*place, F.lit(-1).alias("sign")).unionByName(new.select(*place, F.lit(1).alias("sign")))
+    labelled = (rows.where(in_year(F.col("hire_datetime"), year))
+                .join(departments.select("id_department", "department"), "id_department")
+                .join(jobs.select("id_job", "job"), "id_job"))
     quarter = F.quarter("hire_datetime")
-    return labelled.groupBy("department", "job").agg(
-        *[F.sum(F.when(quarter == q, F.col("sign")).otherwise(0)).cast("bigint").alias(f"q{q}")
-          for q in range(1, 5)])
+    sums = labelled.groupBy("department", "job").agg(
+        *[F.sum(F.when(quarter == q, F.col("sign")).otherwise(0)).cast("bigint").alias(f"q{q}") for q in range(1, 5)])
+    return sums.where("q1 != 0 or q2 != 0 or q3 != 0 or q4 != 0")
 
 
 def apply_report_delta(report: DataFrame, delta: DataFrame) -> DataFrame:
@@ -125,6 +106,7 @@ class StreamResult:
     report: DataFrame
     rejects: DataFrame
     merge_counts: DataFrame
+    history: DataFrame
 
 
 def run_delivery_stream(spark: SparkSession, lines_path: str, folder: str, initial_fact: DataFrame,
@@ -143,6 +125,7 @@ def run_delivery_stream(spark: SparkSession, lines_path: str, folder: str, initi
     if store.latest(INITIAL_REPORT_TABLE) is None:
         store.write(hired_by_quarter_of(initial_fact, departments, jobs, year), INITIAL_REPORT_TABLE)
     side = os.path.join(folder, "side")
+    lines_dir = f"{side}/lines"
     deltas_dir = f"{side}/report_deltas"
     reports_dir = f"{side}/reports"
 
@@ -162,38 +145,46 @@ def run_delivery_stream(spark: SparkSession, lines_path: str, folder: str, initi
         write_batch_output(report, f"{reports_dir}/batch_id={batch_id}")
         store.write(spark.read.schema(REPORT_SCHEMA).parquet(f"{reports_dir}/batch_id={batch_id}"), REPORT_TABLE)
 
+    def earlier_lines(lines: DataFrame, batch_id: int) -> DataFrame | None:
+        """Lines of the same deliveries that earlier batches brought.
+
+        The range of delivery times reaches the scan, so row groups of other
+        times are skipped.
+        """
+        batches = completed_batches(spark, lines_dir, before=batch_id)
+        if not batches:
+            return None
+        first, last = lines.agg(F.min(F.unix_micros("delivered_at")), F.max(F.unix_micros("delivered_at"))).first()
+        known = spark.read.schema(lines.schema).parquet(*[f"{lines_dir}/batch_id={b}" for b in batches])
+        return known.where(F.col("delivered_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))) \
+                    .join(lines.select(*DELIVERY_KEY).distinct(), DELIVERY_KEY, "left_semi")
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         state.refresh_marker()
         state.maybe_compact(batch_id)
-        checked = with_error(with_fields(readable(batch)), HIRES, as_of).persist(StorageLevel.MEMORY_AND_DISK)
-        valid = None
+        checked = with_error(with_fields(readable(batch)), HIRES, as_of).drop("line")
+        write_batch_output(checked, f"{lines_dir}/batch_id={batch_id}")
+        lines = spark.read.schema(checked.schema).parquet(f"{lines_dir}/batch_id={batch_id}")
+        if lines.isEmpty():
+            return
+        earlier = earlier_lines(lines, batch_id)
+        state.write_changes(decide(lines, earlier, departments, jobs, batch_id), batch_id)
+        changes = state.read_changes(batch_id)
+        marks = line_marks(lines if earlier is None else lines.unionByName(earlier))
+        counts = (marks.groupBy(*DELIVERY_KEY).agg(F.count_if("accepted").alias("accepted"),
+                                                   F.count_if(~F.col("accepted")).alias("rejected"))
+                  .join(changes.where("valid").groupBy(F.col(APPLIED[1]).alias("file_name"), F.col(APPLIED[0]).alias("delivered_at"))
+                        .agg(F.count("*").alias("valid_records")), DELIVERY_KEY, "left")
+                  .fillna(0, ["valid_records"]).withColumn("counted_in", F.lit(batch_id).cast("long")))
+        write_batch_output(counts, f"{side}/merge_counts/batch_id={batch_id}")
+        old = state.versions(batch_id, changes.select("id_employee").distinct()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if checked.isEmpty():
-                return
-            lines = distinct_lines(checked)
-            write_batch_output(rejects(lines), f"{side}/rejects/batch_id={batch_id}")
-            valid = valid_rows_of_checked(checked, departments, jobs).persist(StorageLevel.MEMORY_AND_DISK)
-            counts = (lines.groupBy(*DELIVERY_KEY).agg(
-                          F.count_if(F.col("error").isNull()).alias("accepted"),
-                          F.count_if(F.col("error").isNotNull()).alias("rejected"))
-                      .join(valid.groupBy(*DELIVERY_KEY).agg(F.count(F.lit(1)).alias("valid_records")),
-                            DELIVERY_KEY, "left")
-                      .fillna(0, ["valid_records"]))
-            write_batch_output(counts, f"{side}/merge_counts/batch_id={batch_id}")
-            versions = latest_versions(valid)
-            old = state.rows_for(versions, before=batch_id).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                new = merge_versions(old, versions, as_of)
-                state.write_changes(new, batch_id)
-                write_batch_output(report_delta(old, new, departments, jobs, year),
-                                   f"{deltas_dir}/batch_id={batch_id}")
-            finally:
-                old.unpersist()
-            publish_report(batch_id)
+            new = last_decisions(old.unionByName(changes.drop("bucket")))
+            write_batch_output(report_delta(current_rows(old, as_of), current_rows(new, as_of), departments, jobs, year),
+                               f"{deltas_dir}/batch_id={batch_id}")
         finally:
-            if valid is not None:
-                valid.unpersist()
-            checked.unpersist()
+            old.unpersist()
+        publish_report(batch_id)
 
     writer = (line_stream(spark, lines_path, max_files_per_trigger).writeStream
               .foreachBatch(apply_batch)
@@ -201,25 +192,37 @@ def run_delivery_stream(spark: SparkSession, lines_path: str, folder: str, initi
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     query.awaitTermination()
-    return _result(spark, store, state, side)
+    return _result(spark, store, state, side, as_of)
 
 
 def _read_side(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not completed_batches(spark, path, latest_only=True):
+    batches = completed_batches(spark, path)
+    if not batches:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id")
+    return spark.read.schema(schema).parquet(*[f"{path}/batch_id={b}" for b in batches])
 
 
-def _result(spark: SparkSession, store: SnapshotStore, state: FactState, side: str) -> StreamResult:
-    fact = state.current().select(*FACT_COLUMNS)
+def _result(spark: SparkSession, store: SnapshotStore, state: FactState, side: str, as_of) -> StreamResult:
+    state.refresh_marker()
+    versions = state.versions()
     table = REPORT_TABLE if store.latest(REPORT_TABLE) is not None else INITIAL_REPORT_TABLE
     report = store.read(table, REPORT_SCHEMA).orderBy(*report_order("department", "job"))
-    rej = _read_side(spark, f"{side}/rejects",
-                     "file_name string, delivered_at timestamp, line_no bigint, data array<string>, error string")
-    counts = _read_side(spark, f"{side}/merge_counts",
-                        "file_name string, delivered_at timestamp, accepted bigint, rejected bigint, "
-                        "valid_records bigint")
-    return StreamResult(fact, report, rej, counts)
+    lines = _read_side(spark, f"{side}/lines", "file_name string, delivered_at timestamp, line_no bigint, "
+                                               "fields array<string>, error string")
+    counts = _read_side(spark, f"{side}/merge_counts", "file_name string, delivered_at timestamp, accepted bigint, "
+                                                       "rejected bigint, valid_records bigint, counted_in bigint")
+    numbers = ["accepted", "rejected", "valid_records"]
+    counts = counts.groupBy(*DELIVERY_KEY).agg(F.max(F.struct("counted_in", *numbers)).alias("last")).select(
+        *DELIVERY_KEY, *[f"last.{c}" for c in numbers])
+    return StreamResult(current_rows(versions, as_of), report, rejects(lines), counts, history_of(versions))
+
+
+def history_of(versions: DataFrame) -> DataFrame:
+    """Versions that deliveries applied, numbered per employee in order of delivery."""
+    in_order = Window.partitionBy("id_employee").orderBy(*APPLIED)
+    return versions.where(F.col(APPLIED[0]).isNotNull()).select(
+        "id_employee", F.col(APPLIED[1]).alias("file_name"), F.col(APPLIED[0]).alias("delivered_at"),
+        F.row_number().over(in_order).cast("bigint").alias("version"), *FACT_COLUMNS[1:5])
 
 
 def _stream_stored(spark: SparkSession, data_dir: str, as_of, run_id: str | None) -> StreamResult:
@@ -247,3 +250,9 @@ def delivery_merge_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     """Per hire delivery merged by the stream: accepted and rejected lines and
     the valid records it brought to the fact."""
     return _stream_stored(spark, data_dir, as_of, run_id).merge_counts
+
+
+def fact_row_history(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
+    """Every version that the stream's deliveries applied to each employee, to
+    audit how a stored row came to be."""
+    return _stream_stored(spark, data_dir, as_of, run_id).history

@@ -1,87 +1,109 @@
-"""The fact as streaming state: a compacted base plus per-batch changes.
+"""The fact as streaming state: every version a delivery brought, by employee.
 
 Rewriting the whole fact on every micro-batch would make each batch cost as
 much as the table.  Instead the state is
 
-* a *base* snapshot of full rows, partitioned by a hash bucket of
-  id_employee, and
-* one *change* folder per micro-batch holding the new full rows of the
-  employees that batch touched.
-
-Every row carries the delivery it came from (applied_delivered_at,
-applied_file_name; NULL for rows of the starting fact), and the current row
-of an employee is the one from the latest delivery.  Because of that rule,
-applying a change twice, or reading a change already folded into the base,
-gives the same table, and a batch re-run after a failure keeps the change
-folder its first attempt completed.  A batch reads only the rows of the employees it
-touches (a semi-join on bucket and id, which lets Spark prune the base to
-the touched buckets) and writes only those rows.  Every ``compact_every``
-batches the changes are folded into a new base snapshot.
+* a *base* snapshot, partitioned by a hash bucket of id_employee, and
+* one *change* folder per micro-batch with what that batch decided.
+
+A row says what one delivery does to one employee: the values it applies, or
+that it applies nothing (``valid`` is false), and which batch decided so.
+Rows of the starting fact have no delivery.  A delivery whose lines arrive
+over several batches is decided again each time, and the last decision
+counts.  An employee's current row is the valid version of the latest
+delivery, so the order in which deliveries arrive doesn't matter, and applying
+a change twice gives the same table.
+
+A batch reads only the buckets of the employees it touches, and writes only
+their rows.  Every ``compact_every`` batches the changes are folded into a new
+base.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterspark.model import FACT_COLUMNS, FACT_SCHEMA
+from rosterspark.functions import ntz_literal
+from rosterspark.model import DEFAULT_AS_OF, FACT_COLUMNS, FACT_SCHEMA
 from rosterspark.sources.snapshots import SnapshotStore, completed_batches, write_batch_output
 
 APPLIED = ["applied_delivered_at", "applied_file_name"]
-STATE_COLUMNS = FACT_COLUMNS + APPLIED
-# Rows as stored: the fact, its source delivery, and the hash bucket that
-# partitions the base (an empty base has no files to infer this from).
-STATE_SCHEMA = T.StructType(FACT_SCHEMA.fields + [
+VALUES = FACT_COLUMNS[1:5]
+AUDIT = FACT_COLUMNS[5:]
+STATE_COLUMNS = [*FACT_COLUMNS, *APPLIED, "decided_in", "valid"]
+STATE_SCHEMA = T.StructType([
+    *FACT_SCHEMA.fields,
     T.StructField("applied_delivered_at", T.TimestampType()),
     T.StructField("applied_file_name", T.StringType()),
+    T.StructField("decided_in", T.LongType()),
+    T.StructField("valid", T.BooleanType()),
     T.StructField("bucket", T.IntegerType()),
 ])
 BASE_TABLE = "fact_base"
 MARKER_TABLE = "fact_compacted_through"
-BUCKETS = 64
-
 
-def bucket(id_col) -> F.Column:
-    return F.pmod(F.xxhash64(id_col), F.lit(BUCKETS)).cast("int")
 
+def last_decisions(rows: DataFrame) -> DataFrame:
+    """Per employee and delivery the version that the last batch left, if any."""
+    last = F.max(F.struct("decided_in", "valid", F.struct(*VALUES, *AUDIT).alias("row"))).alias("last")
+    return (rows.groupBy("id_employee", *APPLIED).agg(last).where("last.valid")
+                .select("id_employee", *[F.col(f"last.row.{c}").alias(c) for c in VALUES + AUDIT], *APPLIED,
+                        "last.decided_in", "last.valid"))
 
-def _by_bucket(rows: DataFrame) -> DataFrame:
-    """Rows with their bucket, clustered so each bucket is written as one file."""
-    with_bucket = rows.withColumn("bucket", bucket(F.col("id_employee")))
-    return with_bucket.repartition(BUCKETS, "bucket")
 
+def current_rows(versions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The fact that ``versions`` add up to, one row per employee.
 
-def latest_rows(rows: DataFrame) -> DataFrame:
-    """One row per employee: the one from the latest delivery (rows of the
-    starting fact rank first).  Copies of one row tie and are equal."""
-    order = F.struct(F.coalesce(F.col("applied_delivered_at"), F.lit("0001-01-01 00:00:00").cast("timestamp")),
-                     F.coalesce(F.col("applied_file_name"), F.lit("")))
-    best = F.max(F.struct(order.alias("o"), F.struct(*STATE_COLUMNS[1:]).alias("r")))
-    return (rows.groupBy("id_employee").agg(best.alias("_b"))
-                .select("id_employee", *[F.col("_b.r." + c).alias(c) for c in STATE_COLUMNS[1:]]))
+    Rows of the starting fact yield to any delivery but keep their audit
+    columns; other employees count as inserted at ``as_of``.
+    """
+    stored = F.col(APPLIED[0]).isNull()
+    latest = F.max(F.struct((~stored).alias("delivered"), *APPLIED, F.struct(*VALUES).alias("row"))).alias("latest")
+    audit = F.max(F.when(stored, F.struct(*AUDIT))).alias("audit")
+    return versions.groupBy("id_employee").agg(latest, audit).select(
+        "id_employee", *[F.col(f"latest.row.{c}").alias(c) for c in VALUES],
+        F.when(F.col("audit").isNull(), ntz_literal(as_of)).otherwise(F.col("audit.created_timestamp"))
+         .alias("created_timestamp"),
+        F.col("audit.updated_timestamp").alias("updated_timestamp"))
 
 
 class FactState:
-    """Fact rows with their source delivery, kept under ``folder``."""
+    """Versions of fact rows, kept under ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 16):
+    ``buckets`` is fixed when the state is first written and stored with it.
+    Choose it so that one bucket of the whole history is a few hundred MB.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 16, buckets: int = 64):
         self.spark = spark
         self.store = SnapshotStore(spark, os.path.join(folder, "tables"))
         self.changes_dir = os.path.join(folder, "fact_changes")
         self.compact_every = compact_every
+        self.buckets = buckets
         self._marker: int | None = None
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("id_employee"), F.lit(self.buckets)).cast("int")
+
+    def _write_base(self, rows: DataFrame, through: int) -> None:
+        """Write a new base, in as many files per bucket as its size asks for."""
+        rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        self.store.write(rows, BASE_TABLE, partition_by=["bucket"])
+        self.store.write(self.spark.createDataFrame([(through, self.buckets)], "compacted_through long, buckets int"),
+                         MARKER_TABLE)
+        self._marker = through
+
     def initialise(self, initial_fact: DataFrame) -> None:
-        if self.store.latest(BASE_TABLE) is not None:
+        if self.store.latest(MARKER_TABLE) is not None:
+            self.buckets = self.store.read(MARKER_TABLE).first().buckets
             return
-        base = initial_fact.select(*FACT_COLUMNS, F.lit(None).cast("timestamp").alias(APPLIED[0]),
-                                   F.lit(None).cast("string").alias(APPLIED[1]))
-        self.store.write(_by_bucket(base), BASE_TABLE, partition_by=["bucket"])
-        self.store.write(self.spark.createDataFrame([(-1,)], "compacted_through bigint"), MARKER_TABLE)
-        self._marker = -1
+        self._write_base(initial_fact.select(
+            *FACT_COLUMNS, F.lit(None).cast("timestamp").alias(APPLIED[0]), F.lit(None).cast("string").alias(APPLIED[1]),
+            F.lit(-1).cast("long").alias("decided_in"), F.lit(True).alias("valid")), -1)
 
     def refresh_marker(self) -> None:
         """Forget the cached compaction marker (call at the start of a batch)."""
@@ -92,38 +114,27 @@ class FactState:
             self._marker = self.store.read(MARKER_TABLE).first().compacted_through
         return self._marker
 
-    def _changes(self, after: int, before: int | None) -> DataFrame | None:
-        """Change rows of the complete batches in (after, before), read by
-        explicit folder so older, compacted batches are never listed."""
-        batches = completed_batches(self.spark, self.changes_dir, after=after, before=before)
-        if not batches:
-            return None
-        paths = [f"{self.changes_dir}/batch_id={b}" for b in batches]
-        return self.spark.read.schema(STATE_SCHEMA).parquet(*paths).select("bucket", *STATE_COLUMNS)
-
-    def _rows(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        base = self.store.read(BASE_TABLE, STATE_SCHEMA).select("bucket", *STATE_COLUMNS)
-        changes = self._changes(self._compacted_through(), before)
-        rows = base if changes is None else base.unionByName(changes)
-        if keys is not None:
-            rows = rows.join(keys, ["bucket", "id_employee"], "left_semi")
-        return latest_rows(rows)
-
-    def current(self, before: int | None = None) -> DataFrame:
-        """The whole fact, with the source delivery of each row; with
-        ``before``, as it stood before that batch."""
-        return self._rows(before=before)
-
-    def rows_for(self, ids: DataFrame, before: int) -> DataFrame:
-        """Rows of the given employees as they stood before batch ``before``.
-        Reading only earlier batches keeps the result the same if it is
-        recomputed after this batch has written its own changes."""
-        keys = ids.select("id_employee").distinct().withColumn("bucket", bucket(F.col("id_employee")))
-        return self._rows(keys, before)
-
-    def write_changes(self, new_rows: DataFrame, batch_id: int) -> None:
-        write_batch_output(new_rows.withColumn("bucket", bucket(F.col("id_employee")))
-                           .select("bucket", *STATE_COLUMNS), f"{self.changes_dir}/batch_id={batch_id}")
+    def versions(self, before: int | None = None, employees: DataFrame | None = None) -> DataFrame:
+        """Versions that stand, of all employees or of those given.
+
+        With ``before``, as they stood before that batch, which stays the same
+        if it is read again after the batch has written its own changes.
+        """
+        rows = self.store.read(BASE_TABLE, STATE_SCHEMA)
+        batches = completed_batches(self.spark, self.changes_dir, after=self._compacted_through(), before=before)
+        if batches:
+            paths = [f"{self.changes_dir}/batch_id={b}" for b in batches]
+            rows = rows.unionByName(self.spark.read.schema(STATE_SCHEMA).parquet(*paths))
+        if employees is not None:
+            touched = [r.bucket for r in employees.select(self._bucket().alias("bucket")).distinct().collect()]
+            rows = rows.where(F.col("bucket").isin(touched)).join(employees, "id_employee", "left_semi")
+        return last_decisions(rows)
+
+    def write_changes(self, decisions: DataFrame, batch_id: int) -> None:
+        write_batch_output(decisions.withColumn("bucket", self._bucket()), f"{self.changes_dir}/batch_id={batch_id}")
+
+    def read_changes(self, batch_id: int) -> DataFrame:
+        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.changes_dir}/batch_id={batch_id}")
 
     def maybe_compact(self, batch_id: int) -> None:
         """At the start of a batch, fold the changes of earlier batches into a
@@ -132,6 +143,4 @@ class FactState:
         through = batch_id - 1
         if through < 0 or (through + 1) % self.compact_every or through <= self._compacted_through():
             return
-        self.store.write(_by_bucket(self.current(before=batch_id)), BASE_TABLE, partition_by=["bucket"])
-        self.store.write(self.spark.createDataFrame([(through,)], "compacted_through bigint"), MARKER_TABLE)
-        self._marker = through
+        self._write_base(self.versions(before=batch_id), through)

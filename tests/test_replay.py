@@ -10,8 +10,10 @@ import pytest
 
 from rosterspark.model import FACT_COLUMNS
 from rosterspark.plans import replay
+from rosterspark.plans.loads import delivery_load_audit, hire_rejects_view
+from rosterspark.plans.reports import hired_by_quarter_of
 from rosterspark.sources.tables import read_table
-from rosterspark.streaming.deliveries import run_delivery_stream
+from rosterspark.streaming.deliveries import delivery_merge_counts, run_delivery_stream
 from rosterspark.streaming.rejects import run_reject_stream
 from tests.builders import UTC, delivery, dim_row, fact_row, write_tables
 
@@ -140,17 +142,53 @@ def test_stream_with_restart_equals_batch_replay(spark, tmp_dir, compact_every):
     assert sorted(tuple(r) for r in rerun.fact.collect()) == got
     assert [tuple(r) for r in rerun.report.collect()] == [tuple(r) for r in result.report.collect()]
     report = [tuple(r) for r in result.report.collect()]
-    from rosterspark.plans.reports import hired_by_quarter_of
     batch_report = [tuple(r) for r in hired_by_quarter_of(result.fact, deps, jobs).collect()]
     assert report == batch_report
     rejects = run_reject_stream(spark, landing, os.path.join(tmp_dir, "rejects"))
-    from rosterspark.plans.loads import hire_rejects_view
     assert sorted(rejects.collect()) == sorted(hire_rejects_view(spark, tmp_dir).collect())
 
 
+def test_deliveries_that_span_files(spark, tmp_dir):
+    """Each delivery lands as two files, one file per batch, halves far apart and one captured twice."""
+    deliveries = make_deliveries(seed=5, n_deliveries=2)
+    # Made up: the second half repeats an id in another spelling, which takes the first half's version back.
+    deliveries.append(("late.csv", dt.datetime(2024, 1, 1, tzinfo=UTC), [
+        "1,First,2021-02-03T04:05:06Z,1,1", "2,Kept,2021-02-03T04:05:06Z,1,1", "77,Gone,2021-02-03T04:05:06Z,1,1",
+        "01,Second,2021-02-03T04:05:06Z,1,1", "2,Newer,2021-05-03T04:05:06Z,2,2", "077,Gone,2021-02-03T04:05:06Z,1,1"]))
+    stored = _world(spark, tmp_dir, deliveries)
+    schema = read_table(spark, tmp_dir, "hire_lines").schema
+    deps, jobs = read_table(spark, tmp_dir, "dim_departments"), read_table(spark, tmp_dir, "dim_jobs")
+    fact = read_table(spark, tmp_dir, "fact_hired_employees")
+    halves = [[], []]
+    for name, at, lines in deliveries:
+        rows = delivery(name, lines, at)
+        halves[0].append(rows[:3])
+        halves[1].append(rows[2:])
+    expected = brute_force(stored, deliveries, {1, 2}, {1, 2})
+    for name, order in {"forward": halves[0] + halves[1], "backward": halves[1] + halves[0]}.items():
+        landing = os.path.join(tmp_dir, name)
+        for n, rows in enumerate(order):
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(tmp_dir, f"{name}_parts", str(n)))
+        os.makedirs(landing)
+        for n in range(len(order)):
+            part = next(f for f in os.listdir(os.path.join(tmp_dir, f"{name}_parts", str(n))) if f.endswith(".parquet"))
+            os.rename(os.path.join(tmp_dir, f"{name}_parts", str(n), part), os.path.join(landing, f"{n}.parquet"))
+            os.utime(os.path.join(landing, f"{n}.parquet"), (1_700_000_000 + n, 1_700_000_000 + n))
+        result = run_delivery_stream(spark, landing, os.path.join(tmp_dir, f"{name}_state"), fact, deps, jobs,
+                                     max_files_per_trigger=1, compact_every=3)
+        assert sorted(tuple(r) for r in result.fact.collect()) == expected
+        assert result.report.collect() == hired_by_quarter_of(result.fact, deps, jobs).collect()
+        assert sorted(result.rejects.collect()) == sorted(hire_rejects_view(spark, tmp_dir).collect())
+        counts = {r.file_name: r for r in result.merge_counts.where("delivered_at >= '2024-01-01'").collect()}
+        assert tuple(counts["late.csv"])[2:] == (6, 0, 1)
+        assert result.merge_counts.count() == len(deliveries)
+        history = [tuple(r)[1:] for r in result.history.where("id_employee = 2").orderBy("version").collect()]
+        assert history[-1][0] == "late.csv" and history[-1][3] == "Newer"
+        assert [h[2] for h in history] == list(range(1, len(history) + 1))
+        assert result.history.where("id_employee = 77").count() == 0
+
+
 def test_delivery_merge_counts_agree_with_the_load_audit(spark, small_dir):
-    from rosterspark.plans.loads import delivery_load_audit
-    from rosterspark.streaming.deliveries import delivery_merge_counts
     counts = {(r.file_name, r.delivered_at): (r.accepted, r.rejected, r.valid_records)
               for r in delivery_merge_counts(spark, small_dir).collect()}
     audit = {(r.file_name, r.delivered_at): (r.accepted, r.rejected)
