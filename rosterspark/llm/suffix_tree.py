@@ -233,7 +233,7 @@ def _frequent_contexts(grams: DataFrame, depth: int, least: float) -> tuple[np.n
 
 
 def fit_corpus(
-    df: DataFrame, text: str = "text", least_share: float = 5e-5, least_gain: float = 0.02, smoothing: float = 8.0,
+    df: DataFrame, text: str = "text", least_share: float = 1e-5, least_gain: float = 0.02, smoothing: float = 8.0,
     frequent_words: int = 500_000,
 ) -> CorpusModel:
     """Count all texts of ``df`` and build the tree and the word table.
