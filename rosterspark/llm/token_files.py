@@ -180,21 +180,36 @@ class PieceEncoder:
     #: A piece of plain words, marks and single line breaks, and its parts.
     _PLAIN = re.compile(r" ?[A-Za-zß-öø-ÿ]+[.,!?]*(?:\n[A-Za-zß-öø-ÿ]+[.,!?]*)*")
     _PART = re.compile(r" ?[A-Za-zß-öø-ÿ]+|[.,!?]+|\n")
+    _WORD = re.compile(r" ?[A-Za-z]+")
 
     def __init__(self, tokenizer_file: str, limit: int = 400_000):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_file), limit
         self.pieces, self.parts = _Known(), _Known()
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        #: Whether a plain word goes to the model as it is, but for its space.
+        self.direct = (self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, ByteLevel)
+                       and not any(self._WORD.fullmatch(token.content) for token in added))
+
+    def _encode_parts(self, parts: list[str]) -> list[list[int]]:
+        """Ids of each part; plain words skip the steps before the model, which cost more than the model itself."""
+        plain = [self.direct and x.isascii() and x.removeprefix(" ").isalpha() for x in parts]
+        others = [x for x, word in zip(parts, plain, strict=True) if not word]
+        encoded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        tokenize = self.tokenizer.model.tokenize
+        return [[token.id for token in tokenize(x.replace(" ", "Ġ"))] if word else next(encoded).ids
+                for x, word in zip(parts, plain, strict=True)]
 
     def _learn(self) -> None:
         """Encode the pieces seen for the first time."""
         new = [piece[0] if isinstance(piece, tuple) else f" {piece}" for piece in self.pieces.numbers.new]
         plain, split = self._PLAIN.fullmatch, self._PART.findall
-        parts = [split(x) if plain(x) else [x] for x in new]
+        parts = [(x,) if x[1:].isalpha() or not plain(x) else split(x) for x in new]
         used = np.fromiter(map(self.parts.numbers.__getitem__, chain.from_iterable(parts)), np.int64)
         if self.parts.numbers.new:
-            made = [x.ids for x in self.tokenizer.encode_batch_fast(self.parts.numbers.new, add_special_tokens=False)]
+            made = self._encode_parts(self.parts.numbers.new)
             self.parts.add(np.fromiter(chain.from_iterable(made), np.uint32), np.fromiter(map(len, made), np.int64))
         ids, sizes = self.parts.fetch(used)
         count = np.fromiter(map(len, parts), np.int64, len(parts))
