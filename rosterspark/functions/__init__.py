@@ -7,6 +7,7 @@ from rosterspark.functions.timestamps import (
     ntz_literal,
     parse_hire_datetime,
     utc_micros,
+    utc_wall_clock,
 )
 
 __all__ = [
@@ -16,4 +17,5 @@ __all__ = [
     "split_csv_line",
     "to_int32",
     "utc_micros",
+    "utc_wall_clock",
 ]

@@ -33,7 +33,9 @@ def parse_hire_datetime(text: Column) -> Column:
 
 
 def ntz_literal(value) -> Column:
-    """timestamp_ntz literal from 'YYYY-MM-DD HH:MM:SS' text or a naive datetime."""
+    """timestamp_ntz literal from 'YYYY-MM-DD HH:MM:SS' text or a naive datetime; a column stays as it is."""
+    if isinstance(value, Column):
+        return value
     if isinstance(value, _dt.datetime):
         value = value.strftime("%Y-%m-%d %H:%M:%S")
     return F.lit(str(value).replace("T", " ")).cast("timestamp_ntz")
@@ -44,6 +46,12 @@ def epoch_micros_ntz(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
+def utc_wall_clock(ts: Column) -> Column:
+    """What a clock in UTC shows at an instant, whatever the session's time zone."""
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def utc_micros(value) -> int:
     """Microseconds since the epoch of 'YYYY-MM-DD HH:MM:SS' read as UTC."""
     if not isinstance(value, _dt.datetime):

@@ -56,9 +56,13 @@ class SnapshotStore:
     def path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v={version}"
 
+    def next_path(self, table: str) -> str:
+        """Folder of the version to be written next."""
+        return self.path(table, self._next_version(table))
+
     def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the next version of ``table``; returns its folder."""
-        target = self.path(table, self._next_version(table))
+        target = self.next_path(table)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
