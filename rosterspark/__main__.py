@@ -15,10 +15,10 @@ import argparse
 import inspect
 import sys
 
-from rosterspark.plans import audits, checks, exports, loads, merges, pipeline, replay, reports
+from rosterspark.plans import all_feeds, audits, checks, exports, histories, loads, merges, pipeline, replay, reports
 from rosterspark.streaming import deliveries, rejects
 
-MODULES = [loads, merges, reports, exports, checks, audits, replay, pipeline, deliveries, rejects]
+MODULES = [loads, merges, reports, exports, checks, audits, replay, pipeline, histories, all_feeds, deliveries, rejects]
 
 
 def jobs() -> dict:
@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="rosterspark", description="Run a hiring-data job.")
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet")
-    parser.add_argument("--output", help="write the rows here as Parquet")
+    parser.add_argument("--output", help="write the rows to this new folder as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--master", help="Spark master for a local run, e.g. local[*]")
     args = parser.parse_args(argv)
@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = builder.getOrCreate()
     result = available[args.job](spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

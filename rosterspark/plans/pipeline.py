@@ -8,6 +8,7 @@ restarted after a stop finishes from where it stopped with the same results.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,9 @@ from rosterspark.model import (
 from rosterspark.operators.aggregates import report_order
 from rosterspark.plans.exports import json_records
 from rosterspark.plans.loads import run_load
-from rosterspark.plans.merges import run_dimension_refresh, run_fact_refresh
+from rosterspark.plans.merges import EmptyStagingError, run_dimension_refresh, run_fact_refresh
 from rosterspark.plans.reports import departments_above_mean_of, hired_by_quarter_of
+from rosterspark.plans.warehouse import Warehouse
 from rosterspark.session import state_dir
 from rosterspark.sources.exports import write_json_lines
 from rosterspark.sources.snapshots import SnapshotStore
@@ -80,12 +82,13 @@ def run_full_refresh(spark: SparkSession, data_dir: str, folder: str, as_of=DEFA
     _in_parallel([report(quarterly, "report_hired_by_quarter"), report(above, "report_departments_above_mean")])
     q = store.read("report_hired_by_quarter")
     a = store.read("report_departments_above_mean")
+    exports = SnapshotStore(spark, folder + "/exports")
     _in_parallel([
         lambda: write_json_lines(json_records(q, report_order("department", "job")
                                               + [F.col("department"), F.col("job")]),
-                                 folder + "/exports/hired_by_quarter"),
+                                 exports.next_path("hired_by_quarter")),
         lambda: write_json_lines(json_records(a, [F.desc("hired"), F.asc("id")]),
-                                 folder + "/exports/departments_above_mean")])
+                                 exports.next_path("departments_above_mean"))])
     return q.orderBy(*report_order("department", "job"))
 
 
@@ -95,53 +98,36 @@ def full_refresh_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, ye
     return run_full_refresh(spark, data_dir, state_dir(spark, "full_refresh", run_id), as_of, year)
 
 
-# Where a hire load followed by the fact refresh can stop, and which snapshot
-# of staging and of the fact a reader sees at that point.
-STOP_POINTS = [
-    ("load stopped before its staging snapshot completed", "previous", "previous"),
-    ("merge stopped before its fact snapshot completed", "new", "previous"),
-    ("run completed", "new", "new"),
-]
-
-
 def interrupted_load_state(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """What staging and the fact hold when a hire load or the fact merge
     stops midway, before any restart.
 
-    Every write is a new snapshot that only becomes visible once complete, so
-    a stop leaves the previous snapshot of the table being written: staging
-    keeps its earlier rows (none, for a first load) and the fact keeps the
-    stored rows; nothing is half-written.  One row per stop point and table:
+    Runs the load and the merge on a warehouse of their own and looks at its
+    tables where each could stop.  A write is a new snapshot that only becomes
+    visible once complete, so a stop leaves the previous snapshot of the table
+    being written: staging keeps its earlier rows (none, for a first load) and
+    the fact keeps the stored rows.  One row per stop point and table:
     stop_point, table_name, snapshot ('previous' or 'new'), rows and ids
     (distinct raw id texts for staging, distinct id_employee for the fact).
     """
-    from rosterspark.operators.conform import typed_hires, valid_hires, with_hire_reason
-    from rosterspark.operators.merge import hire_actions, merged_fact
-    from rosterspark.plans.loads import staging
-
-    staged = staging(spark, data_dir, HIRES, as_of)
-    stored = read_table(spark, data_dir, HIRES.stored_table)
-    deps = read_table(spark, data_dir, DEPARTMENTS.stored_table)
-    jobs = read_table(spark, data_dir, JOBS.stored_table)
-    merged = merged_fact(hire_actions(valid_hires(with_hire_reason(typed_hires(staged), deps, jobs)), stored),
-                         as_of)
-    counts = {
-        # A first load has no earlier staging snapshot: it is empty.
-        ("stg_hired_employees", "previous"): staged.where(F.lit(False)).agg(
-            F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids")),
-        ("stg_hired_employees", "new"): staged.agg(F.count(F.lit(1)).alias("rows"),
-                                                   F.count_distinct("id").alias("ids")),
-        ("fact_hired_employees", "previous"): stored.agg(F.count(F.lit(1)).alias("rows"),
-                                                         F.count_distinct("id_employee").alias("ids")),
-        ("fact_hired_employees", "new"): merged.agg(F.count(F.lit(1)).alias("rows"),
-                                                    F.count_distinct("id_employee").alias("ids")),
-    }
-    out = None
-    for stop, staging_snapshot, fact_snapshot in STOP_POINTS:
-        for table, snapshot in (("stg_hired_employees", staging_snapshot),
-                                ("fact_hired_employees", fact_snapshot)):
-            part = counts[(table, snapshot)].select(
-                F.lit(stop).alias("stop_point"), F.lit(table).alias("table_name"),
-                F.lit(snapshot).alias("snapshot"), "rows", "ids")
-            out = part if out is None else out.unionByName(part)
-    return out
+    house = Warehouse(spark, state_dir(spark, "interrupted_load"))
+    house.adopt(data_dir)
+    found = []
+
+    def look(stop_point: str, staging_snapshot: str, fact_snapshot: str) -> None:
+        for name, table, key, snapshot in (("stg_hired_employees", house.staged(HIRES), "id", staging_snapshot),
+                                           ("fact_hired_employees", house.table(HIRES), "id_employee", fact_snapshot)):
+            counts = table.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("ids"))
+            found.append(counts.select(F.lit(stop_point).alias("stop_point"), F.lit(name).alias("table_name"),
+                                       F.lit(snapshot).alias("snapshot"), "rows", "ids"))
+
+    look("load stopped before its staging snapshot completed", "previous", "previous")
+    house.load(data_dir, HIRES, as_of)
+    look("merge stopped before its fact snapshot completed", "new", "previous")
+    try:
+        house.refresh(HIRES, as_of)
+    except EmptyStagingError:  # a merge without staged rows leaves the fact as it is
+        look("merge refused as staging is empty", "new", "previous")
+    else:
+        look("run completed", "new", "new")
+    return reduce(DataFrame.unionByName, found)

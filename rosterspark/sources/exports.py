@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 def write_json_lines(lines: DataFrame, path: str) -> None:
     """Write (line_no, json) rows as a text file of JSON objects in line order.
 
-    The export folder is replaced.  A global sort on line_no range-partitions
+    The folder must be new.  A global sort on line_no range-partitions
     the lines, so reading the part files in name order gives report order.
     """
-    lines.select("line_no", "json").orderBy("line_no").select("json").write.mode("overwrite").text(path)
+    lines.select("line_no", "json").orderBy("line_no").select("json").write.text(path)
