@@ -60,8 +60,8 @@ class WindowSet:
             self.sieves[own][np.fromiter(found, np.uint64, len(found)) & _SIEVE] = True
 
     def hits(self, part: Slice, words: Words) -> dict[int, list[tuple[str, int, int]]]:
-        """Per text with hits: item, first and last word of each occurrence, joined where they overlap."""
-        found: dict[tuple[int, str], list[list[int]]] = defaultdict(list)
+        """Per text with hits: item, first and last word of each occurrence, joined where windows of one width overlap."""
+        found: dict[tuple[int, str, int], list[list[int]]] = defaultdict(list)
         for own, known in self.known.items():
             at, keys = windows(words, own)
             near = self.sieves[own][keys & _SIEVE]
@@ -70,13 +70,13 @@ class WindowSet:
                     text = int(words.text[first])
                     start = first - int(words.first[text])
                     for item in known[key].get(_spelled(part, words, first, own), ()):
-                        runs = found[text, item]
+                        runs = found[text, item, own]  # starts only rise within a width
                         if runs and start <= runs[-1][1] + 1:
                             runs[-1][1] = start + own - 1
                         else:
                             runs.append([start, start + own - 1])
         out = defaultdict(list)
-        for (text, item), runs in found.items():
+        for (text, item, _), runs in found.items():
             out[text] += [(item, *run) for run in runs]
         return out
 

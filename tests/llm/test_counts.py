@@ -68,6 +68,16 @@ def test_benchmark_hits_match_plain_python_in_any_number_of_blocks(spark, rows,
     assert mark_benchmark_text(rows, items.where("false"), ["doc_id"]).where("n_hit > 0").count() == 0
 
 
+def test_a_short_and_a_long_text_of_one_item_are_both_found(spark):
+    passage, question = (" ".join(f"{kind}{i}" for i in range(n)) for kind, n in (("p", 100), ("q", 10)))
+    items = [(1, passage), (1, question)]
+    texts = [f"{passage} {question}", f"{question} {passage}", f"so {passage} and {question} end"]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    found = mark_benchmark_text(docs, spark.createDataFrame(items, "item_id long, text string"), ["doc_id"], with_text=True).collect()
+    assert {r["doc_id"]: tuple(r)[1:6] for r in found} == {i: marks(t, items) for i, t in enumerate(texts)}
+    assert {r["doc_id"]: r["clean_text"].split() for r in found} == {0: [], 1: [], 2: ["so", "and", "end"]}
+
+
 def test_hit_spans_are_cut_out(spark):
     docs = spark.createDataFrame([(1, f"Before this. {TEXTS[0]} After that.")], "doc_id long, text string")
     items = spark.createDataFrame([(1, TEXTS[0])], "item_id long, text string")
