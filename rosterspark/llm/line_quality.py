@@ -2,7 +2,8 @@
 
 Each line is judged by itself: does it read like prose, like navigation or
 like boilerplate? Failing lines are taken out, and a document that loses too
-much of its text this way is rejected as a whole. Counts over the whole text
+much of its text this way is rejected as a whole. Where prose follows a menu on
+the same line, only the menu goes. Counts over the whole text
 (repeated word windows, length) reject a document before its lines matter.
 """
 
@@ -34,6 +35,8 @@ _BOILERPLATE = re.compile(
     re.IGNORECASE,
 )
 _MENU = re.compile(r"(?:[^|>»•·/]{1,30}[|>»•·/]\s*){3,}")
+_SPACED_MENU = re.compile(r"(?:[^|>»•·/]{1,30}[|>»•·/]\s+){3,}")
+_SEPARATOR = re.compile(r"[|>»•·/]")
 
 
 @dataclass(frozen=True)
@@ -46,9 +49,26 @@ class LineRules:
     max_shouts_per_word: float = 0.5  # punctuation: exclamation and question marks
     min_letters: float = 0.5  # share of letters among characters that are no white space
     boilerplate_words: int = 30  # a longer line that names a policy is prose about it
+    entry_chars: int = 80  # text after a menu with more characters per entry than this is prose
     max_lost: float = 0.5  # share of a document's characters that its failing lines may hold
 
 
+def after_menu(line: str, rules: LineRules = LineRules()) -> str:
+    """The line without a menu at its start; short entries that follow belong to the menu.
+
+    Prose may begin with slashes as in "and/or", so only separators before a
+    space are cut from it.
+    """
+    menu = _MENU.match(line)
+    if not menu:
+        return line
+    rest = line[menu.end() :]
+    if len(rest) <= rules.entry_chars * (1 + len(_SEPARATOR.findall(rest))):
+        return ""
+    spaced = _SPACED_MENU.match(line)
+    return line[spaced.end() :] if spaced else line
+
+
 def line_fault(line: str, rules: LineRules = LineRules()) -> str | None:
     """The rule that a line fails: punctuation, navigation, boilerplate or none."""
     words = len(line.split())
@@ -58,7 +78,7 @@ def line_fault(line: str, rules: LineRules = LineRules()) -> str | None:
         return "punctuation"
     if line.count("!") + line.count("?") > rules.max_shouts_per_word * words + 2:
         return "punctuation"
-    if _MENU.match(line):
+    if not after_menu(line, rules):
         return "navigation"
     solid = len(line) - line.count(" ")
     if solid > 20 and len(re.findall(r"[^\W\d_]", line)) < rules.min_letters * solid:
@@ -69,13 +89,15 @@ def line_fault(line: str, rules: LineRules = LineRules()) -> str | None:
 
 
 def clean_lines(text: str, rules: LineRules = LineRules()) -> tuple[str, int]:
-    """The text without its failing lines, and how many characters those hold."""
+    """The text without its failing lines and menus, and how many characters those hold."""
     kept, lost = [], 0
     for line in text.split("\n"):
-        if line_fault(line, rules):
+        rest = after_menu(line, rules) or line
+        if line_fault(rest, rules):
             lost += len(line)
         else:
-            kept.append(line)
+            kept.append(rest)
+            lost += len(line) - len(rest)
     return "\n".join(kept), lost
 
 

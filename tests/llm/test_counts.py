@@ -4,7 +4,7 @@ import hashlib
 import re
 
 from rosterspark.llm.decontamination import mark_benchmark_text
-from rosterspark.llm.line_quality import judge_lines, line_fault
+from rosterspark.llm.line_quality import clean_lines, judge_lines, line_fault
 from tests.llm.conftest import TEXTS
 
 
@@ -40,6 +40,17 @@ def test_failing_lines_are_cut_and_sink_the_document(spark, no_rows):
     assert judge_lines(no_rows, ["doc_id"]).count() == 0
 
 
+def test_prose_after_a_menu_on_its_line_stays(spark):
+    prose = " ".join(f"On day {i} the council talked about bridge number {i * i} and went home." for i in range(400))
+    menus = ["Home > News > Local > ", "Home | News | Sport | Shop | " * 20]
+    texts = [menu + prose for menu in menus]
+    found = judge_lines(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), ["doc_id"]).orderBy("doc_id").collect()
+    assert [(r["kept"], r["clean_text"], r["lost_chars"]) for r in found] == [(True, prose, len(menu)) for menu in menus]
+    assert line_fault("Home > News > Local > Council talks about the bridge") == "navigation"
+    for line in (f"He/she and/or they/them said: {prose}", "新闻 > 本地 > 城市 > " + "市议会今天讨论了那座桥的问题。" * 50):
+        assert clean_lines(line)[0] == line.removeprefix("新闻 > 本地 > 城市 > ")
+
+
 def marks(text, items):
     """Words, hit words and items by trying every window of every item."""
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
