@@ -6,9 +6,11 @@ ones of each, in any order common to all sets; with frequent shingles last,
 few unrelated documents do.
 
 Equal sets count once. Sets of equal size with equal first shingles form one
-group, and only groups are joined. Candidates between neighbours are verified
-first. Then only pairs that this has not connected are expanded to members and
-verified, so a large family of copies costs a link each, not a link per pair.
+group, and only groups are joined. All links between different sets can be
+listed and counted. Components alone need fewer: candidates between neighbours
+are verified first, then only pairs that this has not connected are expanded to
+members and verified, so a large family of copies costs a link each, not a link
+per pair.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -248,37 +251,83 @@ def _unconnected(shared: DataFrame, members: DataFrame, stars: DataFrame) -> Dat
         (F.col("centre_a") != F.col("centre_b")) & ((F.col("group_a") != F.col("group_b")) | (F.col("a") < F.col("b")))).select("a", "b")
 
 
-def join_documents(df: DataFrame, key: str = "doc_id", text: str = "text", frequent_shingles: int = 1_000_000) -> DataFrame:
-    """Per row its key, ``n_shingles`` and ``component_id``, the lowest key reachable by links.
+class _Sets(NamedTuple):
+    """What the join works on: described rows, their distinct sets, and shingles that groups of sets share."""
 
-    A null text or one without words has an empty set, links with nothing and
-    stands for itself. Rows that repeat a key share a component if their texts
-    link. Other columns play no part and an empty table gives an empty result.
-    """
+    rows: DataFrame
+    sets: DataFrame
+    shared: DataFrame
+
+
+def _distinct_sets(df: DataFrame, key: str, text: str, frequent_shingles: int) -> _Sets:
     common = common_shingles(df, text, frequent_shingles)
     with _small_batches(df.sparkSession):
         rows = written(describe(df, key, text, *common), "shingled")
     # Groups that happen to share a number only bring more candidates.
     filled = rows.where("size > 0").withColumn("group", F.xxhash64("size", "first_id"))
     sets = written(filled.groupBy("id").agg(
-        F.min("key").alias("lowest"), *(F.first(c).alias(c) for c in ("size", "group", "sketch", "short"))).withColumn(
+        F.min("key").alias("lowest"), F.count("*").alias("copies"),
+        *(F.first(c).alias(c) for c in ("size", "group", "sketch", "short"))).withColumn(
         "number", F.monotonically_increasing_id()), "distinct_sets")
-    members = sets.select("group", "number", "short")
     heads = filled.groupBy("group", "size", "first_id").agg(F.first("first").alias("first"))
     postings = heads.select("group", F.col("size").cast("int").alias("size"), F.posexplode("first").alias("place", "token"))
     uses = F.count("*").over(Window.partitionBy("token"))
     shared = written(postings.withColumn("uses", uses).where("uses > 1").drop("uses"), "shared_shingles")
+    return _Sets(rows, sets, shared)
+
+
+def _every_link(found: _Sets, df: DataFrame, text: str) -> DataFrame:
+    """All pairs of set numbers that link: with nothing connected yet, no candidate is left out."""
+    nothing = df.sparkSession.createDataFrame([], "a long, b long")
+    return verify(_unconnected(found.shared, found.sets.select("group", "number", "short"), nothing), found.sets, df, text)
+
 
-    stars = connected_components(verify(_nearest(shared, members), sets, df, text))
-    more = verify(_unconnected(shared, members, stars), sets, df, text)
-    stars = connected_components(stars.union(more))
+def find_links(df: DataFrame, key: str = "doc_id", text: str = "text", frequent_shingles: int = 1_000_000) -> DataFrame:
+    """Every link between different shingle sets: keys ``a`` < ``b``, each the lowest key with its set.
 
-    labelled = sets.select("id", "lowest", "number").join(stars.withColumnRenamed("a", "number"), "number", "left").select(
-        "id", "lowest", F.coalesce("b", "number").alias("centre"))
+    Rows with equal sets link too; the lowest key stands for them all. A family
+    in which all are alike has a link per pair. Keys must be unique.
+    """
+    found = _distinct_sets(df, key, text, frequent_shingles)
+    one, two = (found.sets.select(F.col("number").alias(x), F.col("lowest").alias(f"key_{x}")) for x in "ab")
+    return _every_link(found, df, text).join(one, "a").join(two, "b").select(
+        F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b"))
+
+
+def join_documents(
+    df: DataFrame, key: str = "doc_id", text: str = "text", frequent_shingles: int = 1_000_000, with_links: bool = False,
+) -> DataFrame:
+    """Per row its key, ``n_shingles`` and ``component_id``, the lowest key reachable by links.
+
+    ``with_links`` adds ``n_links``, the number of other rows that a row links
+    with; for this every link is verified, not only those that connect. A null
+    text or one without words has an empty set, links with nothing and
+    stands for itself. Rows that repeat a key share a component if their texts
+    link. Other columns play no part and an empty table gives an empty result.
+    """
+    found = _distinct_sets(df, key, text, frequent_shingles)
+    rows, sets, shared = found
+    if with_links:
+        links = _every_link(found, df, text)
+        stars = connected_components(links)
+        both = links.union(links.select("b", "a")).join(sets.select(F.col("number").alias("b"), "copies"), "b")
+        others = both.groupBy(F.col("a").alias("number")).agg(F.sum("copies").alias("others"))
+        sets = sets.join(others, "number", "left").withColumn(
+            "n_links", F.col("copies") - 1 + F.coalesce("others", F.lit(0)))
+    else:
+        members = sets.select("group", "number", "short")
+        stars = connected_components(verify(_nearest(shared, members), sets, df, text))
+        more = verify(_unconnected(shared, members, stars), sets, df, text)
+        stars = connected_components(stars.union(more))
+
+    counts = ["n_links"] * with_links
+    labelled = sets.select("id", "lowest", "number", *counts).join(stars.withColumnRenamed("a", "number"), "number", "left").select(
+        "id", "lowest", F.coalesce("b", "number").alias("centre"), *counts)
     lowest = labelled.groupBy("centre").agg(F.min("lowest").alias("component_id"))
-    named = written(labelled.join(lowest, "centre").select("id", "component_id"), "named_components")
+    named = written(labelled.join(lowest, "centre").select("id", "component_id", *counts), "named_components")
     return rows.select("key", "size", "id").join(named, "id", "left").select(
-        F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"))
+        F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"),
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in counts))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
