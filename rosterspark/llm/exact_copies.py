@@ -29,6 +29,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Make neighbouring entries of the same text one: the first stays, counts add up."""
     held = None  # the last entry, which the next batch may go on with
     for batch in batches:
+        batch = pa.RecordBatch.from_arrays(batch.columns, names=batch.schema.names)
         run = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
         if not run.num_rows:
             continue

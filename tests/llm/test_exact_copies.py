@@ -20,8 +20,18 @@ def expected(rows, largest=True):
         for key, text in rows)
 
 
+@pytest.fixture()
+def small_batches(spark):
+    """Hand runs to Python in several pieces."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 50)
+    yield
+    spark.conf.set(name, before)
+
+
 @pytest.mark.parametrize(("rounds", "largest"), [(1, True), (2, True), (3, False)])
-def test_agrees_with_dictionary(spark, rounds, largest):
+def test_agrees_with_dictionary(spark, rounds, largest, small_batches):
     # Made up: a third of all rows hold one text, others come once to five times.
     rows = [(i * 7 % 2003, "the same text" if i % 3 == 0 else f"text {i % 401}" if i % 2 else f"text {i}") for i in range(2003)]
     rows += [(5000, None), (5001, ""), (5002, " "), (5003, "The same text")]
