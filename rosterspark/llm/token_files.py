@@ -10,7 +10,6 @@ block with a few array operations.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rosterspark.llm.record_files import read_files, write_records
 from rosterspark.llm.tables import new_folder, read, written
+from rosterspark.llm.words import Slice, slices, span_hashes
 
 #: How many ids a word may hold, by selector; selector 0 marks an escape.
 COUNTS = [0, *sorted({60 // bits for bits in range(1, 61)})]
@@ -31,7 +31,7 @@ WIDTHS = [0, *(60 // n for n in COUNTS[1:])]
 MAGIC, MARK = b"S8B1", b"S8B\n"
 _HEAD = struct.Struct("<4sIIII")
 
-BLOCK_CHARS = 1 << 20
+BLOCK_BYTES = 1 << 20
 BLOCKS_PER_FILE = 32
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -118,151 +118,122 @@ def read_blocks(content: bytes) -> Iterator[tuple[list[int | None], np.ndarray,
         yield [k if ok else None for k, ok in zip(keys.tolist(), known.tolist(), strict=True)], lengths, ids
 
 
-class _Numbers(dict):
-    """Gives each new key the next number and remembers it as new."""
-
-    def __init__(self, keys: list = ()):
-        super().__init__(zip(keys, range(len(keys)), strict=True))
-        self.new: list = []
-
-    def __missing__(self, key):
-        self[key] = number = len(self)
-        self.new.append(key)
-        return number
-
-
-class _Known:
-    """Ids of strings seen before, fetched by number; strings seen once go first when there are many."""
-
-    def __init__(self):
-        self.numbers = _Numbers()
-        self.flat, self.ends, self.uses = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int32)
-
-    def add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
-        """Ids of the new strings, in order."""
-        self.numbers.new.clear()
-        self.flat = np.concatenate([self.flat, ids])
-        self.ends = np.concatenate([self.ends, np.cumsum(sizes) + self.ends[-1]])
-        self.uses = np.concatenate([self.uses, np.zeros(len(sizes), np.int32)])
-
-    def fetch(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the strings, and how many each has."""
-        self.uses += np.bincount(numbers, minlength=len(self.uses)).astype(np.int32)
-        return self._ids(numbers)
-
-    def _ids(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sizes = self.ends[numbers + 1] - self.ends[numbers]
-        shift = self.ends[numbers] - (np.cumsum(sizes) - sizes)
-        return self.flat[np.repeat(shift, sizes) + np.arange(sizes.sum())], sizes
-
-    def shrink(self, limit: int) -> None:
-        """Keep at most half of ``limit`` strings, those used most, if there are more than ``limit``."""
-        if len(self.numbers) > limit:
-            often = np.flatnonzero(self.uses > 1)
-            often = np.sort(often[np.argsort(-self.uses[often], kind="stable")[: limit // 2]])
-            held, uses = set(often.tolist()), self.uses[often]
-            ids, sizes = self._ids(often)
-            self.numbers = _Numbers([key for key, number in self.numbers.items() if number in held])
-            self.flat, self.ends, self.uses = ids, np.concatenate([[0], np.cumsum(sizes)]), uses // 2
+def _letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to a letter from A to Z or to one of two bytes from À to ÿ."""
+    found = ((data | 0x20) >= 0x61) & ((data | 0x20) <= 0x7A)
+    accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7))
+    found[accented] = found[accented + 1] = True
+    return found
 
 
 class PieceEncoder:
-    """Encodes texts by pieces between spaces, each distinct piece once.
+    """Encodes texts by pieces, each distinct piece once.
 
     The tokenizer never joins characters across a space that comes before
-    another kind of character, so a text's ids are those of its pieces. Plain
-    pieces are made of words and marks in turn, which many of them share. About
-    ``limit`` pieces and parts are remembered.
+    another kind of character, nor a letter, a mark and a line break, so a text's
+    ids are those of its pieces. Ids of about ``limit`` pieces are remembered in
+    arrays, some 40 bytes each, by the 64-bit hash of the piece.
     """
 
-    _RUN_OF_SPACE = re.compile(r" (?!\S)")
-    _PIECE = re.compile(r" (?=\S)")
-    #: A piece of plain words, marks and single line breaks, and its parts.
-    _PLAIN = re.compile(r" ?[A-Za-zß-öø-ÿ]+[.,!?]*(?:\n[A-Za-zß-öø-ÿ]+[.,!?]*)*")
-    _PART = re.compile(r" ?[A-Za-zß-öø-ÿ]+|[.,!?]+|\n")
-    _WORD = re.compile(r" ?[A-Za-z]+")
-
-    def __init__(self, tokenizer_file: str, limit: int = 400_000):
+    def __init__(self, tokenizer_file: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_file), limit
-        self.pieces, self.parts = _Known(), _Known()
         added = self.tokenizer.get_added_tokens_decoder().values()
-        #: Whether a plain word goes to the model as it is, but for its space.
+        #: Whether a plain word goes to the model as it is, with a character for each byte.
         self.direct = (self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, ByteLevel)
-                       and not any(self._WORD.fullmatch(token.content) for token in added))
-
-    def _encode_parts(self, parts: list[str]) -> list[list[int]]:
-        """Ids of each part; plain words skip the steps before the model, which cost more than the model itself."""
-        plain = [self.direct and x.isascii() and x.removeprefix(" ").isalpha() for x in parts]
-        others = [x for x, word in zip(parts, plain, strict=True) if not word]
-        encoded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        tokenize = self.tokenizer.model.tokenize
-        return [[token.id for token in tokenize(x.replace(" ", "Ġ"))] if word else next(encoded).ids
-                for x, word in zip(parts, plain, strict=True)]
-
-    def _learn(self) -> None:
-        """Encode the pieces seen for the first time."""
-        new = [piece[0] if isinstance(piece, tuple) else f" {piece}" for piece in self.pieces.numbers.new]
-        plain, split = self._PLAIN.fullmatch, self._PART.findall
-        parts = [(x,) if x[1:].isalpha() or not plain(x) else split(x) for x in new]
-        used = np.fromiter(map(self.parts.numbers.__getitem__, chain.from_iterable(parts)), np.int64)
-        if self.parts.numbers.new:
-            made = self._encode_parts(self.parts.numbers.new)
-            self.parts.add(np.fromiter(chain.from_iterable(made), np.uint32), np.fromiter(map(len, made), np.int64))
-        ids, sizes = self.parts.fetch(used)
-        count = np.fromiter(map(len, parts), np.int64, len(parts))
-        self.pieces.add(ids, np.add.reduceat(sizes, np.cumsum(count) - count))
-
-    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+                       and not any(token.content.isalpha() for token in added))
+        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        others = [b for b in range(256) if b not in printable]
+        self.characters = np.arange(256, dtype="<u4")
+        self.characters[others] = 256 + np.arange(len(others))
+        self.known = self.uses = np.zeros(0, np.uint64)
+        self.first = self.size = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    @staticmethod
+    def _starts(part: Slice, letters: np.ndarray) -> np.ndarray:
+        """First byte of each piece."""
+        data, filled = part.data, part.offsets[:-1][np.diff(part.offsets) > 0]
+        mark, line = np.isin(data, np.frombuffer(b".,!?", np.uint8)), data == 0x0A
+        begins = np.zeros(len(data), bool)
+        # A space of several bytes may start with one of the last four.
+        begins[:-1] = (data[:-1] == 0x20) & (data[1:] > 0x20) & ~np.isin(data[1:], np.array([0xC2, 0xE1, 0xE2, 0xE3], np.uint8))
+        begins[:-1] |= line[:-1] & letters[1:]
+        begins[part.offsets[1:] - 1] = False  # what follows is another text
+        begins[1:] |= (letters[:-1] & (mark | line)[1:]) | (mark[:-1] & (letters | line)[1:]) | (line[:-1] & letters[1:])
+        begins[filled] = True
+        return np.flatnonzero(begins)
+
+    def _learn(self, keys: np.ndarray, data: np.ndarray, spans: np.ndarray, words: np.ndarray) -> None:
+        """Remember the ids of new pieces; plain words skip the steps before the model, which cost more than the model itself."""
+        raw, words = data.tobytes(), words & self.direct
+        encoded = iter(self.tokenizer.encode_batch_fast(
+            [raw[a:b].decode() for a, b in spans[~words].tolist()], add_special_tokens=False))
+        spelled, tokenize = self.characters[data].tobytes().decode("utf-32-le"), self.tokenizer.model.tokenize
+        made = [[token.id for token in tokenize(spelled[a:b])] if word else next(encoded).ids
+                for (a, b), word in zip(spans.tolist(), words.tolist(), strict=True)]
+        size = np.fromiter(map(len, made), np.int64, len(made))
+        at = np.searchsorted(self.known, keys)
+        self.first = np.insert(self.first, at, np.cumsum(size) - size + len(self.ids))
+        self.size, self.known = np.insert(self.size, at, size), np.insert(self.known, at, keys)
+        self.uses = np.insert(self.uses, at, 0)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(made), np.uint32)])
+
+    def _fetch(self, at: np.ndarray) -> np.ndarray:
+        """All ids of the pieces in these places."""
+        size = self.size[at]
+        return self.ids[np.repeat(self.first[at] - (np.cumsum(size) - size), size) + np.arange(size.sum())]
+
+    def _forget(self) -> None:
+        """Keep the half of ``limit`` pieces that was used most, once there are more than ``limit``."""
+        if len(self.known) > self.limit:
+            often = np.sort(np.argsort(self.uses)[-(self.limit // 2):])
+            self.ids, self.size = self._fetch(often), self.size[often]
+            self.first, self.known, self.uses = np.cumsum(self.size) - self.size, self.known[often], self.uses[often] // 2
+
+    def encode(self, part: Slice, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text and all ids, ``end_id`` after each text."""
-        self.pieces.shrink(self.limit)
-        self.parts.shrink(self.limit)
-        number, used, sizes = self.pieces.numbers.__getitem__, [], []
-        for text in texts:
-            first, *rest = text.split(" ") if not self._RUN_OF_SPACE.search(text) else self._PIECE.split(text)
-            used.append(number((first,)))
-            used.extend(map(number, rest))
-            sizes.append(len(rest) + 1)
-        if self.pieces.numbers.new:
-            self._learn()
-        ids, of_piece = self.pieces.fetch(np.array(used, np.int64))
-        lengths = np.add.reduceat(of_piece, np.cumsum(sizes) - sizes)
-        return lengths + 1, np.insert(ids, np.cumsum(lengths), end_id)
+        self._forget()
+        letters = _letters(part.data)
+        start = self._starts(part, letters) if len(part.data) else np.zeros(0, np.int64)
+        end = np.append(start[1:], len(part.data))[: len(start)]
+        keys, example, number = np.unique(span_hashes(part.data, start, end), return_index=True, return_inverse=True)
+        new = ~np.isin(keys, self.known, assume_unique=True)
+        if new.any():
+            a, b = start[example[new]], end[example[new]]
+            inside = np.concatenate([[0], np.cumsum(letters)])
+            words = (b - a > 1) & (inside[b] - inside[a] == b - a - (part.data[a] == 0x20))
+            self._learn(keys[new], part.data, np.stack([a, b], axis=1), words)
+        at = np.searchsorted(self.known, keys)
+        self.uses[at] += np.bincount(number, minlength=len(keys)).astype(np.uint64)
+        before = np.concatenate([[0], np.cumsum(self.size[at][number])])
+        ends = before[np.searchsorted(start, part.offsets[1:])]
+        return np.diff(ends, prepend=0) + 1, np.insert(self._fetch(at[number]), ends, end_id)
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
 
 
-def _encode(tokenizer_file: str, end_id: int, block_chars: int):
+def _encode(tokenizer_file: str, end_id: int, block_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_file not in _ENCODERS:  # a worker process serves many tasks
             _ENCODERS[tokenizer_file] = PieceEncoder(tokenizer_file)
         encoder = _ENCODERS[tokenizer_file]
 
-        def block(keys, texts):
-            record = write_block(keys, *encoder.encode(texts, end_id))
-            return pa.RecordBatch.from_arrays([pa.array([record], pa.binary())], names=["record"])
-
-        keys, texts, size = [], [], 0
         for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                keys.append(key)
-                texts.append(text.as_py() or "")
-                size += len(texts[-1])
-                if size >= block_chars:
-                    yield block(keys, texts)
-                    keys, texts, size = [], [], 0
-        if keys:
-            yield block(keys, texts)
+            keys = batch.column(0).to_pylist()
+            for part in slices(batch.column(1), block_bytes):
+                record = write_block(keys[part.first : part.first + len(part)], *encoder.encode(part, end_id))
+                yield pa.RecordBatch.from_arrays([pa.array([record], pa.binary())], names=["record"])
 
     return run
 
 
 def write_tokens(
     df: DataFrame, folder: str, tokenizer_file: str, key: str = "doc_id", text: str = "text", end_id: int = 0,
-    block_chars: int = BLOCK_CHARS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> None:
     """Write the ids of every text, in ascending order of an integer key, to new files in ``folder``.
 
@@ -272,7 +243,7 @@ def write_tokens(
     """
     rows = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     ordered = rows.repartitionByRange("key").sortWithinPartitions("key")
-    records = ordered.mapInArrow(_encode(tokenizer_file, end_id, block_chars), "record binary")
+    records = ordered.mapInArrow(_encode(tokenizer_file, end_id, block_bytes), "record binary")
     write_records(records, "record", folder, MARK, BLOCKS_PER_FILE)
 
 

@@ -4,14 +4,17 @@ import hashlib
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from rosterspark.llm.token_files import PieceEncoder, encode_and_read, pack, read_blocks, tokenizer_path, unpack, write_block
 from rosterspark.llm.warc import read_archives, write_archives
+from rosterspark.llm.words import slices
 from tests.llm.conftest import TEXTS
 
-SPACES = ["a  b", "a   b ", "\n \n x", " \n", "it's  don't 'll x", "a\x1c b \x1c", "x\n\ny", "Ab,!? c.\nDe", "<|endoftext|> a", "日本 語 ١٢ ³"]
+SPACES = ["a  b", "a   b ", "\n \n x", " \n", "it's  don't 'll x", "a\x1c b \x1c", "x\n\ny", "Ab,!? c.\nDe", "<|endoftext|> a", "日本 語 ١٢ ³",
+          "a  ", " ", "x ", "é.É,ÿ!×÷.", "a  \u00a0x \u3000y", "fin.\n\nÀ la ", "…. .a,b c.d", "I'll.We've", "\n.\n a", "ñ\nñ"]
 
 
 def test_packed_ids_come_back():
@@ -37,7 +40,7 @@ def test_pieces_give_the_ids_of_whole_texts():
     whole, pieces = Tokenizer.from_file(tokenizer_path()), PieceEncoder(tokenizer_path(), limit=20)
     texts = [t or "" for t in TEXTS] + SPACES
     for _ in range(2):  # the second time, pieces are known or forgotten
-        sizes, ids = pieces.encode(texts, 0)
+        sizes, ids = pieces.encode(next(slices(pa.array(texts))), 0)
         wanted = [whole.encode(t, add_special_tokens=False).ids + [0] for t in texts]
         assert sizes.tolist() == [len(w) for w in wanted] and ids.tolist() == [i for w in wanted for i in w]
 
