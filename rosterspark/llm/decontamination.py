@@ -150,13 +150,15 @@ def mark_benchmark_text(
     """
     blocks = _blocks(benchmark, item, item_text, block_words)
     block, scanned = next(blocks), False
-    state = df.select(*keep, F.col(text).alias("_text"))
+    # A text that is kept anyway goes to Python once.
+    held = text if text in keep else "_text"
+    state = df.select(*keep) if text in keep else df.select(*keep, F.col(text).alias(held))
     for following in blocks:
         state = written(map_batches(
-            state, [*keep, "_text"], _HITS, _scan(WindowSet(block), "_text", scanned, False, False)), "benchmark_hits")
+            state, list(dict.fromkeys([*keep, held])), _HITS, _scan(WindowSet(block), held, scanned, False, False)), "benchmark_hits")
         block, scanned = following, True
     results = _VERDICT + ", clean_text string" * with_text
-    return map_batches(state, keep, results, _scan(WindowSet(block), "_text", scanned, True, with_text))
+    return map_batches(state, keep, results, _scan(WindowSet(block), held, scanned, True, with_text))
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,12 @@ fill would let through by chance is taken off, and the largest count wins.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterspark.llm.tables import map_batches, read
@@ -26,8 +25,9 @@ UNKNOWN = "und"
 #: Bytes of an n-gram; letters outside ASCII take two or more.
 GRAM = 5
 HASHES = 2
+#: Characters from which a text without a single known n-gram is in no known language.
+TELLING = 20
 
-_LETTER = re.compile(r"[^\W\d_]")
 _PLAIN = np.where(ASCII_PUNCTUATION | ((np.arange(256) >= 0x30) & (np.arange(256) < 0x3A)), 0x20, np.arange(256)).astype(
     np.uint64)
 
@@ -46,6 +46,11 @@ def _grams(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     return text[:n][whole], packed[whole]
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether any character is a letter; digits, fractions and other numbers aren't."""
+    return any(map(str.isalpha, text or ""))
+
+
 @dataclass(frozen=True)
 class LanguageFilter:
     """Languages and the slots: one row of language bits per slot."""
@@ -92,6 +97,8 @@ class LanguageFilter:
 
     def predict(self, texts: pa.Array) -> dict[str, object]:
         """Language and score of each text."""
+        if not self.languages:
+            return {"lang_pred": [UNKNOWN] * len(texts), "score": np.zeros(len(texts))}
         chance, best, score = self.chance(), [], []
         for part in slices(pc.utf8_lower(texts)):
             total, found = self.counts(part)
@@ -99,7 +106,7 @@ class LanguageFilter:
             best.append(found.argmax(axis=1))
             score.append(found.max(axis=1) / np.maximum(found.sum(axis=1), 1e-9))
         names = [
-            self.languages[i] if text and _LETTER.search(text) else UNKNOWN
+            self.languages[i] if has_letter(text) else UNKNOWN
             for i, text in zip(np.concatenate(best), texts.to_pylist(), strict=True)]
         sure = np.clip(np.concatenate(score), 0, 1)
         return {"lang_pred": names, "score": np.where(np.array(names) == UNKNOWN, 0.0, sure)}
@@ -125,12 +132,12 @@ def fit_languages(
     their key's hash. An n-gram belongs to the languages in which it is at
     least ``min_share`` times as frequent as where it is most frequent, and
     occurs ``min_count`` times or more. Rows without text or language are left
-    out.
+    out; with none left, the filter knows no language and every text is ``und``.
     """
     labelled = df.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     sizes = labelled.groupBy(F.col(lang).alias("lang")).count().collect()
     if not sizes:
-        raise ValueError("no row has both a text and a language")
+        return LanguageFilter.build([], np.zeros(0, np.uint64), np.zeros((0, 0), bool))
     share = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], min(1.0, rows_per_language / row["count"]))])
     draw = F.pmod(F.xxhash64(key), F.lit(1_000_000)) / 1_000_000
     sample = labelled.where(draw < share[F.col(lang)]).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
@@ -157,6 +164,23 @@ def identify_language(df: DataFrame, model: LanguageFilter, keep: list[str], tex
         df.select(*dict.fromkeys([*keep, text])), keep, "lang_pred string, score double", lambda b: model.predict(b.column(text)))
 
 
+def in_known_language(model: LanguageFilter, text: str = "text") -> Column:
+    """Whether a text has a letter and, if long enough to tell, an n-gram that some language has.
+
+    As a condition it hands only the text to Python. A filter without languages,
+    as of a table without labels, asks for a letter alone.
+    """
+
+    def known(texts: pa.Array) -> pa.Array:
+        if not model.languages:
+            return pa.array([has_letter(t) for t in texts.to_pylist()], pa.bool_())
+        found = model.predict(texts)
+        short = pc.fill_null(pc.less(pc.utf8_length(texts), TELLING), True).to_numpy(zero_copy_only=False)
+        return pa.array((np.array(found["lang_pred"]) != UNKNOWN) & ((found["score"] > 0) | short), pa.bool_())
+
+    return F.arrow_udf(known, "boolean")(F.col(text))
+
+
 def training_rows(df: DataFrame, key: str = "doc_id") -> DataFrame:
     """Rows to learn from; a quarter, chosen by the key's checksum, is held out."""
     return df.where(~held_out(key))

@@ -116,11 +116,13 @@ def mixed_documents(df: DataFrame, key: str = "doc_id", text: str = "text", sour
 
     A document taken more than once is repeated; where the mix takes only part
     of it, its last copy ends with that part. Documents without words, or of
-    which nothing is taken, are left out. Keys must be unique and not null.
+    which nothing is taken, are left out. Of rows that repeat a key, each is taken
+    as often as the longest.
     """
-    taken = mix_sources(df, key, text, source, **options).where("taken > 0").select(
-        F.col(key).alias("_key"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    copies = df.join(taken, df[key] == F.col("_key")).withColumn(
+    most = F.max(F.struct("size", "taken")).alias("_most")
+    taken = mix_sources(df, key, text, source, **options).where("taken > 0").groupBy(F.col(key).alias("_key")).agg(most).select(
+        "_key", F.col("_most.size").alias("_size"), F.col("_most.taken").alias("_taken"))
+    copies = df.join(taken, df[key].eqNullSafe(F.col("_key"))).withColumn(
         "_before", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_taken") - 1, F.col("_size"))))
     left = F.col("_taken") - F.col("_before")
     words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
