@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
 from rosterspark.llm.components import connected_components
-from rosterspark.llm.tables import map_batches, read, written
+from rosterspark.llm.tables import map_arrow, map_batches, read, written
 from rosterspark.llm.words import Slice, find_words, slices, windows
 
 WIDTH = 5
@@ -69,7 +69,7 @@ def common_shingles(df: DataFrame, text: str, limit: int) -> tuple[np.ndarray, n
 
     They only set the order in which shingles are tried; which pairs are found
     doesn't depend on them. Each task leaves out what it has seen only once
-    among some million shingles.
+    among a million shingles.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,13 +86,13 @@ def common_shingles(df: DataFrame, text: str, limit: int) -> tuple[np.ndarray, n
             for part in slices(batch.column(0)):
                 held.append(windows(find_words(part, lower=True), WIDTH)[1])
                 size += len(held[-1])
-                if size > 2_000_000:
+                if size > 1_000_000:
                     yield frequent()
                     held, size = [], 0
         if size:
             yield frequent()
 
-    counts = df.select(text).mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counts = map_arrow(df.select(text), run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     table = counts.orderBy(F.desc("n"), "key").limit(limit).toArrow()
     keys = table["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
@@ -171,7 +171,7 @@ def _collect_sets(df: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
                         sets.append(shingles.tobytes())
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary()), pa.array(sets, pa.binary())], names=["id", "set"])
 
-    return df.select(text).mapInArrow(run, "id binary, set binary").groupBy("id").agg(F.first("set").alias("set"))
+    return map_arrow(df.select(text), run, "id binary, set binary").groupBy("id").agg(F.first("set").alias("set"))
 
 
 @F.pandas_udf(IntegerType())

@@ -34,6 +34,18 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def map_arrow(
+    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` whose tasks give free memory back, so that waiting Python workers stay small."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
+
+
 def map_batches(
     df: DataFrame, keep: list[str], results: str, function: Callable[[pa.RecordBatch], dict[str, object]]
 ) -> DataFrame:
@@ -58,4 +70,4 @@ def map_batches(
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return df.mapInArrow(run, schema)
+    return map_arrow(df, run, schema)

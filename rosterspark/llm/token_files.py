@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterspark.llm.record_files import read_files, write_records
-from rosterspark.llm.tables import new_folder, read, written
+from rosterspark.llm.tables import map_arrow, new_folder, read, written
 from rosterspark.llm.words import Slice, slices, span_hashes
 
 #: How many ids a word may hold, by selector; selector 0 marks an escape.
@@ -31,7 +31,7 @@ WIDTHS = [0, *(60 // n for n in COUNTS[1:])]
 MAGIC, MARK = b"S8B1", b"S8B\n"
 _HEAD = struct.Struct("<4sIIII")
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 BLOCKS_PER_FILE = 32
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -135,7 +135,7 @@ class PieceEncoder:
     arrays, some 40 bytes each, by the 64-bit hash of the piece.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, limit: int = 700_000):
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
@@ -243,7 +243,7 @@ def write_tokens(
     """
     rows = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     ordered = rows.repartitionByRange("key").sortWithinPartitions("key")
-    records = ordered.mapInArrow(_encode(tokenizer_file, end_id, block_bytes), "record binary")
+    records = map_arrow(ordered, _encode(tokenizer_file, end_id, block_bytes), "record binary")
     write_records(records, "record", folder, MARK, BLOCKS_PER_FILE)
 
 
@@ -273,7 +273,7 @@ def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> Data
                     before += int(ends[-1])
                     yield pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in schema.split(", ")])
 
-    found = written(read_files(spark, folder).mapInArrow(run, schema), "token_documents")
+    found = written(map_arrow(read_files(spark, folder), run, schema), "token_documents")
     totals = found.groupBy("part", "piece").agg(F.sum("n_tokens").alias("total"))
     earlier = Window.orderBy("part", "piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("part", "piece", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
