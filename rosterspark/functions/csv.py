@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 # One field preceded by its comma: a quoted field (closed, or running to the
 # end of the line), else plain text up to the next comma.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|"(?:[^"]++|"")*+$|[^,]*+)'
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|"(?:[^"]++|"")*+\z|[^,]*+)'
 # A quoted field: group 1 is the text inside the quotes, group 2 the tail.
-QUOTED_PATTERN = r'^"((?:[^"]++|"")*+)"?(.*)$'
+QUOTED_PATTERN = r'(?s)^"((?:[^"]++|"")*+)"?(.*)\z'
 
 
 def _unquote(token: Column) -> Column:

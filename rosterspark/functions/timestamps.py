@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # fraction, offset or surrounding space; year 0000 does not exist.
 ISO_UTC_PATTERN = (
     r"^(?!0000)([0-9]{4})-(1[0-2]|0[1-9]|[1-9])-(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])"
-    r"[Tt](2[0-3]|[01][0-9]|[0-9]):([0-5][0-9]|[0-9]):([0-5][0-9]|[0-9])[Zz]$"
+    r"[Tt](2[0-3]|[01][0-9]|[0-9]):([0-5][0-9]|[0-9]):([0-5][0-9]|[0-9])[Zz]\z"
 )
 
 

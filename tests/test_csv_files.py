@@ -4,13 +4,15 @@ import csv
 import datetime as dt
 import io
 import os
+import random
+from collections import defaultdict
 
 import pytest
 
 from rosterspark.model import HIRES
 from rosterspark.operators.staging import last_line_per_id
 from rosterspark.operators.validation import with_error
-from rosterspark.sources.csv_files import csv_records, read_csv_files, refused_csv_files
+from rosterspark.sources.csv_files import read_csv_files, refused_csv_files
 
 
 def _put(folder, name, content, feed="hires", at="20240131T083000.000001Z"):
@@ -20,11 +22,36 @@ def _put(folder, name, content, feed="hires", at="20240131T083000.000001Z"):
         file.write(content)
 
 
-@pytest.mark.parametrize("text", [
+#: Made-up files with quotes, line feeds and commas in all places.
+FILES = [
     "", "\n", "a,b\n", "a,b", "a,\n", "a,", ",\n", '""\n', '"a\nb",c\n\nd\n', '"say ""hi""",x\n', '"a"b,c\n', 'a"b,c"\n',
-    '"open, to\nthe end', '"a""', " a , b \n", "é,😀\n"])
-def test_records_equal_the_csv_module(text):
-    assert list(csv_records(text)) == list(csv.reader(io.StringIO(text, newline="\n")))
+    '"open, to\nthe end', '"open,\nwith a last line feed\n', '"a""', " a , b \n", "é,😀\n", 'x,"\n\n\n",y\nz\n',
+    *("".join(random.Random(seed).choices('ab,,"""\n\n é', k=400)) for seed in range(40))]
+
+
+@pytest.fixture(params=[3, 40, 100_000])
+def piece_size(spark, request):
+    """Cut files into pieces of so many bytes at most."""
+    names = {"spark.sql.files.maxPartitionBytes": request.param, "spark.sql.files.openCostInBytes": 1}
+    before = {name: spark.conf.get(name) for name in names}
+    for name, value in names.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_records_equal_the_csv_module(spark, tmp_dir, piece_size):
+    files = FILES if spark.conf.get("spark.sql.files.maxPartitionBytes") != "3" else FILES[:24]
+    for i, text in enumerate(files):
+        _put(tmp_dir, f"{i}.csv", text.encode())
+    got = defaultdict(dict)
+    for r in read_csv_files(spark, tmp_dir).collect():
+        assert r.row_num not in got[r.file_name]
+        got[r.file_name][r.row_num] = r.data
+    for i, text in enumerate(files):
+        wanted = dict(enumerate(csv.reader(io.StringIO(text, newline="\n")), 1))
+        assert got[f"{i}.csv"] == wanted, text
 
 
 def test_files_to_numbered_records(spark, tmp_dir):
@@ -41,6 +68,11 @@ def test_files_to_numbered_records(spark, tmp_dir):
         ("a.CSV", "Only CSV files are allowed")]
 
 
+def test_carriage_returns_are_text(spark, tmp_dir):
+    _put(tmp_dir, "a.csv", b'"a"b\r\nc,d\r\n')
+    assert sorted(r.data for r in read_csv_files(spark, tmp_dir).collect()) == [["ab\r"], ["c", "d\r"]]
+
+
 def test_bad_text_fails(spark, tmp_dir):
     _put(tmp_dir, "bad.csv", b"1,caf\xe9\n")
     with pytest.raises(Exception, match="not valid UTF-8"):
