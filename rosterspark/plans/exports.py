@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rosterspark.model import DEFAULT_YEAR
 from rosterspark.operators.aggregates import report_order
 from rosterspark.plans import reports
-from rosterspark.session import state_dir
+from rosterspark.session import kept_dir
 from rosterspark.sources.exports import write_json_lines
+from rosterspark.sources.snapshots import SnapshotStore
 
 
 def json_records(report: DataFrame, order: list) -> DataFrame:
@@ -20,9 +21,10 @@ def json_records(report: DataFrame, order: list) -> DataFrame:
     return numbered.select("line_no", F.to_json(F.struct(*report.columns)).alias("json"))
 
 
-def _export(spark: SparkSession, lines: DataFrame, name: str) -> DataFrame:
-    folder = state_dir(spark, f"export_{name}")
-    write_json_lines(lines, folder)
+def _export(spark: SparkSession, data_dir: str, lines: DataFrame, name: str) -> DataFrame:
+    """Write the records in place of the last export of the same data."""
+    store = SnapshotStore(spark, kept_dir(spark, f"export_{name}", data_dir))
+    write_json_lines(lines, store.next_path("json"))
     return lines
 
 
@@ -30,11 +32,11 @@ def hired_by_quarter_json(spark: SparkSession, data_dir: str, year: int = DEFAUL
     """Write the quarterly report as JSON lines; returns (line_no, json)."""
     report = reports.hired_by_quarter(spark, data_dir, year)
     lines = json_records(report, report_order("department", "job") + [F.col("department"), F.col("job")])
-    return _export(spark, lines, "hired_by_quarter")
+    return _export(spark, data_dir, lines, "hired_by_quarter")
 
 
 def departments_above_mean_json(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Write the above-mean departments report as JSON lines."""
     report = reports.departments_above_mean(spark, data_dir, year)
     lines = json_records(report, [F.desc("hired"), F.asc("id")])
-    return _export(spark, lines, "departments_above_mean")
+    return _export(spark, data_dir, lines, "departments_above_mean")

@@ -36,7 +36,7 @@ from rosterspark.operators.lines import (
 )
 from rosterspark.operators.staging import last_line_per_id
 from rosterspark.operators.validation import project_fields, with_error
-from rosterspark.session import state_dir
+from rosterspark.session import kept_dir, state_dir
 from rosterspark.sources.snapshots import SnapshotStore
 from rosterspark.sources.tables import read_lines
 
@@ -150,9 +150,20 @@ class LoadResult:
     progress: DataFrame
 
 
+def checked_records(records: DataFrame, feed: Feed, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Records of CSV files in the place of lines, with the same ``fields`` and ``error``."""
+    named = records.select(*DELIVERY_KEY, F.col("row_num").alias("line_no"), F.col("data").alias("fields"))
+    return with_error(named, feed, as_of)
+
+
 def run_load(spark: SparkSession, data_dir: str, feed: Feed, store: SnapshotStore,
              as_of=DEFAULT_AS_OF) -> LoadResult:
-    """Load one feed: write staging, rejects, summary and progress snapshots.
+    """Load the delivered lines of one feed; see ``store_load``."""
+    return store_load(checked_lines(spark, data_dir, feed, as_of), feed, store)
+
+
+def store_load(checked: DataFrame, feed: Feed, store: SnapshotStore) -> LoadResult:
+    """Write staging, rejects, summary and progress of one load as snapshots.
 
     The summary snapshot also records ``rows_replaced``, the row count of the
     staging snapshot this load replaces.
@@ -163,7 +174,7 @@ def run_load(spark: SparkSession, data_dir: str, feed: Feed, store: SnapshotStor
     """
     table = f"stg_{feed.name}"
     replaced = store.read(table).count() if store.latest(table) is not None else 0
-    checked = checked_lines(spark, data_dir, feed, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         summary_df = load_summary(checked, feed).withColumn("rows_replaced", F.lit(replaced).cast("bigint"))
         store.write(last_line_per_id(checked, feed), f"stg_{feed.name}")
@@ -178,7 +189,7 @@ def run_load(spark: SparkSession, data_dir: str, feed: Feed, store: SnapshotStor
 
 
 def _run(spark: SparkSession, data_dir: str, feed: Feed, as_of) -> LoadResult:
-    store = SnapshotStore(spark, state_dir(spark, f"load_{feed.name}"))
+    store = SnapshotStore(spark, kept_dir(spark, f"load_{feed.name}", data_dir))
     return run_load(spark, data_dir, feed, store, as_of)
 
 

@@ -9,9 +9,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from rosterspark.model import DEFAULT_AS_OF, DEFAULT_YEAR, DEPARTMENTS, FACT_SNAPSHOT_SCHEMA, FEEDS, HIRES, JOBS, TABLE_SCHEMAS, Feed
 from rosterspark.operators.aggregates import report_order
 from rosterspark.plans.exports import json_records
-from rosterspark.plans.loads import LoadResult, run_load
+from rosterspark.plans.loads import LoadResult, checked_records, run_load, store_load
 from rosterspark.plans.merges import RefreshResult, run_dimension_refresh, run_fact_refresh
 from rosterspark.plans.reports import departments_above_mean_of, hired_by_quarter_of
+from rosterspark.sources.csv_files import read_csv_files
 from rosterspark.sources.exports import write_json_lines
 from rosterspark.sources.snapshots import SnapshotStore
 from rosterspark.sources.tables import read_table
@@ -49,6 +50,10 @@ class Warehouse:
         """Replace the feed's staging by its delivered lines; returns staging, rejects and counts."""
         return run_load(self.spark, data_dir, feed, self.store, as_of)
 
+    def load_files(self, folder: str, feed: Feed, as_of=DEFAULT_AS_OF) -> LoadResult:
+        """As ``load``, from all CSV files of the feed in a folder of deliveries."""
+        return store_load(checked_records(read_csv_files(self.spark, f"{folder}/{feed.name}"), feed, as_of), feed, self.store)
+
     def refresh(self, feed: Feed, as_of=DEFAULT_AS_OF) -> RefreshResult:
         """Merge the feed's staging into its stored table; returns the table, counts and skipped rows."""
         staged, current = self.staged(feed), self.table(feed)

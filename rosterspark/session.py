@@ -7,6 +7,7 @@ without that setting gets a fresh private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -45,6 +46,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def kept_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Folder in which every run of a job on the same data finds what earlier ones left."""
+    return state_dir(spark, job, hashlib.sha256(data_dir.encode()).hexdigest()[:12])
+
+
 def state_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """Folder for one run of one job under the checkpoint root.
 
