@@ -53,7 +53,7 @@ def _key_set(df: DataFrame, key: str, alias: str) -> DataFrame:
              .withColumn(alias + "_known", F.lit(True))
 
 
-def with_hire_reason(typed: DataFrame, departments: DataFrame, jobs: DataFrame,
+def with_hire_reason(typed: DataFrame, departments: DataFrame | None, jobs: DataFrame | None,
                      within: list[str] | None = None) -> DataFrame:
     """Adds ``reason``: the first merge rule a typed staged hire fails, or NULL.
 
@@ -62,20 +62,22 @@ def with_hire_reason(typed: DataFrame, departments: DataFrame, jobs: DataFrame,
     has the same integer id.  Dimension lookups are joins against the small
     dimension key sets, which Spark broadcasts while their size stays under
     its threshold; the repeated-id test is a window count over the staged
-    rows (one per raw id text), so staging is not computed twice.
+    rows (one per raw id text), so staging is not computed twice.  Without a
+    dimension, all of its ids count as known.
     """
     within = list(within or [])
-    dep_keys = _key_set(departments, "id_department", "_dep")
-    job_keys = _key_set(jobs, "id_job", "_job")
     # Rows sharing an integer id are counted with a window over the staged
     # rows, so staging is computed once.  Rows without an integer id are
     # keyed by their own text: their count is never used, and they cannot
     # pile up in a single NULL group.
     same_id = Window.partitionBy(*within, "id_employee",
                                  F.when(F.col("id_employee").isNull(), F.col("id")))
-    joined = (typed.withColumn("_rows", F.count(F.lit(1)).over(same_id))
-              .join(dep_keys, typed["id_department"] == dep_keys["_dep"], "left")
-              .join(job_keys, F.col("id_job") == job_keys["_job"], "left"))
+    joined = typed.withColumn("_rows", F.count(F.lit(1)).over(same_id))
+    for dimension, key, alias in ((departments, "id_department", "_dep"), (jobs, "id_job", "_job")):
+        if dimension is None:
+            joined = joined.withColumn(alias + "_known", F.lit(True))
+        else:
+            joined = joined.join(_key_set(dimension, key, alias), F.col(key) == F.col(alias), "left")
     reason = (F.when(F.col("id_employee").isNull(), F.lit(REASON_ID_NOT_INT))
                .when(F.col("id_department").isNull(), F.lit(REASON_DEPARTMENT_NOT_INT))
                .when(F.col("id_job").isNull(), F.lit(REASON_JOB_NOT_INT))

@@ -86,7 +86,7 @@ class SnapshotStore:
         return reader.parquet(self.path(table, version))
 
 
-def write_batch_output(df: DataFrame, path: str) -> None:
+def write_batch_output(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's output folder exactly once.
 
     A micro-batch re-run after a failure computes the same rows (its input
@@ -101,7 +101,7 @@ def write_batch_output(df: DataFrame, path: str) -> None:
     fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(marker):
         return
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by or []).parquet(path)
 
 
 def completed_batches(spark: SparkSession, folder: str, after: int | None = None,
