@@ -44,18 +44,12 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     wide = need > 53  # a float says no more about their width
     escapes = ids[wide]
     ids, need = np.where(wide, np.uint64(0), ids), np.where(wide, 61, need)
-    padded = np.concatenate([need, np.zeros(COUNTS[-1], need.dtype)])
-    selector = np.zeros(len(ids), np.int64)
-    open_ = np.flatnonzero(~wide)
-    widest = padded[open_]
+    n, padded = len(ids), np.concatenate([need, np.zeros(COUNTS[-1], need.dtype)]).astype(np.uint8)
+    selector, widest = np.zeros(n, np.int64), padded[:n].copy()
     for s in range(1, len(COUNTS)):
-        for i in range(COUNTS[s - 1], COUNTS[s]):
-            widest = np.maximum(widest, padded[open_ + i])
-        fits = widest <= WIDTHS[s]
-        open_, widest = open_[fits], widest[fits]
-        if not len(open_):
-            break
-        selector[open_] = s
+        for i in range(COUNTS[s - 1], COUNTS[s]):  # the widest of so many ids from each one on
+            np.maximum(widest, padded[i : i + n], out=widest)
+        selector[widest <= WIDTHS[s]] = s
     steps = np.maximum(np.array(COUNTS)[selector], 1).tolist()
     starts, at, end = [], 0, len(steps)
     while at < end:
@@ -148,8 +142,8 @@ class PieceEncoder:
         others = [b for b in range(256) if b not in printable]
         self.characters = np.arange(256, dtype="<u4")
         self.characters[others] = 256 + np.arange(len(others))
-        self.known = self.uses = np.zeros(0, np.uint64)
-        self.first = self.size = np.zeros(0, np.int64)
+        self.known, self.uses = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.first, self.size = np.zeros(0, np.int64), np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
     @staticmethod
@@ -183,15 +177,15 @@ class PieceEncoder:
 
     def _fetch(self, at: np.ndarray) -> np.ndarray:
         """All ids of the pieces in these places."""
-        size = self.size[at]
+        size = self.size[at].astype(np.int64)
         return self.ids[np.repeat(self.first[at] - (np.cumsum(size) - size), size) + np.arange(size.sum())]
 
     def _forget(self) -> None:
-        """Keep the half of ``limit`` pieces that was used most, once there are more than ``limit``."""
+        """Keep the pieces that were used most, two thirds of ``limit``, once there are more than ``limit``."""
         if len(self.known) > self.limit:
-            often = np.sort(np.argsort(self.uses)[-(self.limit // 2):])
+            often = np.sort(np.argsort(self.uses)[-(self.limit * 2 // 3):])
             self.ids, self.size = self._fetch(often), self.size[often]
-            self.first, self.known, self.uses = np.cumsum(self.size) - self.size, self.known[often], self.uses[often] // 2
+            self.first, self.known, self.uses = np.cumsum(self.size, dtype=np.int64) - self.size, self.known[often], self.uses[often] // 2
 
     def encode(self, part: Slice, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text and all ids, ``end_id`` after each text."""
@@ -200,14 +194,15 @@ class PieceEncoder:
         start = self._starts(part, letters) if len(part.data) else np.zeros(0, np.int64)
         end = np.append(start[1:], len(part.data))[: len(start)]
         keys, example, number = np.unique(span_hashes(part.data, start, end), return_index=True, return_inverse=True)
-        new = ~np.isin(keys, self.known, assume_unique=True)
+        at = np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)
+        new = self.known[at] != keys if len(self.known) else np.ones(len(keys), bool)
         if new.any():
             a, b = start[example[new]], end[example[new]]
             inside = np.concatenate([[0], np.cumsum(letters)])
             words = (b - a > 1) & (inside[b] - inside[a] == b - a - (part.data[a] == 0x20))
             self._learn(keys[new], part.data, np.stack([a, b], axis=1), words)
         at = np.searchsorted(self.known, keys)
-        self.uses[at] += np.bincount(number, minlength=len(keys)).astype(np.uint64)
+        self.uses[at] += np.bincount(number, minlength=len(keys)).astype(np.uint32)
         before = np.concatenate([[0], np.cumsum(self.size[at][number])])
         ends = before[np.searchsorted(start, part.offsets[1:])]
         return np.diff(ends, prepend=0) + 1, np.insert(self._fetch(at[number]), ends, end_id)
