@@ -283,11 +283,14 @@ def superseded_hire_lines(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     """Accepted hire lines that a later accepted line with the same id text
     replaces, each with the line that is kept.
 
-    Only ids with several lines join, and each id's lines are dealt over
-    ``SALTS`` keys, so an id that holds a large share of them isn't one task's.
+    Lines are split and checked once; their ids are written aside and join
+    themselves.  Only ids with several lines join, and each id's lines are dealt
+    over ``SALTS`` keys, so an id that holds a large share of them isn't one task's.
     """
     accepted = accepted_lines(checked_lines(spark, data_dir, HIRES, as_of), HIRES)
-    lines = accepted.select("id", *LINE_KEY).distinct()
+    store = SnapshotStore(spark, state_dir(spark, "superseded_hire_lines"))
+    store.write(accepted.select("id", *LINE_KEY).distinct(), "accepted_lines")
+    lines = store.read("accepted_lines")
     kept = (lines.groupBy("id").agg(F.max(delivery_order()).alias("kept"), F.count("*").alias("n")).where("n > 1")
             .select("id", *[F.col(f"kept.{c}").alias(f"kept_{c}") for c in LINE_KEY],
                     F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))

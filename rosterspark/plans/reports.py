@@ -91,6 +91,21 @@ def hired_by_quarter(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEA
     return hired_by_quarter_of(*_tables(spark, data_dir), year)
 
 
+def hired_by_quarter_totals(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The quarterly report with totals per department, per job and of all, from one pass over the hires.
+
+    ``total_of`` says what a row adds up: ``pair``, ``department``, ``job`` or
+    ``all``; the labels that it doesn't go by are null.
+    """
+    fact, departments, jobs = _tables(spark, data_dir)
+    pairs = hired_by_quarter_of(fact, departments, jobs, year)
+    department, job = F.col("department"), F.col("job")
+    sums = pairs.groupingSets([[department, job], [department], [job], []], department, job).agg(
+        F.grouping_id().alias("level"), *[F.coalesce(F.sum(f"q{q}"), F.lit(0)).alias(f"q{q}") for q in range(1, 5)])
+    names = F.element_at(F.array(*map(F.lit, ("pair", "department", "job", "all"))), F.col("level").cast("int") + 1)
+    return sums.select("department", "job", names.alias("total_of"), *[f"q{q}" for q in range(1, 5)])
+
+
 def departments_above_mean(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Departments whose hires in one year exceed the mean of those that hired."""
     fact, deps, _ = _tables(spark, data_dir)
