@@ -29,6 +29,8 @@ _SYMBOLS[list(b"#*$%&|<>")] = True
 _STARTS_CHARACTER = (np.arange(256) & 0xC0) != 0x80
 
 _SYMBOL = re.compile(r"[#*$%&|<>{}\\~^=_]")
+#: Digits, punctuation and pictures; all else belongs to a letter, also the vowel signs and marks of many scripts.
+_NO_LETTER = re.compile("[\\d!-/:-@\\[-`{-~\u00a1-\u00bf\u2000-\u206f\u2190-\u2bff\u3000-\u303f\U0001f000-\U0001faff]")
 _BOILERPLATE = re.compile(
     r"\b(?:all rights reserved|terms of (?:use|service)|privacy policy|cookie (?:policy|settings)|accept (?:all )?cookies"
     r"|subscribe to our newsletter|sign up|log ?in|enable javascript|lorem ipsum|click here|read more)\b|©|\(c\) \d{4}",
@@ -49,6 +51,7 @@ class LineRules:
     max_shouts_per_word: float = 0.5  # punctuation: exclamation and question marks
     min_letters: float = 0.5  # share of letters among characters that are no white space
     boilerplate_words: int = 30  # a longer line that names a policy is prose about it
+    phrase_words: int = 10  # up to so many words, one boilerplate phrase is enough, else it takes two
     entry_chars: int = 80  # text after a menu with more characters per entry than this is prose
     max_lost: float = 0.5  # share of a document's characters that its failing lines may hold
 
@@ -74,16 +77,18 @@ def line_fault(line: str, rules: LineRules = LineRules()) -> str | None:
     words = len(line.split())
     if not words:
         return None
+    solid = len(line) - line.count(" ")
+    if not line.isascii():  # scripts without spaces: some two characters of three bytes make a word
+        words = max(words, (len(line.encode()) - len(line)) // 4)
     if len(_SYMBOL.findall(line)) > rules.max_symbols_per_word * words + 1:
         return "punctuation"
     if line.count("!") + line.count("?") > rules.max_shouts_per_word * words + 2:
         return "punctuation"
     if not after_menu(line, rules):
         return "navigation"
-    solid = len(line) - line.count(" ")
-    if solid > 20 and len(re.findall(r"[^\W\d_]", line)) < rules.min_letters * solid:
+    if solid > 20 and solid - len(_NO_LETTER.findall(line)) < rules.min_letters * solid:
         return "punctuation"
-    if words < rules.boilerplate_words and _BOILERPLATE.search(line):
+    if words < rules.boilerplate_words and len(_BOILERPLATE.findall(line)) > (words > rules.phrase_words):
         return "boilerplate"
     return None
 

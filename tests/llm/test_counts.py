@@ -93,3 +93,15 @@ def test_hit_spans_are_cut_out(spark):
     docs = spark.createDataFrame([(1, f"Before this. {TEXTS[0]} After that.")], "doc_id long, text string")
     items = spark.createDataFrame([(1, TEXTS[0])], "item_id long, text string")
     assert mark_benchmark_text(docs, items, ["doc_id"], with_text=True).first()["clean_text"] == "Before this. . After that."
+
+
+def test_lines_of_any_script_and_prose_with_common_phrases():
+    fair = [
+        "去年出口增长12%，进口增长8%，其中农产品占35%，机械产品占41%，其余为24%，总额比前一年高出6%。",
+        "မြန်မာနိုင်ငံသည် အရှေ့တောင်အာရှတွင် တည်ရှိသော နိုင်ငံတစ်ခု ဖြစ်သည်။",
+        "He had to log in to the system before he could file the report, so the others waited for him.",
+        "हिन्दी भारत की एक प्रमुख भाषा है और इसे देवनागरी लिपि में लिखा जाता है।",
+    ]
+    assert [line_fault(line) for line in fair] == [None] * 4
+    assert line_fault("Log in or sign up") == line_fault("© 2019 Example Ltd. All rights reserved.") == "boilerplate"
+    assert line_fault("=== 12345 :: 67890 :: 24680 == 13579 ===") == "punctuation"
