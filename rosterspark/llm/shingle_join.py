@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
 from rosterspark.llm.components import connected_components
-from rosterspark.llm.tables import map_arrow, map_batches, read, written
+from rosterspark.llm.tables import map_arrow, map_batches, read, small_batches, written
 from rosterspark.llm.words import Slice, find_words, slices, windows
 
 WIDTH = 5
@@ -135,18 +134,6 @@ def describe(df: DataFrame, key: str, text: str, common: np.ndarray, counts: np.
     return map_batches(rows, ["key"], "size long, id binary, first array<long>, first_id binary, sketch binary, short array<long>", run)
 
 
-@contextmanager
-def _small_batches(spark: SparkSession, rows: int = 500):
-    """Hand rows to Python a few at a time, as some hold the sets of very long texts."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, rows)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def _collect_sets(df: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
     """The shingle sets of the ids in ``wanted``, made again from the texts.
 
@@ -203,10 +190,10 @@ def verify(pairs: DataFrame, sets: DataFrame, df: DataFrame, text: str) -> DataF
         "likely_pairs")
     wanted = written(likely.select(F.explode(F.array("a", "b")).alias("number")).distinct().join(
         sets.select("number", "id"), "number"), "wanted_sets")
-    with _small_batches(df.sparkSession):
+    with small_batches(df.sparkSession):
         found = written(_collect_sets(df, text, wanted).join(wanted, "id").select("number", "set"), "shingle_sets")
     one, two = (found.select(F.col("number").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab")
-    with _small_batches(df.sparkSession):
+    with small_batches(df.sparkSession):
         return written(likely.join(one, "a").join(two, "b").where(_linked("set_a", "set_b")).select("a", "b"), "links")
 
 
@@ -261,7 +248,7 @@ class _Sets(NamedTuple):
 
 def _distinct_sets(df: DataFrame, key: str, text: str, frequent_shingles: int) -> _Sets:
     common = common_shingles(df, text, frequent_shingles)
-    with _small_batches(df.sparkSession):
+    with small_batches(df.sparkSession):
         rows = written(describe(df, key, text, *common), "shingled")
     # Groups that happen to share a number only bring more candidates.
     filled = rows.where("size > 0").withColumn("group", F.xxhash64("size", "first_id"))

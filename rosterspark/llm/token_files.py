@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterspark.llm.record_files import read_files, write_records
-from rosterspark.llm.tables import map_arrow, new_folder, read, written
+from rosterspark.llm.tables import map_arrow, new_folder, read, small_batches, written
 from rosterspark.llm.words import Slice, slices, span_hashes
 
 #: How many ids a word may hold, by selector; selector 0 marks an escape.
@@ -239,7 +239,8 @@ def write_tokens(
     rows = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     ordered = rows.repartitionByRange("key").sortWithinPartitions("key")
     records = map_arrow(ordered, _encode(tokenizer_file, end_id, block_bytes), "record binary")
-    write_records(records, "record", folder, MARK, BLOCKS_PER_FILE)
+    with small_batches(df.sparkSession):
+        write_records(records, "record", folder, MARK, BLOCKS_PER_FILE)
 
 
 def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
