@@ -2,7 +2,9 @@
 
 Addresses, card and phone numbers in their plain formats are always found.
 Generators with high recall propose more spans, which may overlap: numbers
-without a plus, spelled-out mail addresses, addresses with bracketed dots.
+without a plus, spelled-out mail addresses, addresses with bracketed dots, long
+runs of letters and digits that may be credentials, and account or insurance
+numbers.
 Boosted trees weigh each candidate's format and the words before it, and a
 threshold per kind, set on labelled examples that the trees haven't seen,
 decides. The trees become column expressions, so a text is read, matched and
@@ -22,7 +24,8 @@ from pyspark.sql import functions as F
 
 from rosterspark.llm.tables import read
 
-KINDS = ["email", "ip", "card", "phone"]
+#: Kinds in the order in which spans with equal starts are listed. The last two have no plain format.
+KINDS = ["email", "ip", "card", "phone", "secret", "id"]
 
 _MAIL = "[A-Za-z0-9._%+-]"
 #: The plain formats. Possessive loops match the same and need no stack; a mail name is only tried from its beginning.
@@ -39,12 +42,16 @@ LOOSE = {
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:(?:\[\.\]|\(\.\)|\x20\.\x20)[0-9]{1,3}){3}(?![0-9.])",
     "card": r"(?<![0-9.,/_-])[0-9]{4}([./_])[0-9]{4}\1[0-9]{4}\1[0-9]{2,7}(?![0-9])",
     "phone": r"(?<![0-9+.,/-]|[0-9]\x20)(?:\([0-9]{2,5}\)\x20?|[0-9]{2,5}[\x20./-])[0-9]{3,4}[\x20.-]?[0-9]{3,5}(?![0-9.,/-]|\x20[0-9])",
+    "secret": r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{16,}+",
+    "id": r"(?<![A-Za-z0-9-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?)(?![A-Za-z0-9-])",
 }
 #: Words before a span that speak for personal data, or for some other number.
-FOR = r"(?i)(?:mail|contact|write|reach|call|phone|tel|mobile|fax|dial|whatsapp|card|visa|mastercard|amex|credit|ip|host|server|login|from)"
+FOR = r"(?i)(?:mail|contact|write|reach|call|phone|tel|mobile|fax|dial|whatsapp|card|visa|mastercard|amex|credit|ip|host|server|login|from|iban|account|ssn|social|insurance)"
 AGAINST = r"(?i)(?:order|invoice|version|isbn|item|part|serial|model|ticket|section|page|total|price|ref|no\.|id|year|build)"
+#: Names of credentials, with the sign or quote that leads to their value.
+SECRET = r"(?i)(?:token|secret|passw(?:or)?d|pwd|bearer|credential|auth|key)[a-z_]*[\"']?\x20?(?:[:=]|is)?\x20?[\"']?$"
 CONTEXT = 24
-FEATURES = ["kind", "chars", "digits", "marks", "brackets", "luhn", "speaks_for", "speaks_against"]
+FEATURES = ["kind", "chars", "digits", "marks", "brackets", "luhn", "in_words", "speaks_for", "speaks_against", "names_secret"]
 
 _BLOCK = 256
 
@@ -117,7 +124,8 @@ def _features(x: Column) -> dict[str, Column]:
     number = lambda c: c.cast("double")
     return dict(zip(FEATURES, map(number, [
         x["kind"], F.length(span), F.length(_digits(span)), F.length(F.regexp_replace(span, "[A-Za-z0-9]", "")),
-        span.rlike(r"[\[(]"), _luhn(span), before.rlike(FOR), before.rlike(AGAINST)]), strict=True))
+        span.rlike(r"[\[(]"), _luhn(span), F.length(span) - F.length(F.regexp_replace(span, "[A-Za-z]{5,}", "")),
+        before.rlike(FOR), before.rlike(AGAINST), before.rlike(SECRET)]), strict=True))
 
 
 @dataclass(frozen=True)
@@ -141,34 +149,59 @@ class SpanJudge:
         return self.score(_features(x)) >= least
 
 
-#: Made-up candidates: kind, form with # for a digit, and whether words of the first or second list come before.
+#: Made-up candidates by kind; # stands for a digit, ? for a hexadecimal digit and * for a letter or digit.
 _FORMS = {
     "email": ["ann.lee (at) example.net", "bob [at] mail [dot] example [dot] net", "eve(@)example.net"],
     "ip": ["1#[.]##[.]#[.]1##", "##(.)#(.)#(.)#", "1## . ## . # . #"],
     "card": ["####.####.####.####", "####/####/####/####", "####_####_####_###"],
     "phone": ["(0##) ###-####", "0### ### ####", "###-###-####", "## ### ####"],
+    "secret": ["?" * 32, "?" * 40, "?" * 64, "*" * 20, "key_" + "*" * 32, "*" * 12 + "/" + "*" * 12 + "+" + "*" * 15],
+    "id": ["###-##-####", "XX## #### #### #### #### ##", "XX##################"],
 }
+#: Forms that a generator also proposes, but that are names or numbers of things.
+_HARMLESS = {
+    "secret": ["the-old-mill-by-the-river-####", "chapter_##_of_the_manual", "photos/summer/####/picture##", "##-steps-towards-better-sleep"],
+}
+#: Words before a span which tell that it is personal (1) or something else (0).
 _WORDS = {
     1: ["please call ", "my phone: ", "e-mail ", "credit card ", "reach me at ", "the server ", "tel. ", "contact "],
     0: ["order no. ", "invoice ", "version ", "see page ", "serial ", "total of ", "part ", "between the ", "counted ", ""],
 }
+_SECRET_WORDS = {
+    1: ['token = "', "api_key: ", "password=", "the secret is ", "Authorization: Bearer ", 'client_secret="', "access key "],
+    0: ["commit ", "sha256 ", "build ", "see ", "file ", "the checksum ", "version ", ""],
+}
+_ID_WORDS = {1: ["my IBAN ", "account ", "SSN: ", "social security ", "insurance no. "], 0: _WORDS[0]}
 
 
 def labelled_spans(spark: SparkSession, per_form: int) -> DataFrame:
-    """``per_form`` made-up candidates for each form and label, with random digits."""
-    forms = [(KINDS.index(k), form, label, words) for k, forms in _FORMS.items() for form in forms for label, words in _WORDS.items()]
+    """``per_form`` made-up candidates for each form and label, with random digits and letters.
+
+    Bracketed mail and network addresses are what they look like, whatever
+    stands before them; a card number must also pass its check.
+    """
+    words = {"secret": _SECRET_WORDS, "id": _ID_WORDS}
+    examples = [(kind, form, 1 if kind in ("email", "ip") else label, before)
+                for kind, forms in _FORMS.items() for form in forms for label, before in words.get(kind, _WORDS).items()]
+    examples += [(kind, form, 0, before) for kind, forms in _HARMLESS.items() for form in forms for before in words[kind].values()]
     rows = F.explode(F.array(*[
-        F.struct(F.lit(kind).alias("kind"), F.lit(form).alias("form"), F.lit(label if kind > 1 else 1).alias("label"),
-                 F.array(*map(F.lit, words)).alias("words")) for kind, form, label, words in forms]))
-    # Bracketed mail and network addresses are what they look like, whatever stands before them.
+        F.struct(F.lit(i).alias("example"), F.lit(KINDS.index(kind)).alias("kind"), F.lit(form).alias("form"),
+                 F.lit(label).alias("label"), F.array(*map(F.lit, before)).alias("words"))
+        for i, (kind, form, label, before) in enumerate(examples)]))
     made = spark.range(per_form).select("id", rows.alias("x")).select("id", "x.*")
-    digits = F.array_join(F.transform(F.split("form", ""), lambda c: F.when(
-        c == "#", F.pmod(F.xxhash64("id", "form", "label", F.rand(7)), F.lit(10)).cast("string")).otherwise(c)), "")
+    signs = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+    def drawn(c: Column, i: Column) -> Column:
+        choices = F.when(c == "#", 10).when(c == "?", 16).when(c == "*", len(signs))
+        at = F.pmod(F.xxhash64("id", "example", i), choices) + 1
+        return F.coalesce(F.substring(F.lit(signs), at.cast("int"), F.lit(1)), c)
+
     word = F.element_at("words", (F.pmod(F.xxhash64("id", "form"), F.size("words")) + 1).cast("int"))
-    return made.select("id", "kind", "label", digits.alias("span"), word.alias("before"))
+    spans = made.select("id", "kind", "label", F.array_join(F.transform(F.split("form", ""), drawn), "").alias("span"), word.alias("before"))
+    return spans.withColumn("label", F.when((F.col("kind") == KINDS.index("card")) & ~_luhn(F.col("span")), 0).otherwise(F.col("label")))
 
 
-def fit_judge(spark: SparkSession, per_form: int = 100, rounds: int = 12, precision: float = 0.95) -> SpanJudge:
+def fit_judge(spark: SparkSession, per_form: int = 200, rounds: int = 12, precision: float = 0.95) -> SpanJudge:
     """Train trees on made-up spans; every fourth is kept to set the thresholds.
 
     A kind's threshold is the lowest score from which on ``precision`` of the
@@ -220,10 +253,11 @@ def find_private_data(df: DataFrame, judge: SpanJudge, keep: list[str], text: st
     """
     rows = df.select(*[F.col(c).alias(f"_keep_{i}") for i, c in enumerate(keep)], F.coalesce(text, F.lit("")).alias("_text"))
     for kind in KINDS:
-        rows = _with_spans(rows, "_text", kind, STRICT[kind], f"_{kind}")
-        rows = rows.withColumn(f"_{kind}", _valid(f"_{kind}", VALID[kind]))
+        if kind in STRICT:
+            rows = _with_spans(rows, "_text", kind, STRICT[kind], f"_{kind}")
+            rows = rows.withColumn(f"_{kind}", _valid(f"_{kind}", VALID[kind]))
         rows = _with_spans(rows, "_text", kind, LOOSE[kind], f"_more_{kind}")
-    base = F.array_sort(F.concat(*(f"_{kind}" for kind in KINDS)))
+    base = F.array_sort(F.concat(*(f"_{kind}" for kind in STRICT)))
     more = F.filter(F.concat(*(f"_more_{kind}" for kind in KINDS)), judge.accepts)
     rows = rows.select(*[F.col(f"_keep_{i}").alias(c) for i, c in enumerate(keep)], base.alias("base"), more.alias("found"))
     return rows.withColumn("found", F.array_sort(F.array_distinct(F.concat("base", "found"))))
@@ -246,5 +280,6 @@ def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_private_data(read(spark, data_dir, "documents"), fit_judge(spark), ["doc_id"])
     of_kind = lambda i: F.size(F.filter("base", lambda x: x["kind"] == i)).cast("long")
     return found.select(
-        "doc_id", *(of_kind(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)),
-        F.sha2(_written_out(F.col("base")), 256).alias("base_sha256"), _written_out(F.col("found")).alias("spans"))
+        "doc_id", *(of_kind(i).alias(f"n_{kind}") for i, kind in enumerate(STRICT)),
+        F.sha2(_written_out(F.col("base")), 256).alias("base_sha256"), _written_out(F.col("found")).alias("spans"),
+        F.size("found").cast("long").alias("n_found"))

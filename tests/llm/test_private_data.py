@@ -35,7 +35,7 @@ def test_plain_spans_match_plain_python(spark, judge):
     docs = spark.createDataFrame(enumerate(TEXTS), "doc_id long, text string")
     for r in find_private_data(docs, judge, ["doc_id"]).collect():
         text = TEXTS[r["doc_id"]] or ""
-        wanted = [(m.start(), KINDS.index(k), m.end()) for k in KINDS for m in re.finditer(PLAIN[k], text) if valid(k, m[0])]
+        wanted = [(m.start(), KINDS.index(k), m.end()) for k in PLAIN for m in re.finditer(PLAIN[k], text) if valid(k, m[0])]
         assert [(x["start"], x["kind"], x["end"]) for x in r["base"]] == sorted(wanted)
         assert set(r["base"]) <= set(r["found"])
     assert find_private_data(docs.where("false"), judge, ["doc_id"]).count() == 0
@@ -47,3 +47,15 @@ def test_context_decides_on_loose_spans(spark, judge):
     found = find_private_data(docs, judge, ["doc_id", "text"]).withColumn("clean", redact(F.col("text"), F.col("found")))
     assert [r["clean"] for r in found.orderBy("doc_id").collect()] == [
         "please call [phone] soon", "see order no. (055) 123-4567 now", "[email]"]
+
+
+def test_credentials_and_account_numbers_are_found(spark, judge):
+    # All values are made up for the test.
+    personal = [
+        ('he wrote token = "24be07c1d9a35f6812e4b07dc9a1f3567be20d84" there', "secret"), ("password=hG7x2LqP9vTz4RbN8cWd", "secret"),
+        ("my IBAN XX12 3456 7890 1234 5678 90 is", "id"), ("SSN: 123-45-6789", "id")]
+    other = ["see the-old-mill-by-the-river-2021 for more", "fixed in commit 24be07c1d9a35f6812e4b07dc9a1f3567be20d84",
+             "part 123-45-6789", "a" * 50_000, "a1-" * 3]
+    docs = spark.createDataFrame(enumerate([*[t for t, _ in personal], *other]), "doc_id long, text string")
+    found = find_private_data(docs, judge, ["doc_id"]).orderBy("doc_id").collect()
+    assert [[KINDS[x["kind"]] for x in r["found"]] for r in found] == [[k] for _, k in personal] + [[]] * len(other)
