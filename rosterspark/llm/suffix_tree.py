@@ -3,12 +3,14 @@
 A state of the tree is a context of up to four characters. A longer context is
 kept only where it is frequent and its next characters differ enough from what
 the shorter one foretells, so the tree is deep where the language needs it and
-its size has a bound whatever the corpus. A text is scored character by
+its size has a bound whatever the corpus. A word is spelled character by
 character, each by the state with the longest context that fits.
 
-Beside it stands a word frequency baseline with exact counts over all training
-texts. Its vocabulary grows with the corpus: the most frequent words go to
-every task, the others are joined.
+Words that the training texts hold also count as a whole: a token's chance mixes
+its spelling with the word's share of all words, by the chance that a next word
+has been seen before. The vocabulary grows with the corpus and is exact: the most
+frequent words go to every task, the others are joined. The same counts give a
+word frequency baseline.
 """
 
 from __future__ import annotations
@@ -130,13 +132,14 @@ class SuffixTree:
             first += len(keys)
         return state
 
-    def score(self, part: Slice, words: Words, state: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text."""
+    def spelled(self, part: Slice, words: Words, state: np.ndarray) -> np.ndarray:
+        """Log10 probability of each word's characters and of the space or end after it; a text without words has its end."""
         data, symbols, begins = spell(part, words)
         at = state[contexts(symbols, begins)]
         each = self.log_next[at, symbols.astype(np.int64)]
         each += np.where((symbols == SPACE) | (symbols == END), np.float32(0), self.log_byte[data])
-        return np.add.reduceat(each.astype(np.float64), begins[:-1])
+        closing = np.flatnonzero((symbols == SPACE) | (symbols == END))
+        return np.add.reduceat(each.astype(np.float64), np.concatenate([[0], closing[:-1] + 1]))
 
 
 _LONGEST: dict[str, np.ndarray] = {}
@@ -219,9 +222,16 @@ class CorpusModel:
     words: DataFrame
     tokens: int
     distinct: int
+    texts: int
+    seen: float  # chance that a next word is among those counted
     frequent: np.ndarray
     frequent_counts: np.ndarray
 
+    def whole_word(self, count: np.ndarray | Column) -> np.ndarray | Column:
+        """Log10 odds factor of a word taken as a whole, from its count."""
+        log10 = F.log10 if isinstance(count, Column) else np.log10
+        return log10(count) + float(np.log10(self.seen / (1 - self.seen) / max(self.tokens - self.texts, 1)))
+
 
 def _frequent_contexts(grams: DataFrame, depth: int, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Contexts of a length that occur ``least`` times or more, with each next symbol and its count."""
@@ -244,7 +254,12 @@ def fit_corpus(
     """
     counts = written(count_corpus(df, text), "corpus_counts")
     words = counts.where(F.col("kind") == WORD_KIND).select(F.col("key").alias("word"), F.col("n").alias("count"))
-    tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    zero, end = F.lit(0), F.col("word") == int(END_WORD.view(np.int64))
+    tokens, distinct, texts, once = words.agg(
+        F.coalesce(F.sum("count"), zero), F.count("*"), F.coalesce(F.sum(F.when(end, F.col("count"))), zero),
+        F.count_if((F.col("count") == 1) & ~end)).first()
+    # As often as a word of the corpus occurs there once, the next one will be new. Neither way is ever ruled out.
+    seen = min(max(1 - once / max(tokens - texts, 1), 0.01), 0.99)
     frequent = words.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
     held, held_counts = frequent["word"].to_numpy().view(np.uint64), frequent["count"].to_numpy()
     if distinct > len(held):
@@ -258,11 +273,16 @@ def fit_corpus(
     for row in counts.where(F.col("kind") == BYTE_KIND).collect():
         byte_counts[row["key"]] = row["n"]
     tree = SuffixTree.build(depths, byte_counts, least_gain, smoothing)
-    return CorpusModel(tree, words, tokens, distinct, held[order], held_counts[order])
+    return CorpusModel(tree, words, tokens, distinct, texts, seen, held[order], held_counts[order])
+
+
+def _more_likely(odds: np.ndarray) -> np.ndarray:
+    """log10(1 + 10 ** odds), also for odds beyond what a float can hold."""
+    return np.logaddexp(0, odds * np.log(10)) / np.log(10)
 
 
 def score_texts(df: DataFrame, model: CorpusModel, keep: list[str], text: str = "text") -> DataFrame:
-    """``keep`` columns of each row with its tokens and its log10 probability by tree and by word frequency.
+    """``keep`` columns of each row with its tokens and its log10 probability by the model and by word frequency.
 
     ``n_tokens`` counts the words and one end, ``n_known`` those seen in
     training. A null text is empty and has only its end. Repeated rows are
@@ -271,7 +291,9 @@ def score_texts(df: DataFrame, model: CorpusModel, keep: list[str], text: str =
     """
     tree, frequent = model.tree, model.frequent
     gain = np.log10(model.frequent_counts + 1.0)
-    schema = "n_tokens long, _known long, _base double, score double, _rare array<long>"
+    whole = model.whole_word(np.maximum(model.frequent_counts, 1))
+    new, ends = np.log10(1 - model.seen), min(max(model.texts / max(model.tokens - model.texts, 1), 1e-6), 0.5)
+    schema = "n_tokens long, _known long, _base double, _score double, _rare array<long>, _odds array<double>"
 
     def run(batch: pa.RecordBatch) -> dict[str, object]:
         state, made = _state_table(tree), []
@@ -284,26 +306,43 @@ def score_texts(df: DataFrame, model: CorpusModel, keep: list[str], text: str =
             known = frequent[place] == keys if len(frequent) else np.zeros(len(keys), bool)
             value = np.where(known, gain[place], 0.0) if len(frequent) else np.zeros(len(keys))
             rare = ~known[at]
+            spelled = tree.spelled(part, words, state)
+            filled = np.diff(words.first) > 0
+            place_of = np.arange(len(words.hash)) + np.cumsum(~filled)[words.text]
+            # A word's last letter is followed by a space or by the text's end, whole or spelled.
+            after = np.full(len(words.hash), np.log10(1 - ends))
+            after[words.first[1:][filled] - 1] = np.log10(ends)
+            # The end of a text is no word to be taken as a whole.
+            odds = np.concatenate([after - spelled[place_of], np.full(len(part), -np.inf)])
+            gained = np.where(known[at], _more_likely(odds + whole[place[at]]), 0.0) if len(frequent) else np.zeros(len(tokens))
+            each = np.repeat(np.arange(len(part)), np.maximum(np.diff(words.first), 1))
+            score = np.bincount(each, spelled + new, len(part)) + np.bincount(owner, gained, len(part))
             order = np.argsort(owner[rare], kind="stable")
             made.append((
                 np.bincount(owner, minlength=len(part)), np.bincount(owner[~rare], minlength=len(part)),
-                np.bincount(owner, value[at], len(part)), tree.score(part, words, state),
-                np.bincount(owner[rare], minlength=len(part)), tokens[rare][order].view(np.int64)))
-        n, n_known, base, score, n_rare, words = (np.concatenate(x) for x in zip(*made, strict=True))
+                np.bincount(owner, value[at], len(part)), score,
+                np.bincount(owner[rare], minlength=len(part)), tokens[rare][order].view(np.int64), odds[rare][order]))
+        n, n_known, base, score, n_rare, words, odds = (np.concatenate(x) for x in zip(*made, strict=True))
         offsets = pa.array(np.concatenate([[0], np.cumsum(n_rare)]).astype(np.int32))
-        return {"n_tokens": n, "_known": n_known, "_base": base, "score": score,
-                "_rare": pa.ListArray.from_arrays(offsets, pa.array(words))}
+        return {"n_tokens": n, "_known": n_known, "_base": base, "_score": score,
+                "_rare": pa.ListArray.from_arrays(offsets, pa.array(words)),
+                "_odds": pa.ListArray.from_arrays(offsets, pa.array(odds))}
 
     rows = df.select(*keep, F.col(text).alias("_text")).withColumn("_row", F.monotonically_increasing_id())
     scored = written(map_batches(rows, [*keep, "_row"], schema, run), "scored_texts")
-    rare = scored.select("_row", F.explode("_rare").alias("word")).join(model.words, "word")
-    sums = rare.groupBy("_row").agg(F.count("*").alias("_more"), F.sum(F.log10(F.col("count") + 1)).alias("_gain"))
+    rare = scored.select("_row", F.explode(F.arrays_zip(F.col("_rare").alias("word"), F.col("_odds").alias("odds"))).alias("x"))
+    odds = F.col("odds") + model.whole_word(F.col("count"))
+    rare = rare.select("_row", "x.*").join(model.words, "word").withColumn(
+        "likelier", F.when(odds > 15, odds).otherwise(F.log10(1 + F.pow(F.lit(10.0), odds))))
+    sums = rare.groupBy("_row").agg(
+        F.count("*").alias("_more"), F.sum(F.log10(F.col("count") + 1)).alias("_gain"), F.sum("likelier").alias("_likelier"))
     floor = F.log10(F.lit(float(model.tokens + model.distinct + 1)))
     zero = F.lit(0)
     return scored.join(sums, "_row", "left").select(
         *keep, "n_tokens", (F.col("_known") + F.coalesce("_more", zero)).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("_base") + F.coalesce("_gain", zero) - F.col("n_tokens") * floor).alias("base_score"), "score")
+        (F.col("_base") + F.coalesce("_gain", zero) - F.col("n_tokens") * floor).alias("base_score"),
+        (F.col("_score") + F.coalesce("_likelier", zero)).alias("score"))
 
 
 def held_out(key: str) -> Column:
