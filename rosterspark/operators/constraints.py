@@ -42,6 +42,26 @@ def missing_parents(child: DataFrame, child_key: str, fk: str, parent: DataFrame
                  .select(child_key, F.lit(parent_name).alias("parent"), F.col(fk).alias("parent_id")))
 
 
+def recheck_parents(known: DataFrame, changes: DataFrame, child: DataFrame, child_key: str, fk: str,
+                    before: DataFrame, after: DataFrame, parent_key: str, parent_name: str) -> DataFrame:
+    """What ``missing_parents`` finds after a change, from the change alone.
+
+    ``known`` is what the last check found, ``changes`` the child rows that are
+    new or replaced, ``before`` and ``after`` the parents. Only the changed rows
+    and those that refer to removed parents are looked at; if none was removed,
+    adaptive execution leaves out the scan of ``child``.
+    """
+    key = lambda parent: parent.select(F.col(parent_key).alias(fk)).distinct()
+    changed = changes.select(child_key)
+    removed = key(before).join(key(after), fk, "left_anti")
+    left_alone = (child.select(child_key, fk).join(removed, fk, "left_semi").join(changed, child_key, "left_anti")
+                       .select(child_key, F.lit(parent_name).alias("parent"), F.col(fk).alias("parent_id")))
+    still = (known.where(F.col("parent") == parent_name).join(changed, child_key, "left_anti")
+                  .join(key(after).withColumnRenamed(fk, "parent_id"), "parent_id", "left_anti"))
+    return (missing_parents(changes, child_key, fk, after, parent_key, parent_name)
+            .unionByName(left_alone).unionByName(still))
+
+
 def referencing_counts(fact: DataFrame, fk: str) -> DataFrame:
     """Fact rows per referenced key (partial aggregation before the shuffle)."""
     return fact.where(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("id")) \

@@ -10,10 +10,12 @@ from rosterspark.operators.constraints import (
     column_violations,
     key_violations,
     missing_parents,
+    recheck_parents,
     referencing_counts,
 )
 from rosterspark.operators.conform import dimension_source
-from rosterspark.plans.merges import reasoned_dimension
+from rosterspark.operators.merge import INSERT, hire_actions, merged_fact
+from rosterspark.plans.merges import reasoned_dimension, valid_staged_hires
 from rosterspark.sources.tables import read_table
 
 
@@ -50,6 +52,25 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(missing_parents(fact, "id_employee", "id_job", jobs, "id_job", "job")))
 
 
+def foreign_keys_after_replacement(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Hires that would lack a department or job once staged hires are merged
+    and the delivered files replace both dimensions.
+
+    Starts from what the check of the stored tables finds and looks only at
+    merged hires that change and at hires of removed departments and jobs.
+    """
+    deps, jobs, fact = _stored(spark, data_dir)
+    known = foreign_key_violations(spark, data_dir)
+    actions = hire_actions(valid_staged_hires(spark, data_dir, as_of), fact)
+    changes = merged_fact(actions.where((F.col("action") == INSERT) | F.col("changed")), as_of)
+    parts = []
+    for feed, before in zip(DIMENSION_FEEDS, (deps, jobs), strict=True):
+        after = dimension_source(reasoned_dimension(spark, data_dir, feed, as_of)).select(F.col("id").alias(feed.stored_key))
+        parts.append(recheck_parents(known, changes, fact, "id_employee", feed.stored_key, before, after,
+                                     feed.stored_key, feed.stored_label))
+    return parts[0].unionByName(parts[1])
+
+
 def restricted_delete_violations(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Stored dimension rows that replacing the dimension by the delivered
     files would remove while stored hires still reference them."""

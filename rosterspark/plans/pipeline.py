@@ -23,8 +23,10 @@ from rosterspark.model import (
     TABLE_SCHEMAS,
 )
 from rosterspark.operators.aggregates import report_order
+from rosterspark.operators.conform import typed_hires, valid_hires, with_hire_reason
+from rosterspark.operators.merge import hire_actions, merged_fact
 from rosterspark.plans.exports import json_records
-from rosterspark.plans.loads import run_load
+from rosterspark.plans.loads import run_load, staging
 from rosterspark.plans.merges import EmptyStagingError, run_dimension_refresh, run_fact_refresh
 from rosterspark.plans.reports import departments_above_mean_of, hired_by_quarter_of
 from rosterspark.plans.warehouse import Warehouse
@@ -98,13 +100,26 @@ def full_refresh_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, ye
     return run_full_refresh(spark, data_dir, state_dir(spark, "full_refresh", run_id), as_of, year)
 
 
+def _write_and_fail(store: SnapshotStore, rows: DataFrame, table: str) -> None:
+    """Write ``rows`` as the table's next snapshot beside a task that fails, so that the write stops midway."""
+    fields = rows.schema.fields
+    broken = store.spark.range(1).select(
+        F.raise_error(F.lit("write stopped")).cast(fields[0].dataType).alias(fields[0].name),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields[1:]])
+    try:
+        store.write(rows.unionByName(broken), table)
+    except Exception as error:
+        if "write stopped" not in str(error):
+            raise
+
+
 def interrupted_load_state(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """What staging and the fact hold when a hire load or the fact merge
     stops midway, before any restart.
 
-    Runs the load and the merge on a warehouse of their own and looks at its
-    tables where each could stop.  A write is a new snapshot that only becomes
-    visible once complete, so a stop leaves the previous snapshot of the table
+    Runs the load and the merge on a warehouse of their own, lets the write of
+    each fail once, and looks at the tables as the failure leaves them.  A
+    snapshot only becomes visible once complete, so a stop leaves the previous one of the table
     being written: staging keeps its earlier rows (none, for a first load) and
     the fact keeps the stored rows.  One row per stop point and table:
     stop_point, table_name, snapshot ('previous' or 'new'), rows and ids
@@ -121,8 +136,12 @@ def interrupted_load_state(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
             found.append(counts.select(F.lit(stop_point).alias("stop_point"), F.lit(name).alias("table_name"),
                                        F.lit(snapshot).alias("snapshot"), "rows", "ids"))
 
+    _write_and_fail(house.store, staging(spark, data_dir, HIRES, as_of), f"stg_{HIRES.name}")
     look("load stopped before its staging snapshot completed", "previous", "previous")
     house.load(data_dir, HIRES, as_of)
+    valid = valid_hires(with_hire_reason(typed_hires(house.staged(HIRES)), house.table(DEPARTMENTS), house.table(JOBS)))
+    merged = merged_fact(hire_actions(valid, house.table(HIRES)), as_of)
+    _write_and_fail(house.store, merged.withColumn("hire_year", F.year("hire_datetime")), HIRES.stored_table)
     look("merge stopped before its fact snapshot completed", "new", "previous")
     try:
         house.refresh(HIRES, as_of)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rosterspark.model import DEFAULT_YEAR, FACT_COLUMNS
 from rosterspark.operators.aggregates import above_mean, in_year, quarter_counts, report_order
+from rosterspark.operators.numbering import number_rows
 from rosterspark.sources.tables import read_table
 
 
@@ -65,6 +66,14 @@ def hires_in_year(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR)
     return hires_in_year_of(read_table(spark, data_dir, "fact_hired_employees"), year)
 
 
+def hires_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored hires numbered from the first hired to the last, to page through
+    or deal out a table of any size; equal times follow by employee."""
+    hires = read_table(spark, data_dir, "fact_hired_employees").select(
+        "hire_datetime", "id_employee", "name", "id_department", "id_job")
+    return number_rows(hires, hires.columns)
+
+
 def hires_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored hires with their department and job labels (known ones only)."""
     fact, deps, jobs = _tables(spark, data_dir)

@@ -432,6 +432,10 @@ WHERE NOT EXISTS (SELECT 1 FROM dim_departments d WHERE d.id_department = f.id_d
 UNION ALL
 SELECT id_employee, 'job', id_job FROM fact_hired_employees f
 WHERE NOT EXISTS (SELECT 1 FROM dim_jobs j WHERE j.id_job = f.id_job)"""
+QUERIES["hires_in_order"] = """
+SELECT row_number() OVER (ORDER BY hire_datetime NULLS FIRST, id_employee NULLS FIRST, name NULLS FIRST,
+                                   id_department NULLS FIRST, id_job NULLS FIRST)::BIGINT AS line_no,
+       hire_datetime, id_employee, name, id_department, id_job FROM fact_hired_employees"""
 QUERIES["restricted_delete_violations"] = "WITH " + DEP_REASONED + "," + JOB_REASONED + """
 SELECT 'departments' AS feed, d.id_department AS id, d.department AS label, count(*)::BIGINT AS referencing_hires
 FROM dim_departments d JOIN fact_hired_employees f ON f.id_department = d.id_department

@@ -1,5 +1,11 @@
 """Integrity checks find the violations planted in deliberately broken tables."""
 
+import random
+
+from rosterspark.model import DIMENSION_FEEDS
+from rosterspark.operators.conform import dimension_source
+from rosterspark.operators.constraints import missing_parents, recheck_parents
+from rosterspark.operators.numbering import number_rows
 from rosterspark.plans import checks, merges
 from tests.builders import delivery, dim_row, fact_row, write_tables
 
@@ -87,3 +93,36 @@ def test_checks_match_sql_on_broken_tables(spark, tmp_dir):
     for name in CHECKED_BY_SQL:
         expected = rows(con.execute(oracle_queries()[name]).fetchall())
         assert rows(tuple(r) for r in job(name)(spark, tmp_dir).collect()) == expected, name
+
+
+def test_recheck_from_changes_equals_full_check(spark):
+    pick = random.Random(4)
+    parents = lambda: spark.createDataFrame([(i,) for i in range(12) if pick.random() < 0.7], "id int")
+    children = lambda ids: {i: pick.choice([None, *range(14)]) for i in ids}
+    frame = lambda rows: spark.createDataFrame(list(rows.items()), "key int, parent_key int")
+    full = lambda rows, after: missing_parents(frame(rows), "key", "parent_key", after, "id", "p")
+    rows, before = children(range(60)), parents()
+    for _ in range(3):
+        changes, after = children(pick.sample(range(80), 15)), parents()
+        found = recheck_parents(full(rows, before), frame(changes), frame(rows), "key", "parent_key", before, after, "id", "p")
+        rows, before = rows | changes, after
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, full(rows, after).collect()), key=str)
+
+
+def test_replaced_dimensions_equal_full_check(spark, small_dir):
+    fact = merges.refresh_hires(spark, small_dir)
+    wanted = []
+    for feed in DIMENSION_FEEDS:
+        after = dimension_source(merges.reasoned_dimension(spark, small_dir, feed)).select("id")
+        wanted += missing_parents(fact, "id_employee", feed.stored_key, after, "id", feed.stored_label).collect()
+    found = checks.foreign_keys_after_replacement(spark, small_dir).collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, wanted))
+
+
+def test_rows_are_numbered_across_ranges(spark):
+    pick = random.Random(5)
+    values = [(pick.choice([None, *range(40)]), i) for i in range(3000)]
+    found = number_rows(spark.createDataFrame(values, "a int, b int").repartition(5), ["a", "b"]).collect()
+    wanted = sorted(values, key=lambda v: (v[0] is not None, v[0] or 0, v[1]))
+    assert sorted(map(tuple, found)) == [(n, *v) for n, v in enumerate(wanted, 1)]
+    assert number_rows(spark.createDataFrame([], "a int"), ["a"]).count() == 0
