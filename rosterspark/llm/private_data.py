@@ -124,7 +124,7 @@ def _features(x: Column) -> dict[str, Column]:
     number = lambda c: c.cast("double")
     return dict(zip(FEATURES, map(number, [
         x["kind"], F.length(span), F.length(_digits(span)), F.length(F.regexp_replace(span, "[A-Za-z0-9]", "")),
-        span.rlike(r"[\[(]"), _luhn(span), F.length(span) - F.length(F.regexp_replace(span, "[A-Za-z]{5,}", "")),
+        span.rlike(r"[\[(]"), VALID["card"](span), F.length(span) - F.length(F.regexp_replace(span, "[A-Za-z]{5,}", "")),
         before.rlike(FOR), before.rlike(AGAINST), before.rlike(SECRET)]), strict=True))
 
 
