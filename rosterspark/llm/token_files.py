@@ -13,6 +13,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -208,15 +209,21 @@ class PieceEncoder:
         return np.diff(ends, prepend=0) + 1, np.insert(self._fetch(at[number]), ends, end_id)
 
 
-_ENCODERS: dict[str, PieceEncoder] = {}
+@cache
+def shared_encoder(tokenizer_file: str) -> PieceEncoder:
+    """The encoder that all tasks of a worker process use, one after another.
+
+    Spark sends a task's function along with copies of the variables it reads,
+    so a dictionary of encoders would be empty in each task; a function of a
+    module stays one. A task has one core, so the tokenizer starts no threads.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return PieceEncoder(tokenizer_file)
 
 
 def _encode(tokenizer_file: str, end_id: int, block_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer_file not in _ENCODERS:  # a worker process serves many tasks
-            _ENCODERS[tokenizer_file] = PieceEncoder(tokenizer_file)
-        encoder = _ENCODERS[tokenizer_file]
-
+        encoder = shared_encoder(tokenizer_file)
         for batch in batches:
             keys = batch.column(0).to_pylist()
             for part in slices(batch.column(1), block_bytes):

@@ -6,9 +6,12 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
-from rosterspark.llm.token_files import PieceEncoder, encode_and_read, pack, read_blocks, tokenizer_path, unpack, write_block
+from rosterspark.llm.token_files import (
+    PieceEncoder, _encode, encode_and_read, pack, read_blocks, tokenizer_path, unpack, write_block,
+)
 from rosterspark.llm.warc import read_archives, write_archives
 from rosterspark.llm.words import slices
 from tests.llm.conftest import TEXTS
@@ -45,6 +48,15 @@ def test_pieces_give_the_ids_of_whole_texts():
         assert sizes.tolist() == [len(w) for w in wanted] and ids.tolist() == [i for w in wanted for i in w]
 
 
+def test_tasks_of_a_worker_share_an_encoder(monkeypatch):
+    made, start = [], PieceEncoder.__init__
+    monkeypatch.setattr(PieceEncoder, "__init__", lambda self, *a: made.append(self) or start(self, *a))
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array(["some text"])], names=["key", "text"])
+    sent = cloudpickle.dumps(_encode(tokenizer_path(), 0, 1000))
+    records = [next(cloudpickle.loads(sent)(iter([batch])))["record"] for _ in range(3)]
+    assert len(made) <= 1 and records[0] == records[1] == records[2]
+
+
 def test_token_files_list_documents_in_order(rows, no_rows):
     whole, start = Tokenizer.from_file(tokenizer_path()), 0
     found = {r["doc_id"]: tuple(r)[1:] for r in encode_and_read(rows.repartition(5), tokenizer_path()).collect()}
