@@ -71,6 +71,12 @@ def spark_parse(spark, texts):
     return [r.p for r in df.select("i", parse_hire_datetime(F.col("t")).alias("p")).orderBy("i").collect()]
 
 
+def test_full_datetimes_out_of_range_are_null(spark):
+    days = [f"{d}T00:00:00Z" for d in ("2021-02-30", "2021-13-01", "2021-00-01", "2021-01-00", "0000-01-01")]
+    times = [f"2021-01-01T{t}Z" for t in ("24:00:00", "00:60:00", "00:00:60")]
+    assert spark_parse(spark, days + times) == [None] * 8
+
+
 def test_parse_matches_strptime(spark):
     assert spark_parse(spark, DATE_CASES) == [python_parse(x) for x in DATE_CASES]
 

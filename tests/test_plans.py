@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from rosterspark.functions import parse_hire_datetime
 from rosterspark.plans import audits, checks, loads, merges, replay, reports
 
 
@@ -21,6 +22,11 @@ def test_year_filter_is_pushed_to_the_scan(spark, small_dir):
     assert "LessThan(hire_datetime,2022-01-01T00:00)" in text
 
 
+def test_numbers_of_a_datetime_are_taken_out_once(spark):
+    texts = spark.range(1).selectExpr("cast(id as string) as t")
+    assert plan(texts.select(parse_hire_datetime(texts.t).alias("at"))).count("regexp_extract_all") == 1
+
+
 def test_report_scan_reads_only_needed_columns(spark, small_dir):
     text = plan(reports.hired_by_quarter(spark, small_dir))
     assert "ReadSchema: struct<hire_datetime:timestamp_ntz,id_department:bigint,id_job:bigint>" in text
