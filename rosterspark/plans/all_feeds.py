@@ -35,7 +35,7 @@ from rosterspark.operators.conform import VALID_HIRE_COLUMNS, typed_hires, with_
 from rosterspark.operators.lines import DELIVERY_KEY
 from rosterspark.operators.staging import last_line_per_id
 from rosterspark.plans.histories import label_periods
-from rosterspark.plans.loads import checked_lines, delivery_load_audit, rejects
+from rosterspark.plans.loads import checked_lines, load_audit, rejects
 from rosterspark.session import state_dir
 from rosterspark.sources.snapshots import SnapshotStore
 
@@ -106,13 +106,15 @@ def replay_all_feeds(spark: SparkSession, data_dir: str, run_id: str | None = No
             store.write(df, table)
         return store.read(table, df.schema)
 
+    # Each line is split and checked once; all tables below start from what was found.
+    checked = {feed.name: stored(checked_lines(spark, data_dir, feed, arrival(), include_refused=True), f"checked_{feed.name}")
+               for feed in (*DIMENSION_FEEDS, HIRES)}
+    read = {name: lines.where("not refused").drop("refused") for name, lines in checked.items()}
     departments, jobs = (
-        stored(grown_dimension(label_periods(checked_lines(spark, data_dir, feed), feed), feed), feed.stored_table)
-        for feed in DIMENSION_FEEDS)
-    checked = checked_lines(spark, data_dir, HIRES, arrival())
-    hires = stored(hires_with_reason(checked, departments, jobs), "staged_hires")
+        stored(grown_dimension(label_periods(read[feed.name], feed), feed), feed.stored_table) for feed in DIMENSION_FEEDS)
+    hires = stored(hires_with_reason(read[HIRES.name], departments, jobs), "staged_hires")
     stored(hires.where("reason is not null").select(*DELIVERY_KEY, "id", "reason"), "quarantine_hires")
-    for feed in (*DIMENSION_FEEDS, HIRES):
-        stored(rejects(checked_lines(spark, data_dir, feed, arrival())), f"rejects_{feed.name}")
-    stored(delivery_loads(delivery_load_audit(spark, data_dir, arrival())), "delivery_loads")
+    for name, lines in read.items():
+        stored(rejects(lines), f"rejects_{name}")
+    stored(delivery_loads(load_audit(checked)), "delivery_loads")
     return stored(grown_fact(hires), HIRES.stored_table).select(*TABLE_SCHEMAS[HIRES.stored_table].names)

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from rosterspark.model import DEPARTMENTS, FEEDS, HIRES, JOBS
+from rosterspark.plans import all_feeds
 from rosterspark.plans.all_feeds import replay_all_feeds
 from rosterspark.plans.merges import EmptyStagingError
 from rosterspark.plans.pipeline import full_refresh_run
@@ -58,6 +59,13 @@ def test_replay_of_no_deliveries_is_empty(spark, tmp_dir):
     assert replay_all_feeds(spark, write_tables(spark, tmp_dir)).count() == 0
 
 
+def test_replay_checks_the_lines_of_a_feed_once(spark, tmp_dir, monkeypatch):
+    feeds, check = [], all_feeds.checked_lines
+    monkeypatch.setattr(all_feeds, "checked_lines", lambda s, d, feed, *a, **k: feeds.append(feed) or check(s, d, feed, *a, **k))
+    replay_all_feeds(spark, write_tables(spark, tmp_dir))
+    assert feeds == list(FEEDS)
+
+
 def test_jobs_on_one_warehouse_equal_the_full_run(spark, small_dir, tmp_dir):
     house = Warehouse(spark, tmp_dir)
     assert house.hired_by_quarter().count() == 0
