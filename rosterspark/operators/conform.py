@@ -54,7 +54,7 @@ def _key_set(df: DataFrame, key: str, alias: str) -> DataFrame:
 
 
 def with_hire_reason(typed: DataFrame, departments: DataFrame | None, jobs: DataFrame | None,
-                     within: list[str] | None = None) -> DataFrame:
+                     within: list[str] | None = None, repeated: Column | None = None) -> DataFrame:
     """Adds ``reason``: the first merge rule a typed staged hire fails, or NULL.
 
     Rules in order: the three ids are integers; the department and the job
@@ -62,7 +62,8 @@ def with_hire_reason(typed: DataFrame, departments: DataFrame | None, jobs: Data
     has the same integer id.  Dimension lookups are joins against the small
     dimension key sets, which Spark broadcasts while their size stays under
     its threshold; the repeated-id test is a window count over the staged
-    rows (one per raw id text), so staging is not computed twice.  Without a
+    rows (one per raw id text), so staging is not computed twice.  Staging that
+    already knows which ids are ``repeated`` spares that window.  Without a
     dimension, all of its ids count as known.
     """
     within = list(within or [])
@@ -72,7 +73,9 @@ def with_hire_reason(typed: DataFrame, departments: DataFrame | None, jobs: Data
     # pile up in a single NULL group.
     same_id = Window.partitionBy(*within, "id_employee",
                                  F.when(F.col("id_employee").isNull(), F.col("id")))
-    joined = typed.withColumn("_rows", F.count(F.lit(1)).over(same_id))
+    if repeated is None:
+        repeated = F.count(F.lit(1)).over(same_id) > 1
+    joined = typed.withColumn("_repeated", repeated)
     for dimension, key, alias in ((departments, "id_department", "_dep"), (jobs, "id_job", "_job")):
         if dimension is None:
             joined = joined.withColumn(alias + "_known", F.lit(True))
@@ -84,9 +87,9 @@ def with_hire_reason(typed: DataFrame, departments: DataFrame | None, jobs: Data
                .when(F.col("_dep_known").isNull(), F.lit(REASON_UNKNOWN_DEPARTMENT))
                .when(F.col("_job_known").isNull(), F.lit(REASON_UNKNOWN_JOB))
                .when(too_long(F.col("name")), F.lit(REASON_NAME_TOO_LONG))
-               .when(F.col("_rows") > 1, F.lit(REASON_REPEATED_ID)))
+               .when(F.col("_repeated"), F.lit(REASON_REPEATED_ID)))
     return joined.withColumn("reason", reason) \
-                 .drop("_dep", "_dep_known", "_job", "_job_known", "_rows")
+                 .drop("_dep", "_dep_known", "_job", "_job_known", "_repeated")
 
 
 VALID_HIRE_COLUMNS = ["id_employee", "name", "hire_datetime", "id_department", "id_job"]

@@ -42,9 +42,9 @@ def valid_rows_by_delivery(lines: DataFrame, departments: DataFrame, jobs: DataF
 
 def valid_rows_of_checked(checked: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """As ``valid_rows_by_delivery``, from lines already split and checked."""
-    staged = last_line_per_id(checked, HIRES, within=DELIVERY_KEY)
-    reasoned = with_hire_reason(typed_hires(staged, within=DELIVERY_KEY), departments, jobs,
-                                within=DELIVERY_KEY)
+    staged = last_line_per_id(checked, HIRES, within=DELIVERY_KEY, per_number=True)
+    reasoned = with_hire_reason(typed_hires(staged, within=[*DELIVERY_KEY, "repeated"]), departments, jobs,
+                                within=DELIVERY_KEY, repeated=F.col("repeated"))
     return valid_hires(reasoned, within=DELIVERY_KEY)
 
 

@@ -19,7 +19,6 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,13 +27,13 @@ from rosterspark.model import DEFAULT_AS_OF, DEFAULT_YEAR, DEPARTMENTS, FACT_COL
 from rosterspark.operators.aggregates import in_year, report_order
 from rosterspark.operators.lines import DELIVERY_KEY, readable, with_fields
 from rosterspark.operators.validation import with_error
-from rosterspark.plans.loads import line_marks, rejects
+from rosterspark.plans.loads import delivery_line_counts, rejects
 from rosterspark.plans.replay import valid_rows_of_checked
 from rosterspark.plans.reports import hired_by_quarter_of
 from rosterspark.session import state_dir
 from rosterspark.sources.snapshots import SnapshotStore, completed_batches, write_batch_output
 from rosterspark.sources.tables import read_table, table_path
-from rosterspark.streaming.fact_state import APPLIED, FactState, current_rows, last_decisions
+from rosterspark.streaming.fact_state import APPLIED, FactState, current_rows, rows_around
 
 REPORT_TABLE = "report_hired_by_quarter"
 INITIAL_REPORT_TABLE = "report_hired_by_quarter_initial"
@@ -80,11 +79,9 @@ def decide(lines: DataFrame, earlier: DataFrame | None, departments: DataFrame,
         F.lit(batch_id).cast("long").alias("decided_in"), "valid")
 
 
-def report_delta(old: DataFrame, new: DataFrame, departments: DataFrame, jobs: DataFrame, year: int) -> DataFrame:
-    """Quarter counts to add to the report: -1 for each old row of the touched
-    employees, +1 for each new one."""
-    place = ["hire_datetime", "id_department", "id_job"]
-    rows = old.select(*place, F.lit(-1).alias("sign")).unionByName(new.select(*place, F.lit(1).alias("sign")))
+def report_delta(rows: DataFrame, departments: DataFrame, jobs: DataFrame, year: int) -> DataFrame:
+    """Quarter counts to add to the report: the sum of ``sign``, which is -1 for
+    each old row of the touched employees and 1 for each new one."""
     labelled = (rows.where(in_year(F.col("hire_datetime"), year))
                 .join(departments.select("id_department", "department"), "id_department")
                 .join(jobs.select("id_job", "job"), "id_job"))
@@ -170,20 +167,14 @@ def run_delivery_stream(spark: SparkSession, lines_path: str, folder: str, initi
         earlier = earlier_lines(lines, batch_id)
         state.write_changes(decide(lines, earlier, departments, jobs, batch_id), batch_id)
         changes = state.read_changes(batch_id)
-        marks = line_marks(lines if earlier is None else lines.unionByName(earlier))
-        counts = (marks.groupBy(*DELIVERY_KEY).agg(F.count_if("accepted").alias("accepted"),
-                                                   F.count_if(~F.col("accepted")).alias("rejected"))
+        counts = (delivery_line_counts(lines if earlier is None else lines.unionByName(earlier))
                   .join(changes.where("valid").groupBy(F.col(APPLIED[1]).alias("file_name"), F.col(APPLIED[0]).alias("delivered_at"))
                         .agg(F.count("*").alias("valid_records")), DELIVERY_KEY, "left")
                   .fillna(0, ["valid_records"]).withColumn("counted_in", F.lit(batch_id).cast("long")))
         write_batch_output(counts, f"{side}/merge_counts/batch_id={batch_id}")
-        old = state.versions(batch_id, changes.select("id_employee").distinct()).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            new = last_decisions(old.unionByName(changes.drop("bucket")))
-            write_batch_output(report_delta(current_rows(old, as_of), current_rows(new, as_of), departments, jobs, year),
-                               f"{deltas_dir}/batch_id={batch_id}")
-        finally:
-            old.unpersist()
+        touched = state.decisions(batch_id, changes.select("id_employee")).unionByName(changes)
+        write_batch_output(report_delta(rows_around(touched, batch_id, as_of), departments, jobs, year),
+                           f"{deltas_dir}/batch_id={batch_id}")
         publish_report(batch_id)
 
     writer = (line_stream(spark, lines_path, max_files_per_trigger).writeStream

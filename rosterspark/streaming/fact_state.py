@@ -47,15 +47,20 @@ BASE_TABLE = "fact_base"
 MARKER_TABLE = "fact_compacted_through"
 
 
-def last_decisions(rows: DataFrame) -> DataFrame:
-    """Per employee and delivery the version that the last batch left, if any."""
+def last_decisions(rows: DataFrame, *by: str) -> DataFrame:
+    """Per employee and delivery the version that the last batch left, if any.
+
+    Pass rows already dealt out by employee: hardly any two combine before a
+    shuffle, and later steps by employee then need no further one.  ``by`` names
+    columns that keep sets of rows apart.
+    """
     last = F.max(F.struct("decided_in", "valid", F.struct(*VALUES, *AUDIT).alias("row"))).alias("last")
-    return (rows.groupBy("id_employee", *APPLIED).agg(last).where("last.valid")
-                .select("id_employee", *[F.col(f"last.row.{c}").alias(c) for c in VALUES + AUDIT], *APPLIED,
+    return (rows.groupBy("id_employee", *by, *APPLIED).agg(last).where("last.valid")
+                .select("id_employee", *by, *[F.col(f"last.row.{c}").alias(c) for c in VALUES + AUDIT], *APPLIED,
                         "last.decided_in", "last.valid"))
 
 
-def current_rows(versions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def current_rows(versions: DataFrame, as_of=DEFAULT_AS_OF, by: tuple[str, ...] = ()) -> DataFrame:
     """The fact that ``versions`` add up to, one row per employee.
 
     Rows of the starting fact yield to any delivery but keep their audit
@@ -64,13 +69,20 @@ def current_rows(versions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     stored = F.col(APPLIED[0]).isNull()
     latest = F.max(F.struct((~stored).alias("delivered"), *APPLIED, F.struct(*VALUES).alias("row"))).alias("latest")
     audit = F.max(F.when(stored, F.struct(*AUDIT))).alias("audit")
-    return versions.groupBy("id_employee").agg(latest, audit).select(
-        "id_employee", *[F.col(f"latest.row.{c}").alias(c) for c in VALUES],
+    return versions.groupBy("id_employee", *by).agg(latest, audit).select(
+        "id_employee", *by, *[F.col(f"latest.row.{c}").alias(c) for c in VALUES],
         F.when(F.col("audit").isNull(), ntz_literal(as_of)).otherwise(F.col("audit.created_timestamp"))
          .alias("created_timestamp"),
         F.col("audit.updated_timestamp").alias("updated_timestamp"))
 
 
+def rows_around(decisions: DataFrame, batch_id: int, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Current rows as they were before a batch, with ``sign`` -1, and as they are after it, with 1."""
+    signs = F.when(F.col("decided_in") < batch_id, F.array(F.lit(-1), F.lit(1))).otherwise(F.array(F.lit(1)))
+    signed = decisions.repartition("id_employee").withColumn("sign", F.explode(signs))
+    return current_rows(last_decisions(signed, "sign"), as_of, ("sign",))
+
+
 class FactState:
     """Versions of fact rows, kept under ``folder``.
 
@@ -114,10 +126,14 @@ class FactState:
             self._marker = self.store.read(MARKER_TABLE).first().compacted_through
         return self._marker
 
-    def versions(self, before: int | None = None, employees: DataFrame | None = None) -> DataFrame:
-        """Versions that stand, of all employees or of those given.
+    def versions(self, before: int | None = None) -> DataFrame:
+        """Versions that stand, or that stood before a batch."""
+        return last_decisions(self.decisions(before).repartition("id_employee"))
+
+    def decisions(self, before: int | None = None, employees: DataFrame | None = None) -> DataFrame:
+        """What was decided, of all employees or of those given.
 
-        With ``before``, as they stood before that batch, which stays the same
+        With ``before``, what was decided before that batch, which stays the same
         if it is read again after the batch has written its own changes.
         """
         rows = self.store.read(BASE_TABLE, STATE_SCHEMA)
@@ -128,7 +144,7 @@ class FactState:
         if employees is not None:
             touched = [r.bucket for r in employees.select(self._bucket().alias("bucket")).distinct().collect()]
             rows = rows.where(F.col("bucket").isin(touched)).join(employees, "id_employee", "left_semi")
-        return last_decisions(rows)
+        return rows
 
     def write_changes(self, decisions: DataFrame, batch_id: int) -> None:
         write_batch_output(decisions.withColumn("bucket", self._bucket()), f"{self.changes_dir}/batch_id={batch_id}")

@@ -185,3 +185,17 @@ def test_delivery_audit_and_reject_counts(spark, tmp_dir):
               if r.feed == "hires"}
     assert counts == {("ok.csv", "Invalid number of columns"): 1, ("ok.csv", "Invalid datetime format"): 1}
     assert sum(counts.values()) == summary(spark, tmp_dir, HIRES)["total_rejected"]
+
+
+def test_line_counts_of_deliveries_count_copies_once(spark):
+    """Made-up lines: more than one block of 64, some captured twice, some without a number."""
+    from rosterspark.model import LINE_SCHEMA
+    from rosterspark.operators.lines import with_fields
+    from rosterspark.operators.validation import with_error
+    from rosterspark.plans.loads import delivery_line_counts
+    good = "{},Name,2021-02-03T04:05:06Z,1,1"
+    rows = delivery("a.csv", [good.format(i) if i % 3 else "short" for i in range(150)]) + delivery("b.csv", ["short"])
+    rows += rows[40:90] + [("a.csv", rows[0][1], None, good.format(i)) for i in (1, 1, 2)]
+    checked = with_error(with_fields(spark.createDataFrame(rows, LINE_SCHEMA)), HIRES)
+    counts = {r.file_name: (r.accepted, r.rejected) for r in delivery_line_counts(checked).collect()}
+    assert counts == {"a.csv": (102, 50), "b.csv": (0, 1)}

@@ -71,6 +71,21 @@ def test_load_summary_shuffles_no_fields(spark, small_dir):
     assert inputs and all("fields" not in line and "line#" not in line for line in inputs)
 
 
+def test_deliveries_are_decided_with_one_shuffle_of_their_lines(spark, small_dir):
+    from rosterspark.sources.tables import read_lines, read_table
+    valid = replay.valid_rows_by_delivery(read_lines(spark, small_dir, "hires"), read_table(spark, small_dir, "dim_departments"),
+                                          read_table(spark, small_dir, "dim_jobs"))
+    assert len([line for line in shuffled(plan(valid)) if "file_name" in line]) == 1
+
+
+def test_current_rows_take_one_shuffle_of_the_versions(spark, small_dir, tmp_dir):
+    from rosterspark.sources.tables import read_table
+    from rosterspark.streaming.fact_state import FactState, current_rows
+    state = FactState(spark, tmp_dir)
+    state.initialise(read_table(spark, small_dir, "fact_hired_employees"))
+    assert len(shuffled(plan(current_rows(state.versions())))) == 1
+
+
 def test_lines_are_dealt_out_only_on_request(spark, small_dir):
     from rosterspark.sources.tables import read_lines
     assert "Exchange" not in plan(read_lines(spark, small_dir, "hires"))
