@@ -10,6 +10,9 @@ a quoted field and as if it began inside one, and keeps only the number of
 records and the text that goes over the piece's ends.  Taken in order, these
 tell for each piece which of the two holds and how many records come before it.
 A second pass then reads all records of all pieces at once.
+
+Files that are too small to be cut into pieces are read once, without the first
+pass.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ _LEFT_OPEN = r'(?s)^(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]++|""
 
 _SIDES = ("outside", "inside")
 _WAY = pa.struct([("records", pa.int64()), ("head", pa.string()), ("tail", pa.string()), ("open", pa.bool_())])
-_PIECE = pa.schema([*((c, pa.int64()) for c in ("file", "piece", "begin", "bytes")), *((side, _WAY) for side in _SIDES)])
+_PIECE = pa.schema([*((c, pa.int64()) for c in ("file", "length", "piece", "begin", "bytes")), *((side, _WAY) for side in _SIDES)])
 _JOINED = pa.schema([
     ("file", pa.int64()), ("piece", pa.int64()), ("inside", pa.bool_()), ("row_num", pa.int64()), ("text", pa.string())])
 
@@ -111,10 +114,15 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             way.finish()
         made = [{"records": w.records, "head": w.head, "tail": w.tail, "open": w.inside} for w in ways]
         yield pa.RecordBatch.from_pylist([
-            {"file": run["file"][0].as_py(), "piece": key, "begin": run["begin"][0].as_py(), "bytes": size,
+            {"piece": key, "bytes": size, **{c: run[c][0].as_py() for c in ("file", "length", "begin")},
              **dict(zip(_SIDES, made, strict=True))}], _PIECE)
 
 
+def _never_closed(text: str, size: int, length: int) -> str:
+    """A record whose quoted field goes on to the end of the file, with the last line feed if there is one."""
+    return text + "\n" * (size <= length)
+
+
 def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Where each piece of a file begins, and the records that lie in several pieces or are never closed."""
     rows = (row for batch in batches for row in batch.to_pylist())
@@ -130,11 +138,18 @@ def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if found["tail"] is not None:
                 parts = [found["tail"]]
             inside, before, size = found["open"], before + found["records"], size + piece["bytes"]
-        if inside:  # the field goes on to the end of the file, with the last line feed if there is one
-            out.append({"file": file, "row_num": before, "text": "\n".join(parts) + "\n" * (size <= piece["length"])})
+        if inside:
+            out.append({"file": file, "row_num": before, "text": _never_closed("\n".join(parts), size, piece["length"])})
         yield pa.RecordBatch.from_pylist(out, _JOINED)
 
 
+def _numbered(file: int, first: int, texts: list[str]) -> pa.RecordBatch:
+    """Records of a file that follow each other."""
+    numbers = np.arange(first, first + len(texts))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(texts), file)), pa.array(numbers), pa.array(texts, pa.string())], names=["file", "row_num", "text"])
+
+
 def _read_pieces(keys: np.ndarray, inside: np.ndarray, before: np.ndarray) -> Callable:
     """Number the records that lie within one piece, given how each piece begins."""
 
@@ -142,35 +157,47 @@ def _read_pieces(keys: np.ndarray, inside: np.ndarray, before: np.ndarray) -> Ca
         for key, runs in groupby(_runs(batches), itemgetter(0)):
             at = np.searchsorted(keys, key)
             way, number = _Records(bool(inside[at])), int(before[at]) + 1
-
-            def records(texts: list[str], file: int) -> pa.RecordBatch:
-                numbers = np.arange(number, number + len(texts))
-                return pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(texts), file)), pa.array(numbers), pa.array(texts, pa.string())], names=["file", "row_num", "text"])
-
             for _, lines in runs:
                 file, texts = lines["file"][0].as_py(), way.take(*_columns(lines))
-                yield records(texts, file)
+                yield _numbered(file, number, texts)
                 number += len(texts)
-            yield records(way.finish(), file)
+            yield _numbered(file, number, way.finish())
 
     return run
 
 
+def _read_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the records of files that are one piece each."""
+    for _, runs in groupby(_runs(batches), itemgetter(0)):
+        way, number, size = _Records(False), 1, 0
+        for _, lines in runs:
+            file, length, texts = lines["file"][0].as_py(), lines["length"][0].as_py(), way.take(*_columns(lines))
+            yield _numbered(file, number, texts)
+            number, size = number + len(texts), size + int(lines["bytes"].to_numpy().sum())
+        last = way.finish()
+        yield _numbered(file, number, [_never_closed(way.tail, size, length)] if way.inside else last)
+
+
 def _path() -> Column:
     return F.col("_metadata.file_path")
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of all files, with the piece that they lie in and what they do to a quoted field."""
+def _lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Lines of files that are one piece each, and of larger ones.
+
+    Each has the piece that it lies in and what it does to a quoted field.
+    """
     text, quoted = F.col("value"), F.instr("value", '"') > 0
     reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{CSV_SUFFIX}").option("lineSep", "\n")
-    begin = F.col("_metadata.file_block_start")
+    begin, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_size")
     valid = F.when(F.is_valid_utf8(text), text).otherwise(F.raise_error(F.concat(_path(), F.lit(" is not valid UTF-8"))))
-    return reader.text(folder).select(
-        F.xxhash64(_path()).alias("file"), F.xxhash64(_path(), begin).alias("piece"), begin.alias("begin"), valid.alias("line"),
-        (F.octet_length(text) + 1).cast("long").alias("bytes"), (quoted & text.rlike(_LEFT_OPEN)).alias("opens"),
-        (~quoted | F.concat(F.lit('"'), text).rlike(_LEFT_OPEN)).alias("stays"))
+    # Spark never makes pieces smaller than this. The size of a file is known before it is opened.
+    conf = spark._jsparkSession.sessionState().conf()
+    whole = length <= min(conf.filesMaxPartitionBytes(), conf.filesOpenCostInBytes())
+    return tuple(reader.text(folder).where(some).select(
+        F.xxhash64(_path()).alias("file"), length.alias("length"), F.xxhash64(_path(), begin).alias("piece"), begin.alias("begin"),
+        valid.alias("line"), (F.octet_length(text) + 1).cast("long").alias("bytes"), (quoted & text.rlike(_LEFT_OPEN)).alias("opens"),
+        (~quoted | F.concat(F.lit('"'), text).rlike(_LEFT_OPEN)).alias("stays")) for some in (whole, ~whole))
 
 
 def _files(spark: SparkSession) -> DataFrameReader:
@@ -181,7 +208,7 @@ def _deliveries(files: DataFrame) -> DataFrame:
     """Files by number, with the feed, name and time that their path tells."""
     parts = F.split("path", "/")
     return files.select(
-        F.xxhash64(_path()).alias("file"), "length", F.element_at(parts, -3).alias("feed"), F.element_at(parts, -1).alias("file_name"),
+        F.xxhash64(_path()).alias("file"), F.element_at(parts, -3).alias("feed"), F.element_at(parts, -1).alias("file_name"),
         F.to_timestamp(F.element_at(parts, -2), DELIVERY_TIME).alias("delivered_at"))
 
 
@@ -194,18 +221,20 @@ def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     other names than ``*.csv`` give no rows (see ``refused_csv_files``).  One that
     isn't valid UTF-8 fails the job.
     """
-    files = _deliveries(_files(spark).option("pathGlobFilter", f"*{CSV_SUFFIX}").load(folder))
-    scratch, lines = state_dir(spark, "csv_pieces"), _lines(spark, folder)
-    pieces = lines.mapInArrow(_summarise, from_arrow_schema(_PIECE)).join(files.select("file", "length"), "file")
-    in_order = pieces.repartition("file").sortWithinPartitions("file", "begin")
-    in_order.mapInArrow(_join_pieces, from_arrow_schema(_JOINED)).write.parquet(scratch)
-    joined = spark.read.parquet(scratch)
+    scratch, (whole, cut) = state_dir(spark, "csv_pieces"), _lines(spark, folder)
+    # Spark takes a list of files for as large as the files are. Stored, it is small enough to join without a shuffle of all records.
+    _deliveries(_files(spark).option("pathGlobFilter", f"*{CSV_SUFFIX}").load(folder)).repartition("file").write.parquet(f"{scratch}/files")
+    in_order = cut.mapInArrow(_summarise, from_arrow_schema(_PIECE)).repartition("file").sortWithinPartitions("file", "begin")
+    in_order.mapInArrow(_join_pieces, from_arrow_schema(_JOINED)).write.parquet(f"{scratch}/joined")
+    joined = spark.read.parquet(f"{scratch}/joined")
     # Tasks get 17 bytes for each piece, whatever it holds.
     begins = joined.where("piece is not null").select("piece", "inside", "row_num").toPandas().sort_values("piece")
-    within = lines.mapInArrow(
-        _read_pieces(*(begins[c].to_numpy() for c in ("piece", "inside", "row_num"))), "file long, row_num long, text string")
-    records = within.unionByName(joined.where("piece is null").select("file", "row_num", "text"))
-    return records.join(files, "file").select("feed", "file_name", "delivered_at", "row_num", split_csv_line(F.col("text")).alias("data"))
+    numbered = "file long, row_num long, text string"
+    within = cut.mapInArrow(_read_pieces(*(begins[c].to_numpy() for c in ("piece", "inside", "row_num"))), numbered)
+    records = whole.mapInArrow(_read_whole, numbered).unionByName(within).unionByName(
+        joined.where("piece is null").select("file", "row_num", "text"))
+    return records.join(spark.read.parquet(f"{scratch}/files"), "file").select(
+        "feed", "file_name", "delivered_at", "row_num", split_csv_line(F.col("text")).alias("data"))
 
 
 def refused_csv_files(spark: SparkSession, folder: str) -> DataFrame:

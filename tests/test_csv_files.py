@@ -12,7 +12,9 @@ import pytest
 from rosterspark.model import HIRES
 from rosterspark.operators.staging import last_line_per_id
 from rosterspark.operators.validation import with_error
+from rosterspark.sources import csv_files
 from rosterspark.sources.csv_files import read_csv_files, refused_csv_files
+from tests.test_plans import plan, shuffled
 
 
 def _put(folder, name, content, feed="hires", at="20240131T083000.000001Z"):
@@ -29,10 +31,10 @@ FILES = [
     *("".join(random.Random(seed).choices('ab,,"""\n\n é', k=400)) for seed in range(40))]
 
 
-@pytest.fixture(params=[3, 40, 100_000])
+@pytest.fixture(params=[(3, 1), (40, 1), (100_000, 1), (100_000, 100), (100_000, 100_000)])
 def piece_size(spark, request):
-    """Cut files into pieces of so many bytes at most."""
-    names = {"spark.sql.files.maxPartitionBytes": request.param, "spark.sql.files.openCostInBytes": 1}
+    """Cut files into pieces of so many bytes at most, and at least."""
+    names = dict(zip(("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), request.param, strict=True))
     before = {name: spark.conf.get(name) for name in names}
     for name, value in names.items():
         spark.conf.set(name, value)
@@ -68,6 +70,29 @@ def test_files_to_numbered_records(spark, tmp_dir):
         ("a.CSV", "Only CSV files are allowed")]
 
 
+def _no_lines(batches):
+    for batch in batches:
+        assert not batch.num_rows
+        yield from ()
+
+
+def test_small_files_are_read_once(spark, tmp_dir, monkeypatch):
+    _put(tmp_dir, "a.csv", b'1,"x\ny"\n2,"z\n')
+    monkeypatch.setattr(csv_files, "_summarise", _no_lines)
+    assert sorted((r.row_num, r.data) for r in read_csv_files(spark, tmp_dir).collect()) == [(1, ["1", "x\ny"]), (2, ["2", "z\n"])]
+
+
+def test_records_are_not_shuffled(spark, tmp_dir):
+    _put(tmp_dir, "a.csv", b"1,Ann\n" * 50_000)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        text = plan(read_csv_files(spark, tmp_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in text and not shuffled(text)
+
+
 def test_carriage_returns_are_text(spark, tmp_dir):
     _put(tmp_dir, "a.csv", b'"a"b\r\nc,d\r\n')
     assert sorted(r.data for r in read_csv_files(spark, tmp_dir).collect()) == [["ab\r"], ["c", "d\r"]]
