@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rosterspark.model import DEFAULT_AS_OF, DEFAULT_YEAR, DEPARTMENTS, FACT_SNAPSHOT_SCHEMA, FEEDS, HIRES, JOBS, TABLE_SCHEMAS, Feed
+from rosterspark.model import (
+    DEFAULT_AS_OF, DEFAULT_YEAR, DEPARTMENTS, FACT_COLUMNS, FACT_SNAPSHOT_SCHEMA, FEEDS, HIRES, JOBS, TABLE_SCHEMAS, Feed,
+)
 from rosterspark.operators.aggregates import report_order
 from rosterspark.plans.exports import json_records
 from rosterspark.plans.loads import LoadResult, checked_records, run_load, store_load
@@ -61,13 +63,18 @@ class Warehouse:
             return run_fact_refresh(self.spark, staged, self.table(DEPARTMENTS), self.table(JOBS), current, self.store, as_of)
         return run_dimension_refresh(self.spark, feed, staged, current, self.store, as_of)
 
+    def hires_in(self, year: int) -> DataFrame:
+        """The fact's hires of a year, read from that year's partition alone."""
+        fact = self.store.read(HIRES.stored_table, FACT_SNAPSHOT_SCHEMA)
+        return fact.where(F.col("hire_year") == year).select(*FACT_COLUMNS)
+
     def hired_by_quarter(self, year: int = DEFAULT_YEAR) -> DataFrame:
         """Hires of a year per department, job and quarter."""
-        return hired_by_quarter_of(self.table(HIRES), self.table(DEPARTMENTS), self.table(JOBS), year)
+        return hired_by_quarter_of(self.hires_in(year), self.table(DEPARTMENTS), self.table(JOBS), year)
 
     def departments_above_mean(self, year: int = DEFAULT_YEAR) -> DataFrame:
         """Departments that hired more than the mean in a year."""
-        return departments_above_mean_of(self.table(HIRES), self.table(DEPARTMENTS), year)
+        return departments_above_mean_of(self.hires_in(year), self.table(DEPARTMENTS), year)
 
     def export_reports(self, year: int = DEFAULT_YEAR) -> dict[str, str]:
         """Write both reports as JSON lines, in place of earlier exports; returns their folders."""

@@ -1,6 +1,7 @@
 """Jobs that share one warehouse, and the replay of all feeds against running them one by one."""
 
 import datetime as dt
+import re
 
 from rosterspark.model import DEPARTMENTS, FEEDS, HIRES, JOBS
 from rosterspark.plans import all_feeds
@@ -9,6 +10,7 @@ from rosterspark.plans.merges import EmptyStagingError
 from rosterspark.plans.pipeline import full_refresh_run
 from rosterspark.plans.warehouse import Warehouse
 from tests.builders import UTC, delivery, write_tables
+from tests.test_plans import plan
 
 T1, T2, T3, T4 = (dt.datetime(2024, m, 1, 8, 30, tzinfo=UTC) for m in (1, 4, 7, 10))
 
@@ -66,6 +68,13 @@ def test_replay_checks_the_lines_of_a_feed_once(spark, tmp_dir, monkeypatch):
     assert feeds == list(FEEDS)
 
 
+def test_reports_read_the_year_alone(spark, small_dir, tmp_dir):
+    house = Warehouse(spark, tmp_dir)
+    house.adopt(small_dir)
+    for report in (house.hired_by_quarter(), house.departments_above_mean()):
+        assert re.search(r"PartitionFilters: \[.*hire_year#\d+ = 2021", plan(report))
+
+
 def test_jobs_on_one_warehouse_equal_the_full_run(spark, small_dir, tmp_dir):
     house = Warehouse(spark, tmp_dir)
     assert house.hired_by_quarter().count() == 0
