stream_all_feeds: store lines without sorting them, shuffle them once

Symptom: The stream spills to disk once its lines outgrow a task's memory.
Evidence: Whole lines were sorted to store them in folders by day (101 MB in a task on 0.05 GB), shuffled to look for earlier lines of their deliveries, sorted in uneven tasks (185 MB), and shuffled again to find repeated ids.
Fix: Only a list of deliveries is kept by day and tells which earlier batches to read; repeated ids come from the aggregate that finds each id's last line.
Effect: at 1 GB of input CPU 1402 -> 1098 s, shuffle 7.02 -> 4.85 GB, spill 0.27 -> 0.00 GB, read 4.34 -> 3.26 GB, longest task 32 -> 37 s, peak JVM execution memory of a task 940 -> 503 MB; at 6 GB of input CPU 5973 -> 4147 s, shuffle 42.42 -> 29.43 GB, spill 1.70 -> 0.28 GB, read 26.21 -> 20.32 GB, longest task 56 -> 50 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 1491 -> 1022 s, shuffle 7.02 -> 4.85 GB, spill 0.27 -> 0.00 GB, read 4.34 -> 3.26 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 940 -> 503 MB.

@@ -2,10 +2,11 @@
 
 A micro-batch decides each delivery that it has lines of, from all its lines so
 far, and appends what the delivery brings: labels, or hires without a fault of
-their own. It reads earlier lines of the same days only, so its cost doesn't
-grow with the stream's age. Whether a hire is complete follows from all that
-has been brought, so the tables are derived from these decisions when they are
-published, and neither the order of arrival nor the cut into batches matters.
+their own. A list of deliveries by day tells which earlier batches have lines of
+them. Only those are read, so its cost doesn't grow with the stream's age.
+Whether a hire is complete follows from all that has been brought, so the tables
+are derived from these decisions when they are published, and neither the order
+of arrival nor the cut into batches matters.
 """
 
 from __future__ import annotations
@@ -19,16 +20,18 @@ from pyspark.sql import functions as F
 
 from rosterspark.functions import utc_wall_clock
 from rosterspark.model import DEFAULT_AS_OF, DIMENSION_FEEDS, FEEDS, HIRES, Feed
-from rosterspark.operators.conform import VALID_HIRE_COLUMNS, dimension_source, typed_hires, valid_hires, with_dimension_reason, with_hire_reason
+from rosterspark.operators.conform import VALID_HIRE_COLUMNS, dimension_source, with_dimension_reason
 from rosterspark.operators.lines import DELIVERY_KEY, readable, with_fields
 from rosterspark.operators.staging import last_line_per_id
 from rosterspark.operators.validation import dimension_error, hire_error
+from rosterspark.plans.replay import valid_rows_of_checked
 from rosterspark.session import state_dir
 from rosterspark.sources.snapshots import SnapshotStore, completed_batches, write_batch_output
 from rosterspark.sources.tables import table_path
 from rosterspark.streaming.deliveries import line_stream
 
-LINES = "feed string, file_name string, delivered_at timestamp, line_no long, fields array<string>, error string, day date"
+LINES = "feed string, file_name string, delivered_at timestamp, line_no long, fields array<string>, error string"
+DELIVERIES = "feed string, file_name string, delivered_at timestamp, day date, batch_id long"
 #: What a delivery brings. One row of each has no id, so that a delivery that brings nothing is known too.
 BROUGHT = ("feed string, file_name string, delivered_at timestamp, id long, label string, name string, hire_datetime timestamp_ntz, "
            "id_department long, id_job long, decided_in long")
@@ -44,15 +47,15 @@ class Tables:
     waiting: DataFrame
 
 
-def _brought_by(lines: DataFrame, batch_id: int) -> DataFrame:
-    """What each delivery in ``lines`` brings by itself."""
-    parts = [lines.select("feed", *DELIVERY_KEY).distinct()]
+def _brought_by(lines: DataFrame, deliveries: DataFrame, batch_id: int) -> DataFrame:
+    """What each of the ``deliveries`` in ``lines`` brings by itself."""
+    parts = [deliveries.select("feed", *DELIVERY_KEY)]
     for feed in FEEDS:
-        staged = last_line_per_id(lines.where(F.col("feed") == feed.name), feed, within=DELIVERY_KEY)
+        of_feed = lines.where(F.col("feed") == feed.name)
         if feed is HIRES:
-            typed = with_hire_reason(typed_hires(staged, DELIVERY_KEY), None, None, DELIVERY_KEY)
-            rows = valid_hires(typed, DELIVERY_KEY).withColumnRenamed("id_employee", "id")
+            rows = valid_rows_of_checked(of_feed, None, None).withColumnRenamed("id_employee", "id")
         else:
+            staged = last_line_per_id(of_feed, feed, within=DELIVERY_KEY)
             rows = dimension_source(with_dimension_reason(staged, feed, DELIVERY_KEY), DELIVERY_KEY)
         parts.append(rows.withColumn("feed", F.lit(feed.name)))
     brought = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
@@ -98,23 +101,36 @@ def run_all_feeds(spark: SparkSession, lines: dict[str, str], folder: str, as_of
     ``folder``, the stream goes on where its checkpoint stopped; a batch that runs
     again keeps what it has finished writing.
     """
-    lines_dir, brought_dir = os.path.join(folder, "lines"), os.path.join(folder, "brought")
+    lines_dir, deliveries_dir, brought_dir = (os.path.join(folder, name) for name in ("lines", "deliveries", "brought"))
+
+    def earlier_lines(touched: DataFrame, batch_id: int) -> DataFrame | None:
+        """Lines of the ``touched`` deliveries that earlier batches brought."""
+        days = [r.day for r in touched.select("day").distinct().collect()]
+        # Only folders of these days are listed and read.
+        same_days = spark.read.schema(DELIVERIES).option("basePath", deliveries_dir).parquet(
+            *[f"{deliveries_dir}/batch_id=*/day={day}" for day in days])
+        key = ["feed", *DELIVERY_KEY]
+        batches = same_days.where(F.col("batch_id") < batch_id).join(touched, key, "left_semi").select("batch_id").distinct().collect()
+        if not batches:
+            return None
+        lines = spark.read.schema(LINES).parquet(*[f"{lines_dir}/batch_id={r.batch_id}" for r in batches])
+        return lines.join(touched, key, "left_semi")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         fields = F.col("fields")
         error = F.when(F.col("feed") == HIRES.name, hire_error(fields, as_of)).otherwise(dimension_error(fields))
-        checked = with_fields(readable(batch)).drop("line").withColumn("error", error).withColumn("day", F.to_date(utc_wall_clock(F.col("delivered_at"))))
-        write_batch_output(checked, f"{lines_dir}/batch_id={batch_id}", ["day"])
-        new = spark.read.schema(LINES).parquet(f"{lines_dir}/batch_id={batch_id}")
-        days = [r.day or "__HIVE_DEFAULT_PARTITION__" for r in new.select("day").distinct().collect()]
-        if not days:
+        checked = with_fields(readable(batch)).drop("line").withColumn("error", error)
+        # Not in folders by day, as Spark would have to sort whole lines for that.
+        write_batch_output(checked, f"{lines_dir}/batch_id={batch_id}")
+        lines = spark.read.schema(LINES).parquet(f"{lines_dir}/batch_id={batch_id}").where("delivered_at is not null")
+        touched = lines.select("feed", *DELIVERY_KEY).distinct().withColumn("day", F.to_date(utc_wall_clock(F.col("delivered_at"))))
+        write_batch_output(touched, f"{deliveries_dir}/batch_id={batch_id}", ["day"])
+        touched = spark.read.schema(DELIVERIES).parquet(f"{deliveries_dir}/batch_id={batch_id}").drop("batch_id")
+        if touched.isEmpty():
             return
-        # Only folders of these days are listed and read.
-        same_days = spark.read.schema(f"{LINES}, batch_id long").option("basePath", lines_dir).parquet(
-            *[f"{lines_dir}/batch_id=*/day={day}" for day in days])
-        touched = new.select("feed", *DELIVERY_KEY).distinct()
-        lines = same_days.where(F.col("batch_id") <= batch_id).join(touched, touched.columns, "left_semi")
-        write_batch_output(_brought_by(lines, batch_id), f"{brought_dir}/batch_id={batch_id}")
+        earlier = earlier_lines(touched, batch_id)
+        lines = lines if earlier is None else lines.unionByName(earlier)
+        write_batch_output(_brought_by(lines, touched, batch_id), f"{brought_dir}/batch_id={batch_id}")
 
     streams = [line_stream(spark, lines[feed.name], max_files_per_trigger).withColumn("feed", F.lit(feed.name)) for feed in FEEDS]
     query = (reduce(DataFrame.unionByName, streams).writeStream.foreachBatch(apply_batch)

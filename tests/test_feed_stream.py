@@ -10,8 +10,10 @@ from rosterspark.operators.conform import dimension_source, typed_hires, valid_h
 from rosterspark.operators.lines import DELIVERY_KEY
 from rosterspark.operators.staging import last_line_per_id
 from rosterspark.plans.loads import checked_lines
+from rosterspark.streaming import all_feeds
 from rosterspark.streaming.all_feeds import run_all_feeds, stream_all_feeds
 from tests.builders import UTC, delivery
+from tests.test_plans import plan, shuffled
 
 T1, T2, T3, T4 = (dt.datetime(2024, 1, day, 23, 30, tzinfo=UTC) for day in (1, 2, 3, 4))
 
@@ -77,3 +79,28 @@ def test_agrees_with_loop(spark, small_dir):
             wanted[r.id_employee] = (r.name, r.hire_datetime, r.id_department, r.id_job, r.file_name, r.delivered_at, max(times))
     got = {r[0]: tuple(r[1:]) for r in stream_all_feeds(spark, small_dir).collect()}
     assert got == wanted and len(got) > 100
+
+
+def test_lines_are_shuffled_once_and_stored_unsorted(spark, tmp_dir, monkeypatch):
+    plans, write = {}, all_feeds.write_batch_output
+
+    def noted(df, path, partition_by=None):
+        plans[path.split("/")[-2]] = plan(df), partition_by
+        write(df, path, partition_by)
+
+    monkeypatch.setattr(all_feeds, "write_batch_output", noted)
+    for feed in FEEDS:
+        _land(spark, tmp_dir, [(feed, delivery("a.csv", [_hire(1, "Ann") if feed is HIRES else "1,One"], T1))])
+    tables = run_all_feeds(spark, {feed.name: f"{tmp_dir}/{feed.name}" for feed in FEEDS}, f"{tmp_dir}/state")
+    assert [r.name for r in tables.fact.collect()] == ["Ann"]
+    text, partition_by = plans["lines"]
+    assert not partition_by and not shuffled(text)
+    assert len([line for line in shuffled(plans["brought"][0]) if "_number" in line or "id_employee" in line]) == 1
+
+
+def test_lines_without_a_time_bring_nothing(spark, tmp_dir):
+    rows = delivery("a.csv", [_hire(1, "Ann")], T1) + delivery("b.csv", [_hire(2, "Bo")], None)
+    for feed in FEEDS:
+        _land(spark, tmp_dir, [(feed, rows if feed is HIRES else delivery("a.csv", ["1,One"], T1))])
+    tables = run_all_feeds(spark, {feed.name: f"{tmp_dir}/{feed.name}" for feed in FEEDS}, f"{tmp_dir}/state")
+    assert [r.name for r in tables.fact.collect()] == ["Ann"] and not tables.waiting.count()
