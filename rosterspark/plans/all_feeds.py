@@ -59,7 +59,8 @@ def grown_dimension(periods: DataFrame, feed: Feed) -> DataFrame:
 def hires_with_reason(checked: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """Staged hires of each delivery, with the reason why the dimensions of that time or another rule refuse them."""
     staged = last_line_per_id(checked, HIRES, within=DELIVERY_KEY)
-    rows = with_hire_reason(typed_hires(staged, within=DELIVERY_KEY), departments, jobs, within=DELIVERY_KEY)
+    # An unknown department or job has no time of arrival, so one join with each dimension answers both questions.
+    rows = with_hire_reason(typed_hires(staged, within=DELIVERY_KEY), None, None, within=DELIVERY_KEY)
     for feed, dimension in ((DEPARTMENTS, departments), (JOBS, jobs)):
         since = dimension.select(feed.stored_key, F.col("created_timestamp").alias(f"{feed.name}_since"))
         rows = rows.join(since, feed.stored_key, "left")

@@ -6,6 +6,7 @@ import io
 import pytest
 
 from rosterspark.functions import parse_hire_datetime
+from rosterspark.model import HIRES
 from rosterspark.plans import audits, checks, loads, merges, replay, reports
 
 
@@ -42,7 +43,6 @@ def test_no_python_evaluation(spark, small_dir, build):
 
 
 def test_staging_aggregates_partially_before_the_shuffle(spark, small_dir):
-    from rosterspark.model import HIRES
     text = plan(loads.staging(spark, small_dir, HIRES))
     assert "partial_max" in text
     assert "Window" not in text
@@ -78,6 +78,14 @@ def test_deliveries_are_decided_with_one_shuffle_of_their_lines(spark, small_dir
     assert len([line for line in shuffled(plan(valid)) if "file_name" in line]) == 1
 
 
+def test_replayed_hires_join_each_dimension_once(spark, small_dir):
+    from rosterspark.plans.all_feeds import arrival, hires_with_reason
+    from rosterspark.sources.tables import read_table
+    checked = loads.checked_lines(spark, small_dir, HIRES, arrival())
+    rows = hires_with_reason(checked, read_table(spark, small_dir, "dim_departments"), read_table(spark, small_dir, "dim_jobs"))
+    assert plan(rows).count("Join type: LeftOuter") == 2
+
+
 def test_current_rows_take_one_shuffle_of_the_versions(spark, small_dir, tmp_dir):
     from rosterspark.sources.tables import read_table
     from rosterspark.streaming.fact_state import FactState, current_rows
